@@ -1,0 +1,52 @@
+"""Order profiling jobs agree with their SQL statements of the same result."""
+
+import pytest
+
+from tessera.plans import order_profiles as op
+from tests.oracle import assert_same, duckdb_rows
+
+CASES = [
+    (op.level_frequencies, op.LEVEL_FREQUENCIES_SQL),
+    (op.column_cardinality, op.COLUMN_CARDINALITY_SQL),
+    (op.numeric_column_profile, op.NUMERIC_COLUMN_PROFILE_SQL),
+    (op.missing_value_counts, op.MISSING_VALUE_COUNTS_SQL),
+    (op.group_box_stats, op.GROUP_BOX_STATS_SQL),
+    (op.contingency_counts, op.CONTINGENCY_COUNTS_SQL),
+    (op.equal_width_histogram, op.EQUAL_WIDTH_HISTOGRAM_SQL),
+    (op.pairwise_covariance, op.PAIRWISE_COVARIANCE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_sql(spark, job, sql, folder, request):
+    root = request.getfixturevalue(folder)
+    df = job(spark, root)
+    got = [tuple(r) for r in df.collect()]
+    want = duckdb_rows(root, sql, df.columns)
+    assert_same(got, want)
+
+
+def test_approx_quantiles_rank_error(spark, sf001):
+    import duckdb, os
+    df = op.approx_quantiles(spark, sf001)
+    rows = df.collect()
+    assert len(rows) == 198
+    path = os.path.join(sf001, "order_sales.parquet")
+    for col in ["sales", "profit"]:
+        vals = sorted(
+            v for (v,) in duckdb.connect().execute(
+                f"SELECT DISTINCT order_id, {col} FROM '{path}'").fetchall() and
+            duckdb.connect().execute(
+                f"SELECT {col} FROM (SELECT DISTINCT * FROM '{path}') WHERE {col} IS NOT NULL AND NOT isnan({col})").fetchall()
+        )
+        n = len(vals)
+        mine = sorted((r["p"], r["value"]) for r in rows if r["column_name"] == col)
+        last = None
+        for p, v in mine:
+            import math
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert any(abs(r - target) <= 0.01 * n for r in ranks)
+            assert last is None or v >= last
+            last = v
