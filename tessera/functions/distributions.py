@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 _EPS = 1e-15
 _TINY = 1e-300
@@ -147,30 +148,43 @@ def _vectorised(fn, *series: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-@pandas_udf("double")
+def _ship() -> None:
+    from pyspark.sql import SparkSession
+
+    from tessera.session import ship_library
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_library(spark)
+
+
+@pandas_udf(DoubleType())
 def _chi2_sf_udf(stat: pd.Series, dof: pd.Series) -> pd.Series:
     return _vectorised(chi2_sf, stat, dof)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _f_sf_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     return _vectorised(f_sf, f, d1, d2)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_two_sided_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
     return _vectorised(t_two_sided, t, dof)
 
 
 def chi2_sf_col(stat: Column, dof: Column) -> Column:
+    _ship()
     return _chi2_sf_udf(stat.cast("double"), dof.cast("double"))
 
 
 def f_sf_col(f: Column, d1: Column, d2: Column) -> Column:
+    _ship()
     return _f_sf_udf(f.cast("double"), d1.cast("double"), d2.cast("double"))
 
 
 def t_two_sided_col(t: Column, dof: Column) -> Column:
+    _ship()
     return _t_two_sided_udf(t.cast("double"), dof.cast("double"))
 
 

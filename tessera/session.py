@@ -66,6 +66,32 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     return df, False
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    On a cluster the package is deployed with the job (``--py-files`` or an
+    installed wheel), so nothing happens.  A local-mode session started from
+    another folder gets a zip of the package through ``addPyFile`` once.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tessera_shipped", False) or not sc.master.startswith("local"):
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    folder = tempfile.mkdtemp(prefix="tessera-lib-")
+    path = os.path.join(folder, "tessera.zip")
+    with zipfile.ZipFile(path, "w") as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    sc._tessera_shipped = True
+
+
 def collect_if_small(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a frame that must be model-sized; fail loudly when it is not."""
     rows = df.limit(max_rows + 1).collect()
