@@ -184,3 +184,79 @@ def _cov_sql() -> str:
 
 
 PAIRWISE_COVARIANCE_SQL = _cov_sql()
+
+
+# --- correlation and variance tests -------------------------------------------------------------
+
+CORRELATION_COLUMNS = ["profit", "quantity", "unit_price", "freight", "sales"]
+
+
+def complete_amounts(spark: SparkSession, root: str) -> DataFrame:
+    from tessera.functions.columns import all_valid
+
+    df = distinct_orders(spark, root, CORRELATION_COLUMNS)
+    return df.where(all_valid(CORRELATION_COLUMNS, set(CORRELATION_COLUMNS)))
+
+
+def pearson_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of profit and the numeric predictors over complete rows."""
+    from tessera.operators.stats import correlation_matrix
+
+    return correlation_matrix(complete_amounts(spark, root), CORRELATION_COLUMNS, "pearson")
+
+
+def spearman_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Spearman rank correlation (average ranks for ties) of profit and the numeric predictors."""
+    from tessera.operators.stats import correlation_matrix
+
+    return correlation_matrix(complete_amounts(spark, root), CORRELATION_COLUMNS, "spearman")
+
+
+_COMPLETE = (
+    "(SELECT * FROM (SELECT DISTINCT * FROM order_sales) WHERE "
+    + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in CORRELATION_COLUMNS)
+    + ")"
+)
+
+PEARSON_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN stddev_pop({a}) > 0 AND stddev_pop({b}) > 0 "
+    f"THEN {'1.0' if a == b else f'corr({a}, {b})'} END AS r FROM {_COMPLETE}"
+    for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS
+)
+
+_RANKED = (
+    "(SELECT " + ", ".join(
+        f"rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0 AS {c}"
+        for c in CORRELATION_COLUMNS) + f" FROM {_COMPLETE})"
+)
+
+SPEARMAN_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN stddev_pop({a}) > 0 AND stddev_pop({b}) > 0 "
+    f"THEN corr({a}, {b}) END AS r FROM {_RANKED}"
+    for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS
+)
+
+
+def oneway_anova(spark: SparkSession, root: str) -> DataFrame:
+    """One-way analysis of variance of order profit between shipping methods."""
+    from tessera.functions.columns import is_valid_number
+    from tessera.operators.stats import oneway_anova as anova
+
+    df = distinct_orders(spark, root, ["profit", "ship_method"])
+    df = df.where(is_valid_number("profit") & F.col("ship_method").isNotNull())
+    return anova(df, "profit", "ship_method")
+
+
+ONEWAY_ANOVA_SQL = """
+WITH d AS (SELECT profit, ship_method FROM (SELECT DISTINCT * FROM order_sales)
+           WHERE profit IS NOT NULL AND NOT isnan(profit) AND ship_method IS NOT NULL),
+g AS (SELECT ship_method, count(*) AS n, avg(profit) AS m FROM d GROUP BY ship_method),
+t AS (SELECT avg(profit) AS gm, count(*) AS n, (SELECT count(*) FROM g) AS k FROM d),
+ss AS (SELECT (SELECT sum(n * (m - gm) ^ 2) FROM g, t) AS ssb,
+              (SELECT sum((profit - m) ^ 2) FROM d JOIN g USING (ship_method)) AS ssw)
+SELECT 'ship_method' AS source, ssb AS sum_sq, (k - 1)::BIGINT AS df, ssb / (k - 1) AS mean_sq,
+       (ssb / (k - 1)) / (ssw / (t.n - k)) AS f
+FROM ss, t
+UNION ALL
+SELECT 'residual', ssw, (t.n - k)::BIGINT, ssw / (t.n - k), NULL FROM ss, t
+"""

@@ -388,3 +388,85 @@ def cross_validated_penalty(spark: SparkSession, root: str) -> DataFrame:
         for reg in CV_PENALTIES:
             out.append((kind, reg, folds, means[reg], reg == best))
     return spark.createDataFrame(out, "kind string, penalty double, folds int, mean_r2 double, chosen boolean")
+
+
+# --- screening, selection and scoring -------------------------------------------------------------
+
+
+def order_feature_screening(spark: SparkSession, root: str) -> DataFrame:
+    """Per predictor of profit: level count or mean and deviation, correlation, forest importance.
+
+    The summary statistics of all predictors come from one aggregation; the
+    importances from one 10-tree forest fitted on the training rows, summed
+    over each categorical's indicator slots.  The label-plus-numerics table
+    behind the statistics chart is written to the run folder.
+    """
+    from tessera.operators.models import importances_by_source
+
+    spec = PROFIT_SPEC
+    rows = profit_rows(spark, root).persist()
+    folder = run_folder(spark, "order_screening")
+    write_artifact(rows.select(spec.label, *spec.numeric), folder, "orders", "_label_numerics")
+    y = F.col(spec.label)
+    aggs = [F.count_distinct(F.col(c)).alias(f"lv_{c}") for c in spec.categorical]
+    for c in spec.numeric:
+        x = F.col(c).cast("double")
+        aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_samp(x).alias(f"s_{c}"),
+                 F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).alias(f"r_{c}")]
+    summary = rows.agg(*aggs).collect()[0]
+    prepared = prepare_rows(rows, spec)
+    fit = fit_regression(prepared, "forest", trees=10, maxDepth=5)
+    imp = importances_by_source(fit)
+    out = []
+    for c in ["quantity", "unit_price", "freight", "sales", "territory", "ship_method", "category"]:
+        if c in spec.categorical:
+            out.append((c, "categorical", int(summary[f"lv_{c}"]), None, None, None, imp.get(c, 0.0)))
+        else:
+            out.append((c, "numeric", None, summary[f"m_{c}"], summary[f"s_{c}"], summary[f"r_{c}"], imp.get(c, 0.0)))
+    prepared.release()
+    rows.unpersist()
+    return spark.createDataFrame(out, "feature string, kind string, n_levels long, mean double, stddev double, "
+                                      "pearson_r double, importance double")
+
+
+BORUTA_CATEGORICAL = ["territory", "ship_method", "category", "card_type", "currency_code", "online_order_flag"]
+BORUTA_NUMERIC = ["quantity", "unit_price", "freight", "sales"]
+
+
+def boruta_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Order attributes that keep beating shuffled copies of themselves in forest fits for profit."""
+    from tessera.operators.selection import boruta
+
+    cols = BORUTA_CATEGORICAL + BORUTA_NUMERIC
+    df = distinct_orders(spark, root, ["profit"] + cols)
+    df = df.where(all_valid(["profit"] + cols, set(BORUTA_NUMERIC) | {"profit"}))
+    df = df.withColumn("online_order_flag", F.col("online_order_flag").cast("string"))
+    rows = boruta(df, "profit", BORUTA_CATEGORICAL, BORUTA_NUMERIC, max_rounds=100, max_depth=4)
+    return spark.createDataFrame([(r["feature"], r["decision"], r["rank"]) for r in rows],
+                                 "feature string, decision string, rank int")
+
+
+def fit_and_save(spark: SparkSession, root: str, kind: str = "linear", **params) -> tuple[ModelFit, str]:
+    """Fit a profit model on the training rows and save it, encoders included, in a new run folder."""
+    prepared = prepared_profit_rows(spark, root)
+    fit = fit_regression(prepared, kind, **params)
+    folder = run_folder(spark, f"{kind}_model")
+    path = save_model(fit.pipeline, os.path.join(folder, "model"))
+    return fit, path
+
+
+def saved_model_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score pending orders with the saved linear profit model and rewrite the table in place.
+
+    The source folder is read-only, so the table being rewritten is a working
+    copy in the job's run folder.  Scoring loads the saved pipeline (encoders
+    included) and refits nothing.
+    """
+    from tessera.operators.scoring import score_saved_dataset
+
+    _, model_path = fit_and_save(spark, root, "linear")
+    folder = run_folder(spark, "pending_scoring")
+    dataset = os.path.join(folder, "pending_orders")
+    read_table(spark, root, "pending_orders").write.mode("overwrite").parquet(dataset)
+    scored = score_saved_dataset(spark, dataset, model_path, "sheet1", folder)
+    return scored.select("order_id", "prediction_sheet1")
