@@ -39,7 +39,7 @@ def _series(spark: SparkSession, root: str) -> DataFrame:
 MONTHLY_COLLECTION_SERIES_SQL = """
 WITH e AS (SELECT DISTINCT * FROM collections WHERE posted_at IS NOT NULL),
 m AS (SELECT branch, date_trunc('month', timezone('UTC', posted_at))::DATE AS month,
-             coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS amount,
+             coalesce(sum(amount) FILTER (WHERE CAST(amount AS VARCHAR) <> 'nan'), 0.0) AS amount,
              sum(payer_count)::BIGINT AS payer_count, count(*) AS n_entries
       FROM e GROUP BY 1, 2),
 g AS (SELECT branch, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month

@@ -214,7 +214,7 @@ def spearman_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 _COMPLETE = (
     "(SELECT * FROM (SELECT DISTINCT * FROM order_sales) WHERE "
-    + " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in CORRELATION_COLUMNS)
+    + " AND ".join(f"{c} IS NOT NULL AND CAST({c} AS VARCHAR) <> 'nan'" for c in CORRELATION_COLUMNS)
     + ")"
 )
 
@@ -249,7 +249,7 @@ def oneway_anova(spark: SparkSession, root: str) -> DataFrame:
 
 ONEWAY_ANOVA_SQL = """
 WITH d AS (SELECT profit, ship_method FROM (SELECT DISTINCT * FROM order_sales)
-           WHERE profit IS NOT NULL AND NOT isnan(profit) AND ship_method IS NOT NULL),
+           WHERE profit IS NOT NULL AND CAST(profit AS VARCHAR) <> 'nan' AND ship_method IS NOT NULL),
 g AS (SELECT ship_method, count(*) AS n, avg(profit) AS m FROM d GROUP BY ship_method),
 t AS (SELECT avg(profit) AS gm, count(*) AS n, (SELECT count(*) FROM g) AS k FROM d),
 ss AS (SELECT (SELECT sum(n * (m - gm) ^ 2) FROM g, t) AS ssb,
