@@ -331,3 +331,31 @@ def repeated_measures_anova(spark: SparkSession, root: str) -> DataFrame:
     return out.select("n_subjects", "f", "num_df", "den_df",
                       F.when(F.col("f").isNotNull(), f_sf_col(F.col("f"), F.col("num_df"), F.col("den_df")))
                       .alias("p_value"))
+
+
+def collections_month_upsert(spark: SparkSession, root: str, days_per_batch: int = 366) -> DataFrame:
+    """Monthly branch totals kept current by merging batches of booked payments.
+
+    Batches are runs of ``days_per_batch`` consecutive booking days (UTC),
+    merged in booking order; an entry counts once however many batches carry
+    a copy of it, so the totals do not depend on the batch size.  The table
+    lives in a folder that is the same for every run over the same source,
+    so a rerun skips the batches already committed.
+    """
+    from tessera.operators.upsert import MonthlyTotals, day_batches
+    from tessera.plans.intake import stable_folder
+
+    raw = read_table(spark, root, "collections")
+    totals = MonthlyTotals(spark, stable_folder(spark, "collections_upsert", root), [KEY], "entry_id",
+                           "posted_at", "amount", "payer_count")
+    for batch_id, batch in day_batches(raw, "booked_at", days_per_batch):
+        totals.merge(batch, batch_id)
+    return totals.table()
+
+
+COLLECTIONS_MONTH_UPSERT_SQL = """
+SELECT branch, date_trunc('month', timezone('UTC', posted_at))::DATE AS month,
+       sum(amount) FILTER (WHERE CAST(amount AS VARCHAR) <> 'nan') AS amount,
+       sum(payer_count)::BIGINT AS payer_count, count(*) AS n_entries
+FROM (SELECT DISTINCT * FROM collections) WHERE posted_at IS NOT NULL GROUP BY 1, 2
+"""
