@@ -251,12 +251,12 @@ ONEWAY_ANOVA_SQL = """
 WITH d AS (SELECT profit, ship_method FROM (SELECT DISTINCT * FROM order_sales)
            WHERE profit IS NOT NULL AND CAST(profit AS VARCHAR) <> 'nan' AND ship_method IS NOT NULL),
 g AS (SELECT ship_method, count(*) AS n, avg(profit) AS m FROM d GROUP BY ship_method),
-t AS (SELECT avg(profit) AS gm, count(*) AS n, (SELECT count(*) FROM g) AS k FROM d),
-ss AS (SELECT (SELECT sum(n * (m - gm) ^ 2) FROM g, t) AS ssb,
+t AS (SELECT avg(profit) AS gm, count(*) AS nt, (SELECT count(*) FROM g) AS k FROM d),
+ss AS (SELECT (SELECT sum(g.n * (m - gm) ^ 2) FROM g, t) AS ssb,
               (SELECT sum((profit - m) ^ 2) FROM d JOIN g USING (ship_method)) AS ssw)
 SELECT 'ship_method' AS source, ssb AS sum_sq, (k - 1)::BIGINT AS df, ssb / (k - 1) AS mean_sq,
-       (ssb / (k - 1)) / (ssw / (t.n - k)) AS f
+       (ssb / (k - 1)) / (ssw / (nt - k)) AS f
 FROM ss, t
 UNION ALL
-SELECT 'residual', ssw, (t.n - k)::BIGINT, ssw / (t.n - k), NULL FROM ss, t
+SELECT 'residual', ssw, (nt - k)::BIGINT, ssw / (nt - k), NULL FROM ss, t
 """

@@ -17,6 +17,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tessera-tests-")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [repo, os.environ.get("PYTHONPATH", "")] if p)
     session = (
         SparkSession.builder.master("local[8]")
         .appName("tessera-tests")
@@ -47,3 +49,8 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(data_root(), "sf0.1")
