@@ -38,14 +38,18 @@ class MonthlyTotals:
         self.time_col = time_col
         self.value = value
         self.count = count
+        self._commits: list[tuple[int, str]] | None = None
 
     # -- versions
     def committed(self) -> list[tuple[int, str]]:
-        out = []
-        for name in list_names(self.spark, os.path.join(self.root, "commits")):
-            if name.isdigit():
-                out.append((int(name), read_marker(self.spark, os.path.join(self.root, "commits", name))))
-        return sorted(out)
+        """Committed (version, batch id) pairs, read from the markers once per instance."""
+        if self._commits is None:
+            out = []
+            for name in list_names(self.spark, os.path.join(self.root, "commits")):
+                if name.isdigit():
+                    out.append((int(name), read_marker(self.spark, os.path.join(self.root, "commits", name))))
+            self._commits = sorted(out)
+        return self._commits
 
     def version(self) -> int:
         c = self.committed()
@@ -94,10 +98,11 @@ class MonthlyTotals:
         )
         nxt = v + 1
         merged.write.mode("overwrite").parquet(os.path.join(self.root, "state", f"v={nxt}"))
-        (new.select(self.entry, F.lit(nxt).alias("v"), "month")
+        (new.select(self.entry, F.lit(nxt).alias("v"), "month").repartition("month")
          .write.mode("append").partitionBy("month").parquet(os.path.join(self.root, "applied")))
         new.unpersist()
         write_marker(self.spark, os.path.join(self.root, "commits", f"{nxt:09d}"), batch_id)
+        self._commits = self.committed() + [(nxt, batch_id)]
         return nxt
 
 

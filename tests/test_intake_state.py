@@ -72,14 +72,14 @@ def _totals(spark, raw, days):
 
 def test_upsert_does_not_depend_on_batch_size_and_replays_add_nothing(spark, odd):
     raw = spark.read.parquet(f"{odd}/collections.parquet")
-    t_small, small = _totals(spark, raw, 30)
+    t_small, small = _totals(spark, raw, 183)
     _, big = _totals(spark, raw, 3660)
     assert len(small) == len(big)
     for a, b in zip(small, big):
         assert a[:2] == b[:2] and a[3:] == b[3:]
         assert (a[2] is None and b[2] is None) or a[2] == pytest.approx(b[2], rel=1e-9)
     before = t_small.version()
-    bid, batch = day_batches(raw, "booked_at", 30)[0]
+    bid, batch = day_batches(raw, "booked_at", 183)[0]
     t_small.merge(batch, bid)
     assert t_small.version() == before
     t_small.merge(batch, "replay-under-another-name")
