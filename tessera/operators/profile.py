@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 
 from tessera.functions.columns import is_valid_number
 from tessera.operators.ranking import exact_quantiles, join_null_safe
+from tessera.session import collect_if_small
+
+# Levels a pivot may turn into columns; a larger set is refused rather than collected.
+MAX_PIVOT_LEVELS = 10_000
 
 
 def _is_floating(df: DataFrame, c: str) -> bool:
@@ -225,7 +229,8 @@ def crosstab(df: DataFrame, a: str, b: str) -> DataFrame:
     ``a`` without a cross join.
     """
     rows = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    levels = [r[0] for r in rows.select(b).distinct().orderBy(b).collect()]
+    levels = [r[0] for r in collect_if_small(rows.select(b).distinct().orderBy(b), MAX_PIVOT_LEVELS,
+                                              f"the levels of {b}")]
     wide = rows.groupBy(a).pivot(b, levels).count().fillna(0)
     cells = [F.struct(F.lit(lv).alias(b), F.col(f"`{lv}`").cast("long").alias("n")) for lv in levels]
     if not cells:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import chi2_sf, f_sf
-from tessera.operators.profile import long_levels
+from tessera.operators.profile import MAX_PIVOT_LEVELS, long_levels
+from tessera.session import collect_if_small
 
 
 def contingency_cells(df: DataFrame, label: str, features: list[str]) -> DataFrame:
@@ -76,7 +77,8 @@ def contingency_test(df: DataFrame, a: str, b: str, yates: bool = True) -> DataF
     """
     spark = df.sparkSession
     rows = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    b_levels = [r[0] for r in rows.select(b).distinct().orderBy(b).collect()]
+    b_levels = [r[0] for r in collect_if_small(rows.select(b).distinct().orderBy(b), MAX_PIVOT_LEVELS,
+                                                f"the levels of {b}")]
     wide = rows.groupBy(a).pivot(b, b_levels).count().fillna(0)
     cells = wide.select(a, F.inline(F.array(*[F.struct(F.lit(lv).alias(b), F.col(f"`{lv}`").cast("long").alias("observed"))
                                               for lv in b_levels])))
@@ -86,7 +88,7 @@ def contingency_test(df: DataFrame, a: str, b: str, yates: bool = True) -> DataF
         .withColumn("_n", F.sum("observed").over(Window.partitionBy(F.lit(0))))
     )
     cells = cells.withColumn("expected", F.col("_rt") * F.col("_ct") / F.col("_n"))
-    local = cells.select(a, b, "observed", "expected").collect()
+    local = collect_if_small(cells.select(a, b, "observed", "expected"), MAX_PIVOT_LEVELS * 100, "the cells")
     n_a = len({r[a] for r in local})
     dof = (n_a - 1) * (len(b_levels) - 1)
     stat = 0.0
