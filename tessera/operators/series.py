@@ -45,7 +45,10 @@ def to_monthly_series(
 
     The monthly aggregation is a hash aggregate with map-side partial sums, so
     a key holding a third of all rows still leaves each task one partial row
-    per month.  The gap fill joins two tables of (keys, month) size.
+    per month.  A second, small aggregation gathers each key's months into a
+    map (one entry per month, however many rows fed it), and the gap-free
+    calendar is generated from that map: the input is scanned once and no
+    join is needed.
     """
     v = F.col(value_col)
     valid = F.when(v.isNotNull() & ~F.isnan(v), v.cast("double"))
@@ -54,20 +57,23 @@ def to_monthly_series(
         (F.col(count_col).cast("long") if count_col else F.lit(0).cast("long")).alias("_c"),
     )
     monthly = entries.groupBy(*keys, "month").agg(
-        F.sum("_v").alias("_v"), F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("n_entries")
+        F.sum("_v").alias("_v"), F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_n")
     )
-    bounds = monthly.groupBy(*keys).agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
-    grid = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    out = grid.join(monthly, [*keys, "month"], "left")
+    per_key = monthly.groupBy(*keys).agg(
+        F.min("month").alias("_lo"), F.max("month").alias("_hi"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct("_v", "_c", "_n")))).alias("_m"),
+    )
+    grid = per_key.select(*keys, "_m", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    cell = F.try_element_at(F.col("_m"), F.col("month"))
     cols = [
         *[F.col(k) for k in keys],
         F.col("month"),
-        F.coalesce("_v", F.lit(0.0)).alias(value_name),
+        F.coalesce(cell["_v"], F.lit(0.0)).alias(value_name),
     ]
     if count_col:
-        cols.append(F.coalesce("_c", F.lit(0)).cast("long").alias(count_name))
-    cols.append(F.coalesce("n_entries", F.lit(0)).cast("long").alias("n_entries"))
-    return out.select(*cols)
+        cols.append(F.coalesce(cell["_c"], F.lit(0)).cast("long").alias(count_name))
+    cols.append(F.coalesce(cell["_n"], F.lit(0)).cast("long").alias("n_entries"))
+    return grid.select(*cols)
 
 
 def future_periods(s: DataFrame, keys: list[str], period: str = "month", horizon: int = 12) -> DataFrame:
