@@ -25,16 +25,21 @@ CALL_CATEGORICALS = ["job", "marital", "education", "credit_default", "housing",
 CALL_NUMERICS = ["age", "balance", "day", "duration", "campaign", "pdays", "previous"]
 
 
-def distinct_calls(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
+def distinct_calls(spark: SparkSession, root: str, cols: list[str] | None = None,
+                   where: F.Column | None = None) -> DataFrame:
+    """One row per call; the row filter runs before the de-duplication (copies are equal rows)."""
     df = read_table(spark, root, "bank_calls")
     if cols is not None:
         df = df.select("contact_id", *[c for c in cols if c != "contact_id"])
+    if where is not None:
+        df = df.where(where)
     return df.dropDuplicates(["contact_id"])
 
 
-def labelled_calls(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
-    df = distinct_calls(spark, root, None if cols is None else cols + ["y"])
-    return df.where(F.col("y").isNotNull())
+def labelled_calls(spark: SparkSession, root: str, cols: list[str] | None = None,
+                   where: F.Column | None = None) -> DataFrame:
+    cond = F.col("y").isNotNull() if where is None else F.col("y").isNotNull() & where
+    return distinct_calls(spark, root, None if cols is None else cols + ["y"], cond)
 
 
 def describe_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -71,15 +76,14 @@ def two_way_chi_square(spark: SparkSession, root: str) -> DataFrame:
 
 def formula_design(spark: SparkSession, root: str) -> DataFrame:
     """Label and feature vector of calls from the formula ``y ~ age + job + duration``."""
-    df = labelled_calls(spark, root, ["age", "job", "duration"]).where(
-        F.col("age").isNotNull() & F.col("job").isNotNull() & F.col("duration").isNotNull())
+    df = labelled_calls(spark, root, ["age", "job", "duration"],
+                        F.col("age").isNotNull() & F.col("job").isNotNull() & F.col("duration").isNotNull())
     return formula_frame(df, "y ~ age + job + duration", "contact_id")
 
 
 def subscription_rows(spark: SparkSession, root: str) -> tuple[DataFrame, FeatureSpec]:
     """Valid classification rows with a 0/1 label and the keyed 80/20 split."""
-    df = labelled_calls(spark, root, CALL_PREDICTORS)
-    df = df.where(all_valid(CALL_PREDICTORS))
+    df = labelled_calls(spark, root, CALL_PREDICTORS, all_valid(CALL_PREDICTORS))
     df = df.withColumn("label", (F.col("y") == "yes").cast("double"))
     df = df.withColumn("split", split_label("contact_id", 40, 0.8))
     spec = infer_spec(df, "label", CALL_PREDICTORS, key="contact_id")

@@ -8,7 +8,7 @@ state the same result for a SQL engine and serve as its test oracle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import profile
@@ -18,16 +18,22 @@ ORDER_LEVEL_COLUMNS = ["sales_reason", "territory", "ship_method", "currency_cod
 ORDER_AMOUNT_COLUMNS = ["quantity", "unit_price", "sub_total", "tax_amt", "freight", "total_due", "sales", "profit"]
 
 
-def distinct_orders(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
+def distinct_orders(spark: SparkSession, root: str, cols: list[str] | None = None,
+                    where: Column | None = None) -> DataFrame:
     """One row per order: copies share their ``order_id``, so the key decides.
 
     Projecting first keeps the shuffle narrow; the de-duplication is a hash
-    aggregate on the key with map-side combine.
+    aggregate on the key with map-side combine.  Copies are equal rows, so a
+    row filter ``where`` gives the same result before the de-duplication as
+    after it; applied first, it shrinks the shuffle and its null tests reach
+    the Parquet scan.
     """
     df = read_table(spark, root, "order_sales")
     if cols is not None:
         keep = ["order_id"] + [c for c in cols if c != "order_id"]
         df = df.select(*keep)
+    if where is not None:
+        df = df.where(where)
     return df.dropDuplicates(["order_id"])
 
 
@@ -194,8 +200,7 @@ CORRELATION_COLUMNS = ["profit", "quantity", "unit_price", "freight", "sales"]
 def complete_amounts(spark: SparkSession, root: str) -> DataFrame:
     from tessera.functions.columns import all_valid
 
-    df = distinct_orders(spark, root, CORRELATION_COLUMNS)
-    return df.where(all_valid(CORRELATION_COLUMNS, set(CORRELATION_COLUMNS)))
+    return distinct_orders(spark, root, CORRELATION_COLUMNS, all_valid(CORRELATION_COLUMNS, set(CORRELATION_COLUMNS)))
 
 
 def pearson_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -242,8 +247,8 @@ def oneway_anova(spark: SparkSession, root: str) -> DataFrame:
     from tessera.functions.columns import is_valid_number
     from tessera.operators.stats import oneway_anova as anova
 
-    df = distinct_orders(spark, root, ["profit", "ship_method"])
-    df = df.where(is_valid_number("profit") & F.col("ship_method").isNotNull())
+    df = distinct_orders(spark, root, ["profit", "ship_method"],
+                         is_valid_number("profit") & F.col("ship_method").isNotNull())
     return anova(df, "profit", "ship_method")
 
 

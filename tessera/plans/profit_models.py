@@ -44,9 +44,8 @@ CV_PENALTIES = [0.05, 0.1, 0.5, 1.0]
 
 def profit_rows(spark: SparkSession, root: str, spec: FeatureSpec = PROFIT_SPEC) -> DataFrame:
     """Valid modelling rows of distinct orders, with their ``split``."""
-    df = distinct_orders(spark, root, spec.columns())
     numeric = set(spec.numeric) | {spec.label}
-    df = df.where(all_valid([spec.label] + spec.predictors, numeric))
+    df = distinct_orders(spark, root, spec.columns(), all_valid([spec.label] + spec.predictors, numeric))
     return df.withColumn("split", split_label(spec.key, SPLIT_SEED, TRAIN_SHARE))
 
 
@@ -438,8 +437,7 @@ def boruta_selection(spark: SparkSession, root: str) -> DataFrame:
     from tessera.operators.selection import boruta
 
     cols = BORUTA_CATEGORICAL + BORUTA_NUMERIC
-    df = distinct_orders(spark, root, ["profit"] + cols)
-    df = df.where(all_valid(["profit"] + cols, set(BORUTA_NUMERIC) | {"profit"}))
+    df = distinct_orders(spark, root, ["profit"] + cols, all_valid(["profit"] + cols, set(BORUTA_NUMERIC) | {"profit"}))
     df = df.withColumn("online_order_flag", F.col("online_order_flag").cast("string"))
     rows = boruta(df, "profit", BORUTA_CATEGORICAL, BORUTA_NUMERIC, max_rounds=100, max_depth=4)
     return spark.createDataFrame([(r["feature"], r["decision"], r["rank"]) for r in rows],
