@@ -296,37 +296,30 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
 def penalty_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Ridge and lasso over the penalty grid: training and test R², best test R² chosen.
 
-    The chosen penalty of each kind is refitted and saved.
+    All 18 fits come from one pass over the encoded rows: the pass gathers
+    per-split sufficient statistics (``operators.gram``), and each fit and
+    each R² is then computed from those feature-sized matrices.  The chosen
+    penalty of each kind is refitted with MLlib and saved with its encoders.
     """
+    from tessera.operators import gram
+
     prepared = prepared_profit_rows(spark, root)
-    rows = []
-    for kind in ("ridge", "lasso"):
-        scored = prepared.vectors
-        cols = []
-        for i, reg in enumerate(PENALTY_GRID):
-            fit = fit_regression(prepared, kind, reg=reg)
-            m = fit.model.copy()
-            m.setPredictionCol(f"p{i}")
-            scored = m.transform(scored)
-            cols.append(f"p{i}")
-        e2 = [F.sum((F.col("profit") - F.col(c)) ** 2).alias(f"s{i}") for i, c in enumerate(cols)]
-        agg = scored.groupBy("split").agg(F.var_pop("profit").alias("vy"), F.count(F.lit(1)).alias("n"), *e2)
-        for r in agg.collect():
-            for i, reg in enumerate(PENALTY_GRID):
-                r2 = 1.0 - r[f"s{i}"] / (r["vy"] * r["n"]) if r["vy"] else None
-                rows.append((kind, reg, r["split"], r2))
-    by = {}
-    for kind, reg, split, r2 in rows:
-        by.setdefault((kind, reg), {})[split] = r2
+    mom = gram.moments_by_group(prepared.vectors, PROFIT_SPEC.label, ["split"])
+    d = len(prepared.names)
+    train = mom.get(("train",), gram.Moments.zero(d))
+    test = mom.get(("test",), gram.Moments.zero(d))
     out = []
     folder = run_folder(spark, "penalty_sweep")
     for kind in ("ridge", "lasso"):
-        cands = [(reg, by[(kind, reg)].get("test")) for reg in PENALTY_GRID]
-        best = max(cands, key=lambda t: (t[1] if t[1] is not None else float("-inf"), -t[0]))[0]
+        rows = []
+        for reg in PENALTY_GRID:
+            w, b = gram.solve(kind, train, reg)
+            rows.append((kind, reg, train.r2(w, b), test.r2(w, b)))
+        best = max(rows, key=lambda t: (t[3] if t[3] is not None else float("-inf"), -t[1]))[1]
         refit = fit_regression(prepared, kind, reg=best)
         save_model(refit.pipeline, os.path.join(folder, f"{kind}_model"))
-        for reg in PENALTY_GRID:
-            out.append((kind, reg, by[(kind, reg)].get("train"), by[(kind, reg)].get("test"), reg == best))
+        out += [(k, reg, r2_train, r2_test, reg == best) for k, reg, r2_train, r2_test in rows]
+    prepared.release()
     return spark.createDataFrame(out, "kind string, penalty double, train_r2 double, test_r2 double, chosen boolean")
 
 
@@ -335,57 +328,70 @@ def cross_validated_penalty(spark: SparkSession, root: str) -> DataFrame:
 
     Folds come from the same key hash as the split, so they are reproducible.
     A held-out row is scored only when each of its levels occurs in the
-    fitting folds.  The chosen penalty is refitted on all training rows.
+    fitting folds.  One pass gathers sufficient statistics per (fold,
+    held-out-eligible) group for both fold counts at once; every fold's fit
+    is the total minus its own fold, so the 52 fits need no further pass.
+    The chosen penalty is refitted with MLlib on all training rows.
     """
     from tessera.functions.columns import split_hash
+    from tessera.operators import gram
+    from tessera.session import collect_if_small
 
     prepared = prepared_profit_rows(spark, root)
     frame = prepared.frame.where(F.col("split") == "train")
     h = split_hash("order_id", SPLIT_SEED).cast("double")
-    out = []
-    for kind, folds in (("ridge", 10), ("lasso", 3)):
-        fold = F.floor(h * folds / F.lit(TRAIN_SHARE * 4294967296.0)).cast("int")
-        rows = frame.withColumn("fold", fold)
-        level_counts = None
+    fold_counts = {"ridge": 10, "lasso": 3}
+    for kind, folds in fold_counts.items():
+        frame = frame.withColumn(f"fold_{kind}", F.floor(h * folds / F.lit(TRAIN_SHARE * 4294967296.0)).cast("int"))
+    frame = frame.persist()
+    # Levels that occur in exactly one fold: their rows cannot be scored when that fold is held out.
+    ok = {}
+    for kind in fold_counts:
+        tallies = None
         for c in PROFIT_SPEC.categorical:
-            lc = rows.groupBy(F.lit(c).alias("column_name"), F.col(c).alias("level"), "fold").count()
-            level_counts = lc if level_counts is None else level_counts.unionByName(lc)
-        tallies = {}
-        for r in level_counts.collect():
-            tallies.setdefault((r["column_name"], r["level"]), {})[r["fold"]] = r["count"]
-        vec = prepared.vectors.where(F.col("split") == "train").join(
-            rows.select("order_id", "fold", *PROFIT_SPEC.categorical), "order_id")
-        vec = vec.persist()
-        scores = {reg: [] for reg in CV_PENALTIES}
-        for f in range(folds):
-            unseen = {c: [lv for (cc, lv), t in tallies.items() if cc == c and sum(t.values()) == t.get(f, 0)]
-                      for c in PROFIT_SPEC.categorical}
-            fitting = vec.where(F.col("fold") != f)
-            held = vec.where(F.col("fold") == f)
-            for c, lvls in unseen.items():
-                if lvls:
-                    held = held.where(~F.col(c).isin(lvls))
-            sub = PreparedRows(spec=PROFIT_SPEC, encoders=prepared.encoders,
-                               vectors=fitting.withColumn("split", F.lit("train")), frame=frame)
-            scored = held
-            cols = []
-            for i, reg in enumerate(CV_PENALTIES):
-                m = fit_regression(sub, kind, reg=reg).model.copy()
-                m.setPredictionCol(f"p{i}")
-                scored = m.transform(scored)
-                cols.append(f"p{i}")
-            agg = scored.agg(F.var_pop("profit").alias("vy"), F.count(F.lit(1)).alias("n"),
-                             *[F.sum((F.col("profit") - F.col(c)) ** 2).alias(f"s{i}") for i, c in enumerate(cols)]
-                             ).collect()[0]
-            for i, reg in enumerate(CV_PENALTIES):
-                if agg["vy"]:
-                    scores[reg].append(1.0 - agg[f"s{i}"] / (agg["vy"] * agg["n"]))
-        vec.unpersist()
-        means = {reg: (sum(v) / len(v) if v else None) for reg, v in scores.items()}
+            t = frame.groupBy(F.lit(c).alias("column_name"), F.col(c).alias("level")).agg(
+                F.count_distinct(f"fold_{kind}").alias("_k"), F.min(f"fold_{kind}").alias("_only"))
+            tallies = t if tallies is None else tallies.unionByName(t)
+        lonely = collect_if_small(tallies.where("_k = 1"), 1_000_000, "the fold tallies of the levels")
+        cond = F.lit(True)
+        for c in PROFIT_SPEC.categorical:
+            pairs = [(r["level"], r["_only"]) for r in lonely if r["column_name"] == c]
+            if pairs:
+                only = F.create_map(*[x for lv, f in pairs for x in (F.lit(lv), F.lit(f))])
+                cond = cond & ~F.coalesce(F.try_element_at(only, F.col(c)) == F.col(f"fold_{kind}"), F.lit(False))
+        ok[kind] = cond
+    groups = [f"fold_{k}" for k in fold_counts] + [f"ok_{k}" for k in fold_counts]
+    staged = frame.select("*", *[ok[k].alias(f"ok_{k}") for k in fold_counts])
+    vec = prepared.encoders.transform(staged).select(PROFIT_SPEC.label, *groups, "features")
+    cells = gram.moments_by_group(vec, PROFIT_SPEC.label, groups)
+    frame.unpersist()
+    d = len(prepared.names)
+    out = []
+    for kind, folds in fold_counts.items():
+        names = groups
+        i_fold, i_ok = names.index(f"fold_{kind}"), names.index(f"ok_{kind}")
+        by_fold = {f: gram.Moments.zero(d) for f in range(folds)}
+        held = {f: gram.Moments.zero(d) for f in range(folds)}
+        for key, m in cells.items():
+            by_fold[key[i_fold]] = by_fold[key[i_fold]] + m
+            if key[i_ok]:
+                held[key[i_fold]] = held[key[i_fold]] + m
+        total = gram.Moments.zero(d)
+        for m in by_fold.values():
+            total = total + m
+        means = {}
+        for reg in CV_PENALTIES:
+            scores = []
+            for f in range(folds):
+                w, b = gram.solve(kind, total - by_fold[f], reg)
+                r2 = held[f].r2(w, b)
+                if r2 is not None:
+                    scores.append(r2)
+            means[reg] = sum(scores) / len(scores) if scores else None
         best = max(CV_PENALTIES, key=lambda r: (means[r] if means[r] is not None else float("-inf"), -r))
         fit_regression(prepared, kind, reg=best)
-        for reg in CV_PENALTIES:
-            out.append((kind, reg, folds, means[reg], reg == best))
+        out += [(kind, reg, folds, means[reg], reg == best) for reg in CV_PENALTIES]
+    prepared.release()
     return spark.createDataFrame(out, "kind string, penalty double, folds int, mean_r2 double, chosen boolean")
 
 

@@ -205,3 +205,17 @@ def test_car_models_laws(spark, sf001):
     assert tree["test"]["r2"] > 0.5 and tree["train"]["n_leaves"] <= 32
     origin = {r["split"]: r for r in cars.multinomial_origin(spark, sf001).collect()}
     assert origin["test"]["accuracy"] >= origin["test"]["majority_share"] - 0.02
+
+
+def test_gram_fits_agree_with_mllib(spark, sf001):
+    from tessera.operators import gram
+    from tessera.operators.evaluation import regression_metrics
+
+    prepared = profit_models.prepared_profit_rows(spark, sf001)
+    mom = gram.moments_by_group(prepared.vectors, "profit", ["split"])
+    for kind, reg in [("ridge", 0.05), ("lasso", 0.05), ("ridge", 0.8), ("lasso", 0.3)]:
+        fit = fit_regression(prepared, kind, reg=reg)
+        w, b = gram.solve(kind, mom[("train",)], reg)
+        assert list(fit.model.coefficients) == pytest.approx(list(w), rel=1e-3, abs=1e-3)
+        test_r2 = {r["split"]: r["r2"] for r in regression_metrics(fit.score(), "profit").collect()}["test"]
+        assert mom[("test",)].r2(w, b) == pytest.approx(test_r2, abs=1e-6)
