@@ -372,3 +372,41 @@ def binary_summary(scored: DataFrame, label: str, prob: str, predicted: str, by:
 
 def sqrt_or_none(x):
     return math.sqrt(x) if x is not None and x >= 0 else None
+
+
+def fit_summary(fit: ModelFit) -> DataFrame:
+    """One row describing a least-squares fit on its training rows.
+
+    ``n_train``, ``n_features``, ``residual_dof`` (n - p - 1 with an
+    intercept), ``intercept``, ``r2``, ``adj_r2``, ``rmse``, ``mse``, ``mae``
+    and ``explained_variance`` (the regression sum of squares over n, as
+    MLlib reports it).  The numbers come from the training summary, which
+    MLlib computes in one pass over the training predictions.
+    """
+    spark = SparkSession.getActiveSession()
+    s = fit.model.summary
+    n = int(s.numInstances)
+    p = len(fit.names)
+    dof = int(s.degreesOfFreedom)
+    row = (n, p, dof, float(fit.model.intercept), float(s.r2), float(s.r2adj), float(s.rootMeanSquaredError),
+           float(s.meanSquaredError), float(s.meanAbsoluteError), float(s.explainedVariance))
+    return spark.createDataFrame([row], "n_train long, n_features int, residual_dof long, intercept double, r2 double, "
+                                        "adj_r2 double, rmse double, mse double, mae double, "
+                                        "explained_variance double")
+
+
+def equation_text(coefficients: DataFrame, label: str, by: list[str] | tuple = ()) -> DataFrame:
+    """``label = b0 + b1 * x1 + ...`` with four decimals, per group of ``by``.
+
+    ``coefficients`` holds ``feature``, ``coefficient`` and ``position``
+    (slot order, the intercept being the constant term).  The terms are
+    formatted and joined in slot order by one grouped aggregation.
+    """
+    is_const = F.col("feature") == "intercept"
+    term = F.when(is_const, F.format_string("%.4f", F.col("coefficient"))).otherwise(
+        F.format_string("%.4f * %s", F.col("coefficient"), F.col("feature")))
+    order = F.when(is_const, F.lit(-1)).otherwise(F.col("position"))
+    grouped = coefficients.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(order.alias("o"), term.alias("t"))))
+                                            .alias("_terms"))
+    text = F.concat(F.lit(f"{label} = "), F.array_join(F.transform("_terms", lambda x: x["t"]), " + "))
+    return grouped.select(*by, text.alias("equation"))

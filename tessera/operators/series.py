@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import utc_month
+from tessera.functions.columns import utc_date
 
 
 def _w(keys: list[str], period: str) -> Window:
@@ -26,7 +26,29 @@ def _frame(keys: list[str], period: str, lo: int, hi: int) -> Window:
     return _w(keys, period).rowsBetween(lo, hi)
 
 
-def to_monthly_series(
+GRAIN_STEPS = {
+    "year": "INTERVAL 1 YEAR",
+    "quarter": "INTERVAL 3 MONTHS",
+    "month": "INTERVAL 1 MONTH",
+    "week": "INTERVAL 7 DAYS",
+    "day": "INTERVAL 1 DAY",
+}
+
+
+def period_start(ts: str | Column, grain: str) -> Column:
+    """The period of a UTC timestamp: first day of its year, quarter or month, the Sunday ending its
+    week, or its day."""
+    d = utc_date(ts)
+    if grain in ("year", "quarter", "month"):
+        return F.trunc(d, grain)
+    if grain == "week":
+        return F.next_day(F.date_sub(d, 1), "Sun")
+    if grain == "day":
+        return d
+    raise ValueError(f"unknown grain {grain!r}; use one of {sorted(GRAIN_STEPS)}")
+
+
+def to_series(
     df: DataFrame,
     keys: list[str],
     time_col: str,
@@ -34,40 +56,42 @@ def to_monthly_series(
     count_col: str | None = None,
     value_name: str = "amount",
     count_name: str = "payer_count",
+    grain: str = "month",
+    period_name: str = "month",
 ) -> DataFrame:
-    """Roll entries up to one gap-free monthly series per key.
+    """Roll entries up to one gap-free series per key at the given grain.
 
-    ``month`` is the first day of the UTC month of ``time_col``; entries with a
-    null time are left out.  ``value_name`` sums the values that are neither
-    null nor NaN (0.0 when a month has none); ``count_name`` sums
-    ``count_col``; ``n_entries`` counts entries.  Months without entries
-    between a key's first and last month get zeros.
+    ``period_name`` holds the period (see :func:`period_start`); entries with
+    a null time are left out.  ``value_name`` sums the values that are neither
+    null nor NaN (0.0 when a period has none); ``count_name`` sums
+    ``count_col``; ``n_entries`` counts entries.  Periods without entries
+    between a key's first and last period get zeros.
 
-    The monthly aggregation is a hash aggregate with map-side partial sums, so
+    The period aggregation is a hash aggregate with map-side partial sums, so
     a key holding a third of all rows still leaves each task one partial row
-    per month.  A second, small aggregation gathers each key's months into a
-    map (one entry per month, however many rows fed it), and the gap-free
+    per period.  A second, small aggregation gathers each key's periods into
+    a map (one entry per period, however many rows fed it), and the gap-free
     calendar is generated from that map: the input is scanned once and no
     join is needed.
     """
     v = F.col(value_col)
     valid = F.when(v.isNotNull() & ~F.isnan(v), v.cast("double"))
     entries = df.where(F.col(time_col).isNotNull()).select(
-        *keys, utc_month(time_col).alias("month"), valid.alias("_v"),
+        *keys, period_start(time_col, grain).alias("_p"), valid.alias("_v"),
         (F.col(count_col).cast("long") if count_col else F.lit(0).cast("long")).alias("_c"),
     )
-    monthly = entries.groupBy(*keys, "month").agg(
+    per_period = entries.groupBy(*keys, "_p").agg(
         F.sum("_v").alias("_v"), F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_n")
     )
-    per_key = monthly.groupBy(*keys).agg(
-        F.min("month").alias("_lo"), F.max("month").alias("_hi"),
-        F.map_from_entries(F.collect_list(F.struct("month", F.struct("_v", "_c", "_n")))).alias("_m"),
+    per_key = per_period.groupBy(*keys).agg(
+        F.min("_p").alias("_lo"), F.max("_p").alias("_hi"),
+        F.map_from_entries(F.collect_list(F.struct("_p", F.struct("_v", "_c", "_n")))).alias("_m"),
     )
-    grid = per_key.select(*keys, "_m", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    cell = F.try_element_at(F.col("_m"), F.col("month"))
+    grid = per_key.select(*keys, "_m", F.explode(F.sequence("_lo", "_hi", F.expr(GRAIN_STEPS[grain]))).alias("_p"))
+    cell = F.try_element_at(F.col("_m"), F.col("_p"))
     cols = [
         *[F.col(k) for k in keys],
-        F.col("month"),
+        F.col("_p").alias(period_name),
         F.coalesce(cell["_v"], F.lit(0.0)).alias(value_name),
     ]
     if count_col:
@@ -76,11 +100,33 @@ def to_monthly_series(
     return grid.select(*cols)
 
 
-def future_periods(s: DataFrame, keys: list[str], period: str = "month", horizon: int = 12) -> DataFrame:
-    """Rows ``(keys..., step, period)``: the next ``horizon`` month starts after each key's last one."""
+def to_monthly_series(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    value_col: str,
+    count_col: str | None = None,
+    value_name: str = "amount",
+    count_name: str = "payer_count",
+) -> DataFrame:
+    """:func:`to_series` at the month grain, the period column named ``month``."""
+    return to_series(df, keys, time_col, value_col, count_col, value_name, count_name, "month", "month")
+
+
+def future_periods(s: DataFrame, keys: list[str], period: str = "month", horizon: int = 12,
+                   grain: str = "month") -> DataFrame:
+    """Rows ``(keys..., step, period)``: the next ``horizon`` periods after each key's last one."""
     last = s.groupBy(*keys).agg(F.max(period).alias("_last"))
     steps = last.select(*keys, "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    return steps.select(*keys, F.col("step").cast("int"), F.add_months("_last", F.col("step")).alias("period"))
+    h = F.col("step")
+    ahead = {
+        "year": F.add_months("_last", h * 12),
+        "quarter": F.add_months("_last", h * 3),
+        "month": F.add_months("_last", h),
+        "week": F.date_add("_last", h * 7),
+        "day": F.date_add("_last", h),
+    }[grain]
+    return steps.select(*keys, h.cast("int").alias("step"), ahead.alias("period"))
 
 
 def rolling_stats(s: DataFrame, keys: list[str], value: str, period: str = "month", n: int = 12) -> DataFrame:

@@ -359,3 +359,27 @@ SELECT branch, date_trunc('month', timezone('UTC', posted_at))::DATE AS month,
        sum(payer_count)::BIGINT AS payer_count, count(*) AS n_entries
 FROM (SELECT DISTINCT * FROM collections) WHERE posted_at IS NOT NULL GROUP BY 1, 2
 """
+
+
+def weekly_collection_series(spark: SparkSession, root: str) -> DataFrame:
+    """One gap-free weekly series per branch, weeks ending on Sunday: amount, payer count, entries.
+
+    The same roll-up as the monthly series at a finer grain, for branches
+    whose collections are planned week by week.
+    """
+    return ts.to_series(distinct_entries(spark, root), [KEY], "posted_at", "amount", "payer_count",
+                        grain="week", period_name="week_ending")
+
+
+WEEKLY_COLLECTION_SERIES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM collections WHERE posted_at IS NOT NULL),
+m AS (SELECT branch, (date_trunc('week', timezone('UTC', posted_at))::DATE + 6) AS week_ending,
+             coalesce(sum(amount) FILTER (WHERE CAST(amount AS VARCHAR) <> 'nan'), 0.0) AS amount,
+             sum(payer_count)::BIGINT AS payer_count, count(*) AS n_entries
+      FROM e GROUP BY 1, 2),
+g AS (SELECT branch, unnest(generate_series(min(week_ending), max(week_ending), INTERVAL 7 DAY))::DATE AS week_ending
+      FROM m GROUP BY branch)
+SELECT g.branch, g.week_ending, coalesce(m.amount, 0.0) AS amount, coalesce(m.payer_count, 0) AS payer_count,
+       coalesce(m.n_entries, 0) AS n_entries
+FROM g LEFT JOIN m ON g.branch = m.branch AND g.week_ending = m.week_ending
+"""

@@ -474,3 +474,24 @@ def saved_model_scoring(spark: SparkSession, root: str) -> DataFrame:
     read_table(spark, root, "pending_orders").write.mode("overwrite").parquet(dataset)
     scored = score_saved_dataset(spark, dataset, model_path, "sheet1", folder)
     return scored.select("order_id", "prediction_sheet1")
+
+
+def linear_fit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Training summary of the least-squares profit model: accuracy, adjusted R², degrees of freedom."""
+    prepared = prepared_profit_rows(spark, root)
+    return ev.fit_summary(fit_regression(prepared, "linear"))
+
+
+def profit_model_equation(spark: SparkSession, root: str) -> DataFrame:
+    """The fitted linear, ridge (0.05) and lasso (0.05) profit models, each as one equation text."""
+    prepared = prepared_profit_rows(spark, root)
+    parts = []
+    for kind in ("linear", "ridge", "lasso"):
+        params = {} if kind == "linear" else {"reg": 0.05}
+        coef = ev.coefficient_table(fit_regression(prepared, kind, **params), inference=False)
+        with_pos = coef.withColumn("position", F.monotonically_increasing_id())
+        parts.append(with_pos.withColumn("kind", F.lit(kind)))
+    coefs = parts[0]
+    for p in parts[1:]:
+        coefs = coefs.unionByName(p)
+    return ev.equation_text(coefs, PROFIT_SPEC.label, ["kind"])

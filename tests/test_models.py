@@ -219,3 +219,30 @@ def test_gram_fits_agree_with_mllib(spark, sf001):
         assert list(fit.model.coefficients) == pytest.approx(list(w), rel=1e-3, abs=1e-3)
         test_r2 = {r["split"]: r["r2"] for r in regression_metrics(fit.score(), "profit").collect()}["test"]
         assert mom[("test",)].r2(w, b) == pytest.approx(test_r2, abs=1e-6)
+
+
+def test_fit_summary_matches_numpy(spark, sf001, design):
+    names, x, y = design
+    xd = np.column_stack([x, np.ones(len(y))])
+    beta, *_ = np.linalg.lstsq(xd, y, rcond=None)
+    e = y - xd @ beta
+    n, p = len(y), len(names)
+    r = profit_models.linear_fit_summary(spark, sf001).first()
+    r2 = 1 - e @ e / ((y - y.mean()) @ (y - y.mean()))
+    assert (r["n_train"], r["n_features"], r["residual_dof"]) == (n, p, n - p - 1)
+    assert r["r2"] == pytest.approx(r2, rel=1e-9)
+    assert r["adj_r2"] == pytest.approx(1 - (1 - r2) * (n - 1) / (n - p - 1), rel=1e-9)
+    assert r["mse"] == pytest.approx(e @ e / n, rel=1e-9) and r["rmse"] ** 2 == pytest.approx(r["mse"])
+    assert r["mae"] == pytest.approx(np.abs(e).mean(), rel=1e-9)
+
+
+def test_equation_lists_every_coefficient_in_slot_order(spark, sf001):
+    rows = {r["kind"]: r["equation"] for r in profit_models.profit_model_equation(spark, sf001).collect()}
+    coef = profit_models.linear_profit_report(spark, sf001).collect()
+    text = rows["linear"]
+    assert text.startswith("profit = ")
+    terms = text[len("profit = "):].split(" + ")
+    assert float(terms[0]) == pytest.approx([r["coefficient"] for r in coef if r["feature"] == "intercept"][0],
+                                            abs=5e-5)
+    slots = [r["feature"] for r in coef if r["feature"] != "intercept"]
+    assert [t.split(" * ", 1)[1] for t in terms[1:]] == slots

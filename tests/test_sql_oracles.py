@@ -21,6 +21,7 @@ CASES = [
     (profit_models.category_index, profit_models.CATEGORY_INDEX_SQL),
     (profit_models.nonlinear_transforms, profit_models.NONLINEAR_TRANSFORMS_SQL),
     (collections.monthly_collection_series, collections.MONTHLY_COLLECTION_SERIES_SQL),
+    (collections.weekly_collection_series, collections.WEEKLY_COLLECTION_SERIES_SQL),
     (collections.future_period_starts, collections.FUTURE_PERIOD_STARTS_SQL),
     (collections.rolling_mean_std, collections.ROLLING_MEAN_STD_SQL),
     (collections.log_detrended_series, collections.LOG_DETRENDED_SERIES_SQL),
