@@ -106,8 +106,9 @@ def contingency_test(df: DataFrame, a: str, b: str, yates: bool = True) -> DataF
 def oneway_anova(df: DataFrame, value: str, factor: str) -> DataFrame:
     """One-way analysis of variance from per-group count, mean and variance (one aggregation)."""
     spark = df.sparkSession
-    groups = df.groupBy(factor).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("m"),
-                                    F.var_pop(value).alias("v")).collect()
+    groups = collect_if_small(df.groupBy(factor).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("m"),
+                                                     F.var_pop(value).alias("v")), MAX_PIVOT_LEVELS,
+                              f"the groups of {factor}")
     n = sum(g["n"] for g in groups)
     g = len(groups)
     grand = sum(r["n"] * r["m"] for r in groups) / n if n else None
