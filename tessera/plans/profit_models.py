@@ -276,14 +276,26 @@ def percentage_error(spark: SparkSession, root: str) -> DataFrame:
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Linear, ridge, lasso, forest and boosted profit models side by side, by split.
 
-    The rows are encoded once; every model reads the persisted vectors, and
-    all predictions are scored in one pass per model.
+    The rows are encoded once.  The three linear kinds are solved from one
+    pass of per-split sufficient statistics (their objectives fix them
+    exactly); the two tree ensembles are fitted by MLlib on the persisted
+    vectors and scored in one pass each.
     """
+    from tessera.operators import gram
+
     prepared = prepared_profit_rows(spark, root)
-    kinds = [("linear", {}), ("ridge", {"reg": 0.05}), ("lasso", {"reg": 0.05}),
-             ("forest", {"trees": 10, "maxDepth": 5}), ("boosted", {"iters": 20, "step": 0.1, "maxDepth": 5})]
-    parts = []
-    for kind, params in kinds:
+    mom = gram.moments_by_group(prepared.vectors, PROFIT_SPEC.label, ["split"])
+    train = mom[("train",)]
+    rows = []
+    for kind, solver, reg in [("linear", "ridge", 0.0), ("ridge", "ridge", 0.05), ("lasso", "lasso", 0.05)]:
+        w, b = gram.solve(solver, train, reg)
+        for (split,), m in sorted(mom.items()):
+            r2 = m.r2(w, b)
+            rmse = (m.sse(w, b) / m.n) ** 0.5 if m.n else None
+            rows.append((kind, split, int(m.n), r2, rmse))
+    linear = spark.createDataFrame(rows, "model string, split string, n_rows long, r2 double, rmse double")
+    parts = [linear]
+    for kind, params in [("forest", {"trees": 10, "maxDepth": 5}), ("boosted", {"iters": 20, "step": 0.1, "maxDepth": 5})]:
         fit = fit_regression(prepared, kind, **params)
         m = ev.regression_metrics(fit.score(), "profit")
         parts.append(m.select(F.lit(kind).alias("model"), "split", "n_rows", "r2", "rmse"))
