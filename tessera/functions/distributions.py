@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
@@ -186,9 +185,3 @@ def f_sf_col(f: Column, d1: Column, d2: Column) -> Column:
 def t_two_sided_col(t: Column, dof: Column) -> Column:
     _ship()
     return _t_two_sided_udf(t.cast("double"), dof.cast("double"))
-
-
-def normal_cdf_array(z: np.ndarray) -> np.ndarray:
-    from math import erfc, sqrt
-
-    return np.array([0.5 * erfc(-v / sqrt(2.0)) for v in np.asarray(z, dtype=float)])

@@ -9,13 +9,10 @@ distributed running sums rather than a single-task window.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import normal_quantile, safe_ratio, significance_code
-from tessera.functions.distributions import t_two_sided
 from tessera.operators.models import ModelFit
 from tessera.operators.ranking import rank_within, running_sums
 
@@ -184,27 +181,6 @@ def training_trace(fit: ModelFit) -> DataFrame:
         rows, "iteration int, objective double, total_iterations int, residual_min double, residual_max double")
 
 
-def through_origin_table(scored: DataFrame, fit: ModelFit, label: str) -> DataFrame:
-    """Coefficient table of a no-intercept fit with uncentred R², using MLlib's inference."""
-    spark = SparkSession.getActiveSession()
-    m = fit.model
-    s = m.summary
-    agg = scored.agg(F.sum((F.col(label) - F.col("prediction")) ** 2).alias("sse"),
-                     F.sum(F.col(label) ** 2).alias("syy"), F.count(F.lit(1)).alias("n")).collect()[0]
-    r2u = 1.0 - agg["sse"] / agg["syy"] if agg["syy"] else None
-    dof = agg["n"] - len(fit.names)
-    rows = []
-    for name, c, se in zip(fit.names, m.coefficients.toArray(), s.coefficientStandardErrors):
-        t = float(c) / float(se) if se else None
-        rows.append((name, float(c), float(se), t, t_two_sided(t, dof) if t is not None else None, r2u))
-    return spark.createDataFrame(
-        rows, "feature string, coefficient double, std_error double, t_value double, p_value double, "
-              "r2_uncentered double")
-
-
-# --- classification -----------------------------------------------------------------
-
-
 def confusion_counts(scored: DataFrame, label: str = "label", prediction: str = "prediction",
                      classes: list[float] = (0.0, 1.0)) -> DataFrame:
     """Rows ``(label, prediction, n, predicted_total)`` for every class pair, zero cells included."""
@@ -370,10 +346,6 @@ def binary_summary(scored: DataFrame, label: str, prob: str, predicted: str, by:
     return out
 
 
-def sqrt_or_none(x):
-    return math.sqrt(x) if x is not None and x >= 0 else None
-
-
 def fit_summary(fit: ModelFit) -> DataFrame:
     """One row describing a least-squares fit on its training rows.
 
@@ -410,3 +382,36 @@ def equation_text(coefficients: DataFrame, label: str, by: list[str] | tuple = (
                                             .alias("_terms"))
     text = F.concat(F.lit(f"{label} = "), F.array_join(F.transform("_terms", lambda x: x["t"]), " + "))
     return grouped.select(*by, text.alias("equation"))
+
+
+# --- fitted-model reports -------------------------------------------------------------------
+
+
+def importance_table(fit: ModelFit) -> DataFrame:
+    """Rows ``(slot, feature, source_column, importance)`` of a tree ensemble, paired by slot."""
+    spark = SparkSession.getActiveSession()
+    vals = fit.model.featureImportances.toArray()
+    rows = [(slot, name, source, float(vals[slot])) for slot, name, source in fit.prepared.names]
+    return spark.createDataFrame(rows, "slot int, feature string, source_column string, importance double")
+
+
+def rule_table(fit: ModelFit) -> DataFrame:
+    """Rows ``(tree, rules)``: the split rules of every tree of an ensemble as text."""
+    spark = SparkSession.getActiveSession()
+    return spark.createDataFrame([(t["tree"], t["rules"]) for t in ensemble_trees(fit)], "tree int, rules string")
+
+
+def logistic_terms(fit: ModelFit) -> DataFrame:
+    """Rows ``(term, value)``: each named coefficient, the intercept and the threshold the model applies."""
+    spark = SparkSession.getActiveSession()
+    m = fit.model
+    rows = [(name, float(c)) for name, c in zip(fit.names, m.coefficients.toArray())]
+    rows += [("intercept", float(m.intercept)), ("threshold", float(m.getThreshold()))]
+    return spark.createDataFrame(rows, "term string, value double")
+
+
+def apply_best_threshold(model, scored: DataFrame, score: str = "score", label: str = "label") -> float:
+    """Set the F1-best threshold of ``scored`` on a fitted binary model (not on its estimator)."""
+    t = best_threshold(scored, score, label).first()["threshold"]
+    model.setThreshold(float(t))
+    return float(t)

@@ -12,11 +12,11 @@ import math
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import chi2_sf, f_sf
-from tessera.operators.profile import MAX_PIVOT_LEVELS, long_levels
+from tessera.operators.profile import MAX_PIVOT_LEVELS
 from tessera.session import collect_if_small
 
 
@@ -218,11 +218,3 @@ def discriminant_directions(df: DataFrame, cols: list[str], cls: str, k: int = 2
         w = w / math.sqrt(float(w @ sw @ w) / scale_df)
         dirs.append(orient(w))
     return overall, np.column_stack(dirs)
-
-
-def level_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    return long_levels(df, cols).groupBy("column_name", "level").count()
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

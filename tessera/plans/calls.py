@@ -112,24 +112,25 @@ def logistic_subscription_report(spark: SparkSession, root: str) -> DataFrame:
     scored = scored.withColumn("predicted", (F.col("p1") >= threshold).cast("double"))
     folder = run_folder(spark, "logistic_subscription")
     save_model(fit.pipeline, os.path.join(folder, "model"))
+    write_artifact(ev.logistic_terms(fit), folder, "logistic", "_terms")
     return ev.binary_summary(scored, "label", "p1", "predicted")
 
 
-def logistic_coefficients(fit) -> list[tuple[str, float]]:
-    return list(zip(fit.names, [float(c) for c in fit.model.coefficients])) + [("intercept", float(fit.model.intercept))]
-
-
 def forest_subscription(spark: SparkSession, root: str) -> DataFrame:
     """10-tree random forest classifier of subscription: AUC and accuracy by split."""
     _, fit, scored = _classification_job(spark, root, "forest", trees=10)
     folder = run_folder(spark, "forest_subscription")
     save_model(fit.pipeline, os.path.join(folder, "model"))
+    write_artifact(ev.importance_table(fit), folder, "forest", "_importances")
     return ev.binary_summary(scored, "label", "p1", "prediction")
 
 
 def boosted_subscription(spark: SparkSession, root: str) -> DataFrame:
     """Binary gradient-boosted trees (10 rounds, step 0.1): AUC and accuracy by split."""
     _, fit, scored = _classification_job(spark, root, "boosted", iters=10, step=0.1)
+    folder = run_folder(spark, "boosted_subscription")
+    write_artifact(ev.ensemble_summary(fit), folder, "boosted", "_trees")
+    write_artifact(ev.importance_table(fit), folder, "boosted", "_importances")
     return ev.binary_summary(scored, "label", "p1", "prediction")
 
 

@@ -114,6 +114,14 @@ def profit_report(spark: SparkSession, root: str, kind: str, write: bool = True,
         run_id = f"{kind}_{os.path.basename(folder)}"
         report.artifacts = _write_diagnostics(fit, scored, folder, run_id, coefficients,
                                               linear=kind in ("linear", "ridge", "lasso"))
+        if kind in ("forest", "boosted"):
+            report.artifacts["trees"] = write_artifact(ev.ensemble_summary(fit), folder, run_id, "_trees")[0]
+            report.artifacts["rules"] = write_artifact(ev.rule_table(fit), folder, run_id, "_rules")[0]
+            report.artifacts["importances"] = write_artifact(ev.importance_table(fit), folder, run_id,
+                                                             "_importances")[0]
+        if equation is not None:
+            report.artifacts["metrics"] = write_artifact(
+                metrics.withColumn("equation", F.lit(equation)), folder, run_id, "_metrics")[0]
         report.model_path = save_model(fit.pipeline, os.path.join(folder, "model"))
     return report
 
@@ -144,9 +152,16 @@ def boosted_profit_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ensemble_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Weight, node count and depth of each tree of the 10-tree profit forest."""
+    """Weight, node count and depth of each tree of the 10-tree profit forest.
+
+    The rule text of every tree and the named importances are written beside
+    it as chart tables.
+    """
     prepared = prepared_profit_rows(spark, root)
     fit = fit_regression(prepared, "forest", trees=10, maxDepth=5)
+    folder = run_folder(spark, "forest_trees")
+    write_artifact(ev.rule_table(fit), folder, "forest", "_rules")
+    write_artifact(ev.importance_table(fit), folder, "forest", "_importances")
     return ev.ensemble_summary(fit)
 
 

@@ -3,7 +3,6 @@
 import json
 
 import duckdb
-import numpy as np
 import pytest
 
 from tessera.plans import calls, cars, collections as cj, order_profiles

@@ -1,6 +1,5 @@
 """Item sets, rules and sentiment against brute force written out in Python."""
 
-import itertools
 import math
 import re
 
