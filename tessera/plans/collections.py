@@ -383,3 +383,27 @@ SELECT g.branch, g.week_ending, coalesce(m.amount, 0.0) AS amount, coalesce(m.pa
        coalesce(m.n_entries, 0) AS n_entries
 FROM g LEFT JOIN m ON g.branch = m.branch AND g.week_ending = m.week_ending
 """
+
+
+EWMA_SERIES_SQL = f"""
+WITH s AS ({MONTHLY_COLLECTION_SERIES_SQL}),
+w AS (SELECT branch, month, amount,
+        exp(-(row_number() OVER (PARTITION BY branch ORDER BY month) - 1) * ln(0.5) / 12.0) AS wt FROM s),
+e AS (SELECT branch, month, amount,
+        sum(wt * amount) OVER c / sum(wt) OVER c AS ewma
+      FROM w WINDOW c AS (PARTITION BY branch ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT branch, month, amount, ewma, amount - ewma AS residual FROM e
+"""
+
+FORECAST_INTERVALS_SQL = f"""
+WITH RECURSIVE s AS ({MONTHLY_COLLECTION_SERIES_SQL}),
+p AS (SELECT branch, month, amount AS y, lag(amount) OVER (PARTITION BY branch ORDER BY month) AS x FROM s),
+f AS (SELECT branch, count(*) AS n, max(month) AS last, arg_max(y, month) AS y_last,
+             regr_slope(y, x) AS phi, regr_intercept(y, x) AS c, regr_sxx(y, x) AS sxx,
+             greatest(regr_syy(y, x) - regr_sxy(y, x) ^ 2 / regr_sxx(y, x), 0) / (count(*) - 3) AS sigma2
+      FROM p GROUP BY branch HAVING count(*) >= 4 AND regr_sxx(y, x) > 0),
+r AS (SELECT branch, last, phi, c, sigma2, 1 AS h, c + phi * y_last AS fc, 1.0::DOUBLE AS acc FROM f
+      UNION ALL SELECT branch, last, phi, c, sigma2, h + 1, c + phi * fc, acc + phi ^ (2 * h) FROM r WHERE h < 12)
+SELECT branch, (last + to_months(h))::DATE AS period, fc AS forecast,
+       fc - 1.959964 * sqrt(sigma2 * acc) AS lower, fc + 1.959964 * sqrt(sigma2 * acc) AS upper FROM r
+"""

@@ -522,3 +522,23 @@ def profit_model_equation(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         coefs = coefs.unionByName(p)
     return ev.equation_text(coefs, PROFIT_SPEC.label, ["kind"])
+
+
+FEATURE_SLOT_NAMES_SQL = """
+WITH d AS (SELECT * FROM (SELECT DISTINCT * FROM order_sales)
+           WHERE profit IS NOT NULL AND CAST(profit AS VARCHAR) <> 'nan' AND quantity IS NOT NULL
+             AND unit_price IS NOT NULL AND CAST(unit_price AS VARCHAR) <> 'nan'
+             AND freight IS NOT NULL AND CAST(freight AS VARCHAR) <> 'nan'
+             AND sales IS NOT NULL AND CAST(sales AS VARCHAR) <> 'nan'
+             AND territory IS NOT NULL AND ship_method IS NOT NULL AND category IS NOT NULL
+             AND ('0x' || substr(md5('40:' || CAST(order_id AS VARCHAR)), 1, 8))::UBIGINT < 0.8 * 4294967296),
+l AS (SELECT 1 AS block, 'territory' AS col, territory AS level, count(*) AS n FROM d GROUP BY territory
+      UNION ALL SELECT 2, 'ship_method', ship_method, count(*) FROM d GROUP BY ship_method
+      UNION ALL SELECT 3, 'category', category, count(*) FROM d GROUP BY category),
+r AS (SELECT *, row_number() OVER (PARTITION BY col ORDER BY n DESC, CAST(level AS BLOB)) AS idx,
+             count(*) OVER (PARTITION BY col) AS k FROM l),
+s AS (SELECT block, idx, col || '_' || level AS name, col AS source_column FROM r WHERE idx < k
+      UNION ALL SELECT 4, 1, 'quantity', 'quantity' UNION ALL SELECT 4, 2, 'unit_price', 'unit_price'
+      UNION ALL SELECT 4, 3, 'freight', 'freight' UNION ALL SELECT 4, 4, 'sales', 'sales')
+SELECT (row_number() OVER (ORDER BY block, idx) - 1)::INTEGER AS slot, name, source_column FROM s
+"""

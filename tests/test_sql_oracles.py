@@ -36,6 +36,10 @@ CASES = [
     (cars.standardized_columns, cars.STANDARDIZED_COLUMNS_SQL),
     (cars.feature_vector_summary, cars.FEATURE_VECTOR_SUMMARY_SQL),
     (intake.order_ingest, intake.ORDER_INGEST_SQL),
+    (intake.model_request_intake, intake.MODEL_REQUEST_INTAKE_SQL),
+    (profit_models.feature_slot_names, profit_models.FEATURE_SLOT_NAMES_SQL),
+    (collections.ewma_series, collections.EWMA_SERIES_SQL),
+    (collections.forecast_intervals, collections.FORECAST_INTERVALS_SQL),
 ]
 
 
