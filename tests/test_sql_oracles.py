@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import calls, cars, collections, intake, order_profiles, profit_models
+from tessera.plans import baskets, calls, cars, collections, intake, order_profiles, profit_models
 
 from tests.oracle import assert_same, duckdb_rows
 
@@ -40,6 +40,9 @@ CASES = [
     (profit_models.feature_slot_names, profit_models.FEATURE_SLOT_NAMES_SQL),
     (collections.ewma_series, collections.EWMA_SERIES_SQL),
     (collections.forecast_intervals, collections.FORECAST_INTERVALS_SQL),
+    (baskets.frequent_item_sets, baskets.FREQUENT_ITEM_SETS_SQL),
+    (baskets.association_rules, baskets.ASSOCIATION_RULES_SQL),
+    (baskets.review_sentiment, baskets.REVIEW_SENTIMENT_SQL),
 ]
 
 
