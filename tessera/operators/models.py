@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.columns import is_valid_number
 from tessera.operators.features import FeatureSpec, fit_encoders, slot_names, training_levels
+from tessera.session import checkpoint_dir
 
 DEFAULT_SEED = 40
 
@@ -160,11 +161,14 @@ class ModelFit:
 
 
 def fit_regression(prepared: PreparedRows, kind: str, **params) -> ModelFit:
+    # Boosted trees checkpoint their error RDD every few rounds, but only when a folder is set.
+    checkpoint_dir(prepared.vectors.sparkSession)
     est = regressor(kind, prepared.spec.label, **params)
     return ModelFit(prepared=prepared, model=est.fit(prepared.training), kind=kind)
 
 
 def fit_classification(prepared: PreparedRows, kind: str, **params) -> ModelFit:
+    checkpoint_dir(prepared.vectors.sparkSession)
     est = classifier(kind, prepared.spec.label, **params)
     return ModelFit(prepared=prepared, model=est.fit(prepared.training), kind=kind)
 
