@@ -542,3 +542,17 @@ s AS (SELECT block, idx, col || '_' || level AS name, col AS source_column FROM
       UNION ALL SELECT 4, 3, 'freight', 'freight' UNION ALL SELECT 4, 4, 'sales', 'sales')
 SELECT (row_number() OVER (ORDER BY block, idx) - 1)::INTEGER AS slot, name, source_column FROM s
 """
+
+
+def scoring_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Pending orders the saved linear profit model cannot score, with the reason for each.
+
+    The companion of ``saved_model_scoring``: every order listed here gets a
+    null prediction there, and every other order gets a number.
+    """
+    from tessera.operators.scoring import coverage
+    from tessera.sources.io import load_model
+
+    _, model_path = fit_and_save(spark, root, "linear")
+    pending = read_table(spark, root, "pending_orders")
+    return coverage(pending, load_model(model_path), "order_id")

@@ -246,3 +246,11 @@ def test_equation_lists_every_coefficient_in_slot_order(spark, sf001):
                                             abs=5e-5)
     slots = [r["feature"] for r in coef if r["feature"] != "intercept"]
     assert [t.split(" * ", 1)[1] for t in terms[1:]] == slots
+
+
+def test_coverage_is_the_complement_of_scored_rows(spark, sf001, odd):
+    for root in (sf001, odd):
+        missing = {r["order_id"]: r["reason"] for r in profit_models.scoring_coverage(spark, root).collect()}
+        scored = {r["order_id"]: r["prediction_sheet1"] for r in profit_models.saved_model_scoring(spark, root).collect()}
+        assert {k for k, v in scored.items() if v is None} == set(missing)
+        assert all(r.split(":")[0] in ("null", "unseen") for r in missing.values())
