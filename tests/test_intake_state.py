@@ -127,3 +127,18 @@ def test_repeated_measures_shape(spark, sf001):
     r = cj.repeated_measures_anova(spark, sf001).first()
     assert r["num_df"] == 11 and r["den_df"] == 11 * (r["n_subjects"] - 1)
     assert r["p_value"] is None or 0 <= r["p_value"] <= 1
+
+
+def test_kmeans_cost_near_best_of_ten_runs(spark, sf001):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    pts = cars.car_points(spark, sf001)
+    labels = cars.kmeans_segments(spark, sf001)
+    pdf = pts.join(labels, "car_id").toPandas()
+    x = pdf[cars.POINT_COLUMNS].to_numpy()
+    mine = sum(((x[pdf["cluster"] == c] - x[pdf["cluster"] == c].mean(axis=0)) ** 2).sum()
+               for c in pdf["cluster"].unique())
+    vec = VectorAssembler(inputCols=cars.POINT_COLUMNS, outputCol="f").transform(pts)
+    best = min(KMeans(k=3, seed=s, featuresCol="f").fit(vec).summary.trainingCost for s in range(1, 11))
+    assert mine <= 1.05 * best

@@ -146,3 +146,30 @@ def test_arima_recovers_a_planted_autoregression():
     res = fc.arima_fit_forecast(y, 1, 0, 0, 12)
     assert res["ar"][0] == pytest.approx(0.6, abs=0.08)
     assert res["forecast"][-1] == pytest.approx(5.0 / 0.4, rel=0.1)
+
+
+def test_adf_statistic_is_the_lagged_level_t_value():
+    rng = np.random.default_rng(11)
+    y = np.cumsum(rng.normal(size=120)) + 0.3 * rng.normal(size=120)
+    res = fc.adf_test(y)
+    p, t_len = res["used_lag"], len(y)
+    dy = np.diff(y)
+    maxlag = int(12 * (t_len / 100) ** 0.25)
+
+    def design(lag, start):
+        rows = range(start, t_len)
+        x = np.array([[1.0, y[t - 1]] + [dy[t - 1 - j] for j in range(1, lag + 1)] for t in rows])
+        return x, np.array([dy[t - 1] for t in rows])
+
+    aics = []
+    for lag in range(maxlag + 1):
+        x, target = design(lag, maxlag + 1)
+        r = target - x @ np.linalg.lstsq(x, target, rcond=None)[0]
+        aics.append(len(target) * math.log(r @ r / len(target)) + 2 * x.shape[1])
+    assert p == int(np.argmin(aics))
+    x, target = design(p, p + 1)
+    beta = np.linalg.lstsq(x, target, rcond=None)[0]
+    r = target - x @ beta
+    se = math.sqrt((r @ r / (len(target) - x.shape[1])) * np.linalg.inv(x.T @ x)[1, 1])
+    assert res["statistic"] == pytest.approx(beta[1] / se, rel=1e-9)
+    assert res["n_obs"] == len(target)
