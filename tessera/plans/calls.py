@@ -142,7 +142,8 @@ def call_feature_screening(spark: SparkSession, root: str) -> DataFrame:
     write_artifact(df.select("label", *spec.numeric), folder, "calls", "_label_numerics")
     tests = {r["feature"]: r for r in stats.chi_square(df, "y", spec.categorical).collect()}
     prepared = prepare_rows(df, spec)
-    fit = fit_classification(prepared, "forest", trees=10, maxBins=64)
+    max_levels = max(len(v) for v in training_levels(prepared.encoders, spec).values())
+    fit = fit_classification(prepared, "forest", trees=10, maxBins=max(32, max_levels))
     imp = {}
     for (slot, _, source), (_, v) in zip(prepared.names, importances(fit)):
         imp[source] = imp.get(source, 0.0) + v
