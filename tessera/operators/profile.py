@@ -7,11 +7,10 @@ into one row per column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.columns import is_valid_number
 from tessera.operators.ranking import exact_quantiles, join_null_safe
 from tessera.session import collect_if_small
 
@@ -64,17 +63,12 @@ def cardinality(df: DataFrame, cols: list[str], empty_default: int = 5) -> DataF
     out = names.join(counts, "column_name", "left").select(
         "column_name", "_pos", F.coalesce("n_levels", F.lit(0)).cast("long").alias("n_levels")
     )
-    top = F.max("n_levels").over(__all_rows())
+    # One row per column, so a window over all of them is tiny.
+    top = F.max("n_levels").over(Window.partitionBy(F.lit(0)))
     out = out.withColumn("max_levels", F.when(top > 0, top).otherwise(F.lit(empty_default)).cast("long"))
     return out.orderBy("_pos").drop("_pos")
 
 
-def __all_rows():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(0))
-
-
 def numeric_profile(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows ``(column_name, n, mean, min, max, stddev, variance, skewness, kurtosis)``.
 
@@ -326,7 +320,3 @@ def standardize(df: DataFrame, cols: list[str], key: str, suffix: str = "_std",
         x = F.col(c).cast("double") - (F.lit(means[c]) if center else F.lit(0.0))
         out.append((x / F.lit(sd) if sd else F.lit(0.0)).alias(c + suffix))
     return df.select(key, *out)
-
-
-def is_valid(c: str) -> Column:
-    return is_valid_number(c)
