@@ -173,3 +173,15 @@ def test_adf_statistic_is_the_lagged_level_t_value():
     se = math.sqrt((r @ r / (len(target) - x.shape[1])) * np.linalg.inv(x.T @ x)[1, 1])
     assert res["statistic"] == pytest.approx(beta[1] / se, rel=1e-9)
     assert res["n_obs"] == len(target)
+
+
+def test_arima_recovers_a_planted_arma():
+    rng = np.random.default_rng(5)
+    e = rng.normal(size=600)
+    y = np.zeros(600)
+    for t in range(1, 600):
+        y[t] = 2.0 + 0.5 * y[t - 1] + e[t] + 0.4 * e[t - 1]
+    res = fc.arima_fit_forecast(y, 1, 0, 1, 12)
+    assert res["ar"][0] == pytest.approx(0.5, abs=0.08)
+    assert res["ma"][0] == pytest.approx(0.4, abs=0.08)
+    assert res["sigma2"] == pytest.approx(1.0, rel=0.15)
