@@ -407,3 +407,34 @@ r AS (SELECT branch, last, phi, c, sigma2, 1 AS h, c + phi * y_last AS fc, 1.0::
 SELECT branch, (last + to_months(h))::DATE AS period, fc AS forecast,
        fc - 1.959964 * sqrt(sigma2 * acc) AS lower, fc + 1.959964 * sqrt(sigma2 * acc) AS upper FROM r
 """
+
+
+def forecast_holdout_accuracy(spark: SparkSession, root: str, holdout: int = HORIZON) -> DataFrame:
+    """How well each forecasting method predicts a branch's last ``holdout`` months from the rest.
+
+    Each branch's series is cut before its last ``holdout`` months; automatic
+    smoothing (level and yearly season) and AR(1) forecast the cut-off months
+    from the earlier ones, and the forecasts are compared with what happened.
+    Rows ``(branch, method, n, mae, rmse, bias)``; a method that cannot fit a
+    branch's shortened series gives no row for it.
+    """
+    s = _series(spark, root)
+    back = F.row_number().over(Window.partitionBy(KEY).orderBy(F.col("month").desc()))
+    marked = s.withColumn("_back", back)
+    history = marked.where(F.col("_back") > holdout).drop("_back")
+    actual = marked.where(F.col("_back") <= holdout).select(KEY, F.col("month").alias("period"),
+                                                           F.col("amount").alias("actual"))
+    smooth = fc.smoothing_forecasts(history, KEY, "amount", "month", holdout, SEASON).where("status = 'ok'")
+    smooth = smooth.select(KEY, "period", "forecast", F.lit("smoothing").alias("method"))
+    fit = ts.ar1_fit(history, [KEY], "amount", "month").where("ok")
+    ar = fit.select(KEY, "last_period", "last_value", "phi", "const",
+                    F.explode(F.sequence(F.lit(1), F.lit(holdout))).alias("h"))
+    ar = ar.select(KEY, F.add_months("last_period", F.col("h")).alias("period"),
+                   ts.ar1_path(F.col("phi"), F.col("const"), F.col("last_value"), F.col("h")).alias("forecast"),
+                   F.lit("ar1").alias("method"))
+    paired = smooth.unionByName(ar).join(actual, [KEY, "period"])
+    err = F.col("forecast") - F.col("actual")
+    return paired.groupBy(KEY, "method").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(err).alias("bias"),
+    )

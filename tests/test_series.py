@@ -185,3 +185,21 @@ def test_arima_recovers_a_planted_arma():
     assert res["ar"][0] == pytest.approx(0.5, abs=0.08)
     assert res["ma"][0] == pytest.approx(0.4, abs=0.08)
     assert res["sigma2"] == pytest.approx(1.0, rel=0.15)
+
+
+def test_holdout_accuracy_matches_numpy_for_ar1(spark, sf001, monthly):
+    rows = {(r["branch"], r["method"]): r for r in cj.forecast_holdout_accuracy(spark, sf001).collect()}
+    for r in rows.values():
+        assert r["rmse"] >= r["mae"] - 1e-9 and r["n"] == 12
+    for branch, series in monthly.items():
+        y = np.array([v for _, v in series])
+        hist, held = y[:-12], y[-12:]
+        x = np.column_stack([np.ones(len(hist) - 1), hist[:-1]])
+        (c, phi), *_ = np.linalg.lstsq(x, hist[1:], rcond=None)
+        f, errs = hist[-1], []
+        for actual in held:
+            f = c + phi * f
+            errs.append(f - actual)
+        got = rows[(branch, "ar1")]
+        assert got["mae"] == pytest.approx(np.mean(np.abs(errs)), rel=1e-6)
+        assert got["bias"] == pytest.approx(np.mean(errs), rel=1e-6, abs=1e-6)
