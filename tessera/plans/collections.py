@@ -270,6 +270,26 @@ def seasonal_arima_forecast(spark: SparkSession, root: str) -> DataFrame:
 AUTO_ORDERS = [(p, 1, q, sp) for p in range(4) for q in range(4) for sp in (0, 1)]
 
 
+def _order_search(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """All candidate fits of every branch, and the order of least AIC per branch."""
+    cands = fc.arima_candidates(_series(spark, root), KEY, AUTO_ORDERS, "amount", "month", HORIZON, SEASON)
+    cands = cands.persist()
+    ranked = cands.where(F.col("status") == "ok").groupBy(KEY, "p", "d", "q", "seasonal_p").agg(F.first("aic").alias("aic"))
+    best = ranked.groupBy(KEY).agg(
+        F.min_by(F.struct("p", "d", "q", "seasonal_p", "aic"),
+                 F.struct("aic", "p", "q", "seasonal_p")).alias("b")
+    ).select(KEY, "b.*")
+    return cands, best
+
+
+def arima_order_choice(spark: SparkSession, root: str) -> DataFrame:
+    """The ARIMA order the automatic search chooses per branch, with its AIC and the candidates tried."""
+    cands, best = _order_search(spark, root)
+    tried = cands.groupBy(KEY).agg(F.count_distinct("p", "d", "q", "seasonal_p").alias("n_candidates"))
+    return best.join(tried, KEY).select(KEY, _order_text().alias("arima_order"), "p", "d", "q", "seasonal_p", "aic",
+                                        F.col("n_candidates").cast("long"))
+
+
 def auto_arima_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Search ARIMA(p,1,q) with an optional seasonal AR(12) term by AIC, p, q <= 3; forecast 12 months.
 
@@ -278,13 +298,8 @@ def auto_arima_forecast(spark: SparkSession, root: str) -> DataFrame:
     groups; the chosen order per branch is the one of least AIC (ties to the
     smaller p, q, seasonal term).
     """
-    cands = fc.arima_candidates(_series(spark, root), KEY, AUTO_ORDERS, "amount", "month", HORIZON, SEASON)
-    cands = cands.persist()
-    ranked = cands.where(F.col("status") == "ok").groupBy(KEY, "p", "d", "q", "seasonal_p").agg(F.first("aic").alias("aic"))
-    best = ranked.groupBy(KEY).agg(
-        F.min_by(F.struct("p", "d", "q", "seasonal_p"),
-                 F.struct("aic", "p", "q", "seasonal_p")).alias("b")
-    ).select(KEY, "b.*")
+    cands, best = _order_search(spark, root)
+    best = best.drop("aic")
     chosen = cands.join(best, [KEY, "p", "d", "q", "seasonal_p"], "inner")
     failed = cands.select(KEY).distinct().join(best.select(KEY), KEY, "left_anti").select(
         KEY, F.lit(None).cast("string").alias("arima_order"), F.lit(None).cast("int").alias("seasonal_p"),
@@ -361,6 +376,11 @@ FROM (SELECT DISTINCT * FROM collections) WHERE posted_at IS NOT NULL GROUP BY 1
 """
 
 
+def smoothing_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """The alpha and gamma chosen per branch by the automatic smoothing search, with their one-step SSE."""
+    return fc.smoothing_parameters(_series(spark, root), KEY, "amount", "month", SEASON)
+
+
 def weekly_collection_series(spark: SparkSession, root: str) -> DataFrame:
     """One gap-free weekly series per branch, weeks ending on Sunday: amount, payer count, entries.
 

@@ -142,3 +142,12 @@ def test_kmeans_cost_near_best_of_ten_runs(spark, sf001):
     vec = VectorAssembler(inputCols=cars.POINT_COLUMNS, outputCol="f").transform(pts)
     best = min(KMeans(k=3, seed=s, featuresCol="f").fit(vec).summary.trainingCost for s in range(1, 11))
     assert mine <= 1.05 * best
+
+
+def test_centroids_describe_the_segments(spark, sf001):
+    cents = {r["cluster"]: r for r in cars.kmeans_centroids(spark, sf001).collect()}
+    pts = cars.car_points(spark, sf001).join(cars.kmeans_segments(spark, sf001), "car_id").toPandas()
+    assert sum(r["size"] for r in cents.values()) == len(pts)
+    for name, grp in pts.groupby("cluster"):
+        assert cents[name]["size"] == len(grp)
+        assert cents[name]["weight"] == pytest.approx(grp["weight"].mean())

@@ -203,3 +203,23 @@ def test_holdout_accuracy_matches_numpy_for_ar1(spark, sf001, monthly):
         got = rows[(branch, "ar1")]
         assert got["mae"] == pytest.approx(np.mean(np.abs(errs)), rel=1e-6)
         assert got["bias"] == pytest.approx(np.mean(errs), rel=1e-6, abs=1e-6)
+
+
+def test_smoothing_parameters_are_the_grid_minimum(spark, sf001, monthly):
+    got = {r["branch"]: r for r in cj.smoothing_parameters(spark, sf001).collect()}
+    grid = [round(0.05 * k, 2) for k in range(1, 20)]
+    for branch, series in monthly.items():
+        y = np.array([v for _, v in series])
+        if len(y) < 24:
+            assert got[branch]["status"] == "too_short"
+            continue
+        sse, a, g = min((_loop_smoothing(y, a, g)[0], a, g) for a in grid for g in grid)
+        assert (got[branch]["alpha"], got[branch]["gamma"]) == (a, g)
+        assert got[branch]["sse"] == pytest.approx(sse, rel=1e-9)
+
+
+def test_order_choice_matches_the_forecasts(spark, sf001):
+    chosen = {r["branch"]: r["arima_order"] for r in cj.arima_order_choice(spark, sf001).collect()}
+    used = {r["branch"]: r["arima_order"] for r in cj.auto_arima_forecast(spark, sf001).collect()
+            if r["status"] == "ok"}
+    assert chosen == used
