@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.byte_bpe import ByteBpe
+from tessera.llm.fingerprints import compare_with_next
+from tessera.llm.language_id import LanguageId
+from tessera.llm.line_dedup import drop_repeated_lines
+from tessera.llm.quality import text_quality
+from tessera.llm.source_mix import mix_sources
 from tessera.llm.token_counts import count_tokens
+from tessera.llm.toxicity import Toxicity
 
 CONTEXT_TOKENS = 512
 
@@ -39,3 +45,42 @@ def document_encodings(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of each document before and after removing those that five or more documents repeat."""
+    lines = drop_repeated_lines(documents(spark, root))
+    return lines.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of all sources, weighted 3, 1, 2 in turn, takes."""
+    return mix_sources(documents(spark, root)).drop("times")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, tokenizer fertility and verdict of each document."""
+    return text_quality(documents(spark, root), vocabulary("piece_bpe_32k.model"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learnt from three quarters of them; the rest is held out."""
+    docs = documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    named = docs.select("doc_id", held_out.alias("held_out"), LanguageId(docs.where(~held_out)).identify(F.col("text")).alias("of"))
+    return named.select("doc_id", "held_out", "of.*")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, learnt from four fifths of the labels; the rest is held out."""
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = Toxicity(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of each document, and its likeness to an edited copy and to the next document."""
+    found = compare_with_next(documents(spark, root))
+    return found.withColumn("edited_text", F.sha2("edited_text", 256)).withColumnRenamed("edited_text", "edited_sha256")
