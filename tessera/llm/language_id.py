@@ -130,7 +130,9 @@ class LanguageId:
         for name, sample, _ in sorted(rows.collect(), key=lambda row: (row[0], row[2], row[1])):
             if len(so_far := samples.get(name, "")) < SAMPLE_CHARS:
                 samples[name] = (so_far + " " + normalised(sample[:SAMPLE_CHARS]))[:SAMPLE_CHARS]
-        self._parser = Shared(labelled.sparkSession, CrossParser, {k: v for k, v in samples.items() if v.strip()})
+        samples = {name: sample for name, sample in samples.items() if sample.strip()}
+        self.languages = sorted(samples)
+        self._parser = Shared(labelled.sparkSession, CrossParser, samples)
 
     def identify(self, text: Column) -> Column:
         """Struct of `lang_pred` and `score` (0 to 1); a text that is null or without a letter is `und`, 0."""

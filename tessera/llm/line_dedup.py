@@ -6,7 +6,7 @@ exactly and to choose the one document that keeps the line. Texts move once, to
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +35,14 @@ def _digests(text: bytes, min_chars: int) -> np.ndarray:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_docs: int = 5, min_chars: int = 40, text: str = "text", key: str = "doc_id"
+    docs: DataFrame,
+    min_docs: int = 5,
+    min_chars: int = 40,
+    text: str = "text",
+    key: str = "doc_id",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Return ``key, kept_text, n_lines, n_dropped`` for every row of ``docs``.
+    """Return ``key, kept_text, n_lines, n_dropped`` and the columns in ``carry`` for every row of ``docs``.
 
     Lines are compared without outer ASCII white space and with A-Z in lower case. A line of at least
     ``min_chars`` code points that at least ``min_docs`` rows hold is dropped everywhere but in the rows of
@@ -45,7 +50,7 @@ def drop_repeated_lines(
     empty line. Rows with equal keys count as separate documents and share their keys' decisions; a null
     key is smaller than any other. Other columns are ignored. An empty table gives an empty result.
     """
-    raw = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    raw = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"), F.struct(F.lit(0), *carry).alias("carried"))
     repeats = seen_twice(raw.select("text"), lambda t: _digests(t, min_chars)[:, 0].view(np.uint64))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +66,7 @@ def drop_repeated_lines(
             yield pa.record_batch(columns, ["id", "line", "check"])
 
     schema = StructType([raw.schema["id"], StructField("line", LongType()), StructField("check", LongType())])
-    lines = raw.mapInArrow(suspects, schema)
+    lines = raw.select("id", "text").mapInArrow(suspects, schema)
     counted = lines.groupBy("line", "check").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
     # Written down, so that the join sees a plain table and can split a line that very many documents hold.
     repeated = cut_lineage(counted.where(F.col("n") >= min_docs).drop("n"))
@@ -84,5 +89,5 @@ def drop_repeated_lines(
         return pa.StructArray.from_arrays(columns, ["kept_text", "n_lines", "n_dropped"])
 
     joined = raw.join(drops.hint("shuffle_hash"), raw["id"].eqNullSafe(drops["drop_id"]), "left")
-    result = joined.select(F.col("id").alias(key), kept.asNondeterministic()("text", "drops").alias("result"))
-    return result.select(key, "result.*")
+    result = joined.select(F.col("id").alias(key), "carried", kept.asNondeterministic()("text", "drops").alias("result"))
+    return result.select(key, *[F.col("carried")[name].alias(name) for name in carry], "result.*")

@@ -11,6 +11,8 @@ from tessera.llm.byte_bpe import ByteBpe
 from tessera.llm.fingerprints import compare_with_next
 from tessera.llm.language_id import LanguageId
 from tessera.llm.line_dedup import drop_repeated_lines
+from tessera.llm.near_duplicates import group_near_duplicates
+from tessera.llm.passages import drop_repeated_passages
 from tessera.llm.quality import text_quality
 from tessera.llm.source_mix import mix_sources
 from tessera.llm.token_counts import count_tokens
@@ -84,3 +86,14 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of each document, and its likeness to an edited copy and to the next document."""
     found = compare_with_next(documents(spark, root))
     return found.withColumn("edited_text", F.sha2("edited_text", 256)).withColumnRenamed("edited_text", "edited_sha256")
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near-duplicates that each document belongs to, and whether it is the one to keep."""
+    return group_near_duplicates(documents(spark, root))
+
+
+def document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document before and after removing passages of 50 words that earlier documents hold."""
+    found = drop_repeated_passages(documents(spark, root))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
@@ -50,3 +51,20 @@ class Shared:
             self._built.clear()
             self._built[self.key] = self.build(*self.parts.value)
         return self._built[self.key]
+
+
+def groups(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
+    """The rows of each group, from batches sorted by their first ``n_keys`` integer columns without nulls."""
+    held: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table]).combine_chunks()
+        if table.num_rows == 0:
+            continue
+        keys = np.stack([table.column(k).to_numpy() for k in range(n_keys)])
+        starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+        for start, end in zip(starts, starts[1:]):
+            yield table.slice(start, end - start)
+        held = table.slice(starts[-1])
+    if held is not None:
+        yield held
