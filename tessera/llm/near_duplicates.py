@@ -1,8 +1,8 @@
 """Groups of near-duplicate texts: MinHash signatures joined by coordinate, then exact comparison.
 
 A text is the set of its five-word shingles. Texts with equal sets are one class from the start, so copies
-cost nothing further. A class is posted under each coordinate of the first part of its signature; classes
-in the same list are compared by whole signatures, and those with enough equal coordinates are connected.
+cost nothing further. A class is posted under coordinates of its signature and their values; classes in
+the same list are compared by whole signatures, and those with enough equal coordinates are connected.
 Each cluster so connected is then compared on full shingle sets, and only links confirmed there count.
 Long lists and large clusters are cut into blocks, and every two blocks meet in a task of their own, so no
 task holds more than two blocks. Tasks report which members hang together, never all pairs.
@@ -20,16 +20,17 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from tessera.llm.components import connected_components
-from tessera.llm.hashing import shingle_set
+from tessera.llm.hashing import mix, shingle_set
 from tessera.llm.seen_twice import seen_twice
-from tessera.llm.texts import groups
+from tessera.llm.texts import bound_batches, groups
 from tessera.session import cut_lineage
 
 COORDINATES = 64
 #: Texts that are 75% alike agree on 48 coordinates on average, and on fewer than 31 in one of a million pairs.
 MIN_EQUAL = 31
-#: They miss each other in all of the first twelve coordinates in one of sixteen million pairs.
-POSTED = 12
+#: Coordinates are posted three at a time, so that texts with no more in common than a widespread passage
+#: rarely meet. Texts that are 75% alike miss each other in all 42 lists in one of a hundred million pairs.
+POSTED = np.array([(k, (k + a) % 63, (k + b) % 63) for a, b in ((21, 42), (10, 31)) for k in range(21)])
 BLOCK = 256
 _KEYS = np.random.default_rng(20).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -44,10 +45,9 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def postings(packed: bytes) -> np.ndarray:
-    """One number for each posted coordinate and its value."""
-    values = np.frombuffer(packed, np.uint32)[:POSTED].astype(np.uint64)
-    keyed = (values << np.uint64(8) | np.arange(POSTED, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return keyed ^ keyed >> np.uint64(32)
+    """One number for each three posted coordinates and their values."""
+    first, second, third = np.frombuffer(packed, np.uint32).astype(np.uint64)[POSTED].T
+    return mix(mix(first << np.uint64(32) | second) + (third << np.uint64(8) | np.arange(len(POSTED), dtype=np.uint64)))
 
 
 def hang_together(linked: np.ndarray) -> np.ndarray:
@@ -126,6 +126,7 @@ def group_near_duplicates(
     shingles and no links, and so has a row with a null key, whose component is null and which is kept. Rows
     with equal keys are compared like any others. Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +155,7 @@ def group_near_duplicates(
                 lists = np.concatenate(list(map(postings, packed)))
                 chosen = np.flatnonzero(may_repeat(lists))
                 brief = [np.frombuffer(p, np.uint8)[::4].tobytes() for p in packed]
-                at = pa.array(chosen // POSTED)
+                at = pa.array(chosen // len(POSTED))
                 yield pa.record_batch([pa.array(lists[chosen].view(np.int64)), batch.column(0).take(at), pa.array(brief, pa.binary()).take(at)], ["list", "class", "brief"])
 
     lists = classes.select("class", "signature").mapInArrow(posted, "list long, class long, brief binary")

@@ -23,6 +23,10 @@ PROBES = 3
 DEFAULT_SLICES = 1 << 12
 
 
+#: Tasks that put the filters together; each holds its share of the slices in memory.
+MERGE_TASKS = 64
+
+
 def _place(hashes: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray]:
     """Slice of each hash, and its three bit positions there."""
     positions = np.stack([hashes >> np.uint64(s) for s in (0, 16, 32)], axis=1).astype(np.uint16)
@@ -74,6 +78,6 @@ def seen_twice(
     sent = texts.mapInArrow(positions, "slice int, positions binary")
     bits = bytearray(slices << SLICE_BITS >> 3)
     width = 1 << SLICE_BITS >> 3
-    for at, part in sent.repartition("slice").mapInArrow(merged, "slice int, bits binary").collect():
+    for at, part in sent.repartition(MERGE_TASKS, "slice").mapInArrow(merged, "slice int, bits binary").collect():
         bits[at * width : (at + 1) * width] = part
     return Shared(texts.sparkSession, Repeats, slices, bytes(bits))

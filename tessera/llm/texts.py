@@ -13,6 +13,17 @@ SPACE = b" \t\n\v\f\r"
 BLOCK_BYTES = 4 << 20
 
 
+#: Texts in one Arrow batch. The usual ten thousand would fill a worker's memory where texts are long.
+BATCH_TEXTS = 500
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session send no more than 500 rows at once to Python, for this and later jobs."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_TEXTS:
+        spark.conf.set(setting, BATCH_TEXTS)
+
+
 def blocks(column: pa.Array) -> Iterator[list[bytes]]:
     """The texts of a binary column in order, a few megabytes at a time; null counts as empty."""
     block: list[bytes] = []
