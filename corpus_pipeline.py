@@ -50,8 +50,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     bpe = ByteBpe(spark, vocabulary("byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.select("doc_id", "source", "text", bpe.encode(F.col("text")).alias("ids"))
-    same = bpe.decode(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")
+    encoded = docs.select("doc_id", "source", "text", bpe.round_trip(F.col("text")).alias("of"))
+    encoded = encoded.select("doc_id", "source", "text", "of.*")
+    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes"))
 
 

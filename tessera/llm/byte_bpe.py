@@ -17,7 +17,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tessera.llm.texts import Shared, blocks, read_file
+from tessera.llm.texts import Shared, blocks, bound_batches, read_file
 from tessera.llm.token_counts import MAX_REMEMBERED, SPLIT_PATTERN
 
 
@@ -129,10 +129,16 @@ class BytePairs:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+def _id_lists(packed: list[bytes]) -> pa.ListArray:
+    offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+
+
 class ByteBpe:
     """Column functions that encode texts and decode ids by one rank file (base64 piece and rank on each line)."""
 
     def __init__(self, spark: SparkSession, vocabulary: str):
+        bound_batches(spark)
         self._pairs = Shared(spark, BytePairs, read_file(vocabulary))
 
     def encode(self, text: Column) -> Column:
@@ -141,14 +147,24 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def ids(column: pa.Array) -> pa.Array:
-            encode = pairs.get().encode
-            packed = [encode(text) for block in blocks(column) for text in block]
-            offsets = np.concatenate(([0], np.cumsum([len(p) // 4 for p in packed]))).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+            return _id_lists([pairs.get().encode(text) for block in blocks(column) for text in block])
 
         # Marked as such so that the planner encodes once, however often the ids are used.
         return ids.asNondeterministic()(F.coalesce(text, F.lit("")).cast("binary"))
 
+    def round_trip(self, text: Column) -> Column:
+        """Struct of the `ids` of each text and the `decoded` bytes of these ids, in one pass."""
+        pairs = self._pairs
+
+        @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+        def both(column: pa.Array) -> pa.Array:
+            model = pairs.get()
+            packed = [model.encode(text) for block in blocks(column) for text in block]
+            decoded = [model.decode(np.frombuffer(p, np.int32).tolist()) for p in packed]
+            return pa.StructArray.from_arrays([_id_lists(packed), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+        return both.asNondeterministic()(F.coalesce(text, F.lit("")).cast("binary"))
+
     def decode(self, ids: Column) -> Column:
         """Bytes of each array of ids; null stays null, and an id outside the vocabulary fails."""
         pairs = self._pairs

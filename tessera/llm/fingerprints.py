@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tessera.llm.hashing import mix, window_hashes, word_hashes
+from tessera.llm.texts import bound_batches
 
 RUN = 3
 _LANES = np.arange(1, 5, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -80,6 +81,7 @@ def compare_with_next(docs: DataFrame, text: str = "text", key: str = "doc_id")
     shuffled once. Other columns are ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     place = F.coalesce("id", F.lit(-(1 << 63)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

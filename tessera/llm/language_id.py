@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.samples import sampled_keys
-from tessera.llm.texts import Shared, blocks
+from tessera.llm.texts import Shared, blocks, bound_batches
 
 UNKNOWN = "und"
 #: Bounds of the sample behind each language's automaton.
@@ -123,6 +123,7 @@ class LanguageId:
     """
 
     def __init__(self, labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id"):
+        bound_batches(labelled.sparkSession)
         usable = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
         keys = sampled_keys(usable, SAMPLE_DOCS, key, [label])
         rows = usable.join(F.broadcast(keys), F.col(key) == F.col("sampled")).select(label, text, key)

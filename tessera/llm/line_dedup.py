@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh3_128_digest
 
 from tessera.llm.seen_twice import seen_twice
-from tessera.llm.texts import SPACE
+from tessera.llm.texts import SPACE, bound_batches
 from tessera.session import cut_lineage
 
 
@@ -50,6 +50,7 @@ def drop_repeated_lines(
     empty line. Rows with equal keys count as separate documents and share their keys' decisions; a null
     key is smaller than any other. Other columns are ignored. An empty table gives an empty result.
     """
+    bound_batches(docs.sparkSession)
     raw = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"), F.struct(F.lit(0), *carry).alias("carried"))
     repeats = seen_twice(raw.select("text"), lambda t: _digests(t, min_chars)[:, 0].view(np.uint64))
 

@@ -23,12 +23,12 @@ from xxhash import xxh3_128_digest
 
 from tessera.llm.hashing import window_hashes, word_hashes
 from tessera.llm.seen_twice import seen_twice
-from tessera.llm.texts import groups
-from tessera.session import cut_lineage
+from tessera.llm.texts import bound_batches, groups
+from tessera.session import cut_lineage, run_folder
 
 PREFIX = 8
-#: Stretches in a group beyond which its prefixes are made longer.
-MAX_GROUP = 2048
+#: Stretches in a group beyond which its prefixes are made longer: a tree of so many takes some 100 MB.
+MAX_GROUP = 8192
 
 
 def stretches(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,6 +70,7 @@ def drop_repeated_passages(docs: DataFrame, depth: int = 50, text: str = "text",
     one space. A null text has no words. A row with a null key stays whole and counts for no other. Rows with
     equal keys do not count for each other, and lose the same places. Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     keyed = rows.where("id IS NOT NULL")
     repeats = seen_twice(keyed.select("text"), lambda t: np.unique(stretches(t.split(), depth)[0]))
@@ -88,7 +89,11 @@ def drop_repeated_passages(docs: DataFrame, depth: int = 50, text: str = "text",
             types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, types, strict=True)], ["prefix", "id", "start", "words"])
 
-    found = cut_lineage(keyed.mapInArrow(suspects, "prefix long, id long, start long, words binary"))
+    # Neighbouring stretches overlap, so a compressed table is much smaller than a checkpoint.
+    path = f"{run_folder(docs.sparkSession, 'passages')}/stretches"
+    suspected = keyed.mapInArrow(suspects, "prefix long, id long, start long, words binary")
+    suspected.write.option("compression", "zstd").parquet(path)
+    found = docs.sparkSession.read.parquet(path)
     sizes = found.groupBy(F.col("prefix").alias("of")).agg(F.count(F.lit(1)).alias("n"))
     large = cut_lineage(sizes.where(F.col("n") > MAX_GROUP))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import window_hashes, word_hashes
-from tessera.llm.texts import SPACE, Shared, blocks, read_file
+from tessera.llm.texts import SPACE, Shared, blocks, bound_batches, read_file
 from tessera.session import cut_lineage
 
 SYMBOLS = b"#*$%&|<>"
@@ -99,6 +99,7 @@ def text_quality(
     outside the bands. A null text has no words.
     Null and repeated keys keep one result for each row; other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     fertility = Shared(docs.sparkSession, Fertility, read_file(vocabulary))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "script", "letters_per_token", "byte_share", "entropy"]
     types = [pa.int64()] * 5 + [pa.string()] + [pa.float64()] * 3

@@ -39,13 +39,12 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def document_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of each document as a digest, and the digest of the bytes decoded from them."""
     bpe = ByteBpe(spark, vocabulary("byte_bpe_multi_50k.tiktoken"))
-    encoded = documents(spark, root).select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("bytes"))
-    return decoded.select(
+    encoded = documents(spark, root).select("doc_id", bpe.round_trip(F.col("text")).alias("of")).select("doc_id", "of.*")
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.texts import Shared, blocks, read_file
+from tessera.llm.texts import Shared, blocks, bound_batches, read_file
 
 #: How byte-level BPE vocabularies of this family cut a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -66,6 +66,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", key: str
     text counts as empty: 0 bytes, 0 tokens. Null and repeated keys are kept as they are, one result for
     each row. An empty table gives an empty result. Other columns are ignored, whatever their names.
     """
+    bound_batches(docs.sparkSession)
     counter = Shared(docs.sparkSession, PieceCounter, read_file(vocabulary))
 
     @F.arrow_udf("long")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.samples import sampled_keys
-from tessera.llm.texts import Shared, blocks
+from tessera.llm.texts import Shared, blocks, bound_batches
 
 #: Names of groups, each exchanged for the next in its line.
 IDENTITY_TERMS = (
@@ -107,6 +107,7 @@ class Toxicity:
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id"):
+        bound_batches(docs.sparkSession)
         known = labels.where(F.col(label).isNotNull())
         keys = sampled_keys(known, SAMPLE_DOCS, key, [])
         chosen = known.join(F.broadcast(keys), F.col(key) == F.col("sampled")).select("sampled", F.col(label).alias("label"))
