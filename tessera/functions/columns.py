@@ -136,7 +136,7 @@ _A = [3.387132872796366608, 133.14166789178437745, 1971.5909503065514427,
       33430.575583588128105, 2509.0809287301226727]
 _B = [1.0, 42.313330701600911252, 687.1870074920579083, 5394.1960214247511077,
       21213.794301586595867, 39307.89580009271061, 28729.085735721942674,
-      5226.495278852545925]
+      5226.4952788528545610]
 _C = [1.42343711074968357734, 4.6303378461565452959, 5.7694972214606914055,
       3.64784832476320460504, 1.27045825245236838258, 0.24178072517745061177,
       0.0227238449892691845833, 7.7454501427834140764e-4]

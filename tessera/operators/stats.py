@@ -132,6 +132,10 @@ def correlation_matrix(df: DataFrame, cols: list[str], method: str = "pearson")
     spark = df.sparkSession
     vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(df.select(*[F.col(c).cast("double") for c in cols]))
     m = Correlation.corr(vec, "_v", method).collect()[0][0].toArray()
+    ends = vec.agg(*[F.min(F.col(c)).alias(f"a{i}") for i, c in enumerate(cols)], *[F.max(F.col(c)).alias(f"b{i}") for i, c in enumerate(cols)]).first()
+    for i in range(len(cols)):
+        if ends[f"a{i}"] == ends[f"b{i}"]:
+            m[i, :] = m[:, i] = math.nan
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):

@@ -267,12 +267,14 @@ def seasonal_arima_forecast(spark: SparkSession, root: str) -> DataFrame:
     return out.select(KEY, _order_text().alias("arima_order"), "step", "period", "forecast", "aic", "status")
 
 
+#: Differenced months that the most demanding order of the search needs before its first fitted one.
+SEARCH_START = 27
 AUTO_ORDERS = [(p, 1, q, sp) for p in range(4) for q in range(4) for sp in (0, 1)]
 
 
 def _order_search(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """All candidate fits of every branch, and the order of least AIC per branch."""
-    cands = fc.arima_candidates(_series(spark, root), KEY, AUTO_ORDERS, "amount", "month", HORIZON, SEASON)
+    cands = fc.arima_candidates(_series(spark, root), KEY, AUTO_ORDERS, "amount", "month", HORIZON, SEASON, SEARCH_START)
     cands = cands.persist()
     ranked = cands.where(F.col("status") == "ok").groupBy(KEY, "p", "d", "q", "seasonal_p").agg(F.first("aic").alias("aic"))
     best = ranked.groupBy(KEY).agg(

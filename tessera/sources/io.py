@@ -24,9 +24,12 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", schema=None) -> Dat
     """Read delimited text with a header row.
 
     Without a schema the column types are inferred, which costs one extra pass;
-    production readers should pass the declared schema.
+    production readers should pass the declared schema.  Fields may hold line
+    breaks, so a file is one task: write large tables as many files.
     """
-    reader = spark.read.option("header", True).option("sep", sep)
+    reader = spark.read.option("header", True).option("sep", sep).option("multiLine", True).option("escape", '"')
+    # An empty field reads as this marker, and so as null; an empty text is written as "" and stays one.
+    reader = reader.option("nullValue", "\x01")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -38,8 +41,9 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> str:
         df.write.mode("overwrite")
         .option("header", True)
         .option("sep", sep)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
