@@ -6,6 +6,7 @@ whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column
@@ -29,6 +30,11 @@ def utc_month(ts: str | Column) -> Column:
     return F.trunc(utc_date(ts), "month")
 
 
+def day_start(day: date) -> Column:
+    """The moment a calendar day starts in UTC, as a constant that scans can filter by."""
+    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * 86_400))
+
+
 def split_hash(key: str | Column, seed: int = 40) -> Column:
     """First 8 hex digits of ``md5('<seed>:<key>')`` read as an unsigned 32-bit number.
 

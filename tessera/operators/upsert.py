@@ -1,29 +1,29 @@
 """Monthly totals kept current by merging batches of booked payments, exactly once.
 
-The table lives in a folder of versioned snapshots:
-
-- ``state/v=<n>``: the totals after version n, one row per (keys, month);
-- ``applied/``: the entry ids each version applied, partitioned by month;
-- ``commits/<n>``: written last, naming the batch version n applied.
-
-A batch is merged by anti-joining its entries against the ids already
-applied in the months it touches (the ledger is partitioned by month, so
-dynamic partition pruning reads only those months), aggregating the new
-entries per (keys, month) and full-outer-joining that delta with the
-current snapshot.  Only committed versions are ever read.  A batch already
-committed is skipped, and a stop before the commit leaves the previous
-version in force, so replays and reruns never count an entry twice.
+The table lives in a folder, written by one job at a time. Every merge is an attempt with an id of its own:
+
+- ``entries/month=<m>/attempt=<a>``: the entries that the attempt counted;
+- ``totals/month=<m>/attempt=<a>``: the totals of the months it touched;
+- ``commits/<n>-<a>``: written last; says which attempt holds the current totals of each month.
+
+A batch is merged by leaving out the entries already counted in its months, and adding the others to the
+totals of these months; other months are neither read nor written. Only attempts with a commit count, so
+what a stopped merge left behind is never read. Nothing is skipped by name or date: a payment that arrives
+late, even for a day merged long ago, is counted, and a replay finds all its entries counted and adds nothing.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import utc_date, utc_month
-from tessera.session import list_names, path_exists, read_marker, write_marker
+from tessera.functions.columns import day_start, utc_date, utc_month
+from tessera.session import list_names, read_marker, write_marker
 
 
 class MonthlyTotals:
@@ -38,90 +38,82 @@ class MonthlyTotals:
         self.time_col = time_col
         self.value = value
         self.count = count
-        self._commits: list[tuple[int, str]] | None = None
-
-    # -- versions
-    def committed(self) -> list[tuple[int, str]]:
-        """Committed (version, batch id) pairs, read from the markers once per instance."""
-        if self._commits is None:
-            out = []
-            for name in list_names(self.spark, os.path.join(self.root, "commits")):
-                if name.isdigit():
-                    out.append((int(name), read_marker(self.spark, os.path.join(self.root, "commits", name))))
-            self._commits = sorted(out)
-        return self._commits
 
-    def version(self) -> int:
-        c = self.committed()
-        return c[-1][0] if c else 0
+    def _committed(self) -> tuple[list[str], dict[str, str]]:
+        """Attempts in order of their commits, and the attempt that holds each month's totals."""
+        folder = os.path.join(self.root, "commits")
+        names = [name for name in list_names(self.spark, folder) if name[0].isdigit()]
+        holders = json.loads(read_marker(self.spark, os.path.join(folder, names[-1]))) if names else {}
+        return [name.partition("-")[2] for name in names], holders
+
+    def _read(self, part: str, columns: str, months: list[str]) -> DataFrame:
+        """What all attempts wrote for the given months; only their folders are listed."""
+        folder, schema = os.path.join(self.root, part), f"{columns}, month date, attempt string"
+        there = set(list_names(self.spark, folder))
+        paths = [os.path.join(folder, f"month={m}") for m in months if f"month={m}" in there]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+
+    def _write(self, rows: DataFrame, part: str, attempt: str) -> None:
+        marked = rows.withColumn("attempt", F.lit(attempt))
+        marked.write.mode("append").partitionBy("month", "attempt").parquet(os.path.join(self.root, part))
+
+    def _totals(self, holders: dict[str, str]) -> DataFrame:
+        columns = ", ".join([f"{k} string" for k in self.keys] + ["amount double, payer_count long, n_entries long"])
+        current = F.concat_ws("/", F.col("month").cast("string"), "attempt").isin([f"{m}/{a}" for m, a in holders.items()])
+        rows = self._read("totals", columns, sorted(holders)).where(current)
+        return rows.select(*self.keys, "month", "amount", "payer_count", "n_entries")
 
-    def _state_schema(self) -> str:
-        return ", ".join([f"{k} string" for k in self.keys] + [
-            "month date", "amount double", "payer_count long", "n_entries long"])
+    def version(self) -> int:
+        """How many merges have been committed."""
+        return len(self._committed()[0])
 
     def table(self) -> DataFrame:
-        """The totals as of the last committed version."""
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], self._state_schema())
-        return self.spark.read.parquet(os.path.join(self.root, "state", f"v={v}"))
-
-    def _applied(self, upto: int) -> DataFrame:
-        path = os.path.join(self.root, "applied")
-        if upto == 0 or not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], f"{self.entry} long, v int, month date")
-        return self.spark.read.parquet(path).where(F.col("v") <= upto)
-
-    # -- merging
-    def merge(self, batch: DataFrame, batch_id: str) -> int:
-        """Apply one batch of raw entries; returns the version now in force."""
-        done = {b for _, b in self.committed()}
-        if batch_id in done:
-            return self.version()
-        v = self.version()
-        x = F.col(self.value)
-        entries = batch.where(F.col(self.time_col).isNotNull()).select(
-            F.col(self.entry), *self.keys, utc_month(self.time_col).alias("month"),
-            F.when(x.isNotNull() & ~F.isnan(x), x.cast("double")).alias("_v"),
-            F.col(self.count).cast("long").alias("_c"),
+        """The totals as of the last commit."""
+        return self._totals(self._committed()[1])
+
+    def merge(self, batch: DataFrame) -> int:
+        """Count the entries of ``batch`` that have not been counted yet; returns the version now in force."""
+        attempts, holders = self._committed()
+        attempt, x = f"a{uuid.uuid4().hex}", F.col(self.value)
+        rows = batch.where(F.col(self.time_col).isNotNull()).withColumn("month", utc_month(self.time_col))
+        months = sorted(r["month"].isoformat() for r in rows.select("month").distinct().collect())
+        entries = rows.select(
+            self.entry, *self.keys, "month",
+            F.when(~F.isnan(x), x.cast("double")).alias("value"), F.col(self.count).cast("long").alias("count"),
         ).dropDuplicates([self.entry])
-        new = entries.join(self._applied(v), ["month", self.entry], "left_anti").persist()
-        delta = new.groupBy(*self.keys, "month").agg(
-            F.sum("_v").alias("_dv"), F.sum("_c").alias("_dc"), F.count(F.lit(1)).alias("_dn"))
-        merged = self.table().join(delta, [*self.keys, "month"], "full_outer")
-        amount = F.when(F.col("amount").isNull() & F.col("_dv").isNull(), F.lit(None).cast("double")).otherwise(
-            F.coalesce("amount", F.lit(0.0)) + F.coalesce("_dv", F.lit(0.0)))
-        merged = merged.select(
-            *self.keys, "month", amount.alias("amount"),
-            (F.coalesce("payer_count", F.lit(0)) + F.coalesce("_dc", F.lit(0))).cast("long").alias("payer_count"),
-            (F.coalesce("n_entries", F.lit(0)) + F.coalesce("_dn", F.lit(0))).cast("long").alias("n_entries"),
-        )
-        nxt = v + 1
-        merged.write.mode("overwrite").parquet(os.path.join(self.root, "state", f"v={nxt}"))
-        (new.select(self.entry, F.lit(nxt).alias("v"), "month").repartition("month")
-         .write.mode("append").partitionBy("month").parquet(os.path.join(self.root, "applied")))
-        new.unpersist()
-        write_marker(self.spark, os.path.join(self.root, "commits", f"{nxt:09d}"), batch_id)
-        self._commits = self.committed() + [(nxt, batch_id)]
-        return nxt
-
-
-def day_batches(df: DataFrame, time_col: str, days_per_batch: int = 1) -> list[tuple[str, DataFrame]]:
+        columns = ", ".join([f"{self.entry} long", *[f"{k} string" for k in self.keys], "value double, count long"])
+        counted = self._read("entries", columns, months).where(F.col("attempt").isin(attempts))
+        self._write(entries.join(counted, ["month", self.entry], "left_anti"), "entries", attempt)
+
+        # Totals come from the written entries, so both agree even if an executor was lost in between.
+        new = self._read("entries", columns, months).where(F.col("attempt") == attempt)
+        added = new.groupBy(*self.keys, "month").agg(
+            F.sum("value").alias("amount"), F.sum("count").alias("payer_count"), F.count(F.lit(1)).alias("n_entries"))
+        touched = [r["month"].isoformat() for r in new.select("month").distinct().collect()]
+        if not touched:
+            return len(attempts)
+        before = self._totals({m: holders[m] for m in touched if m in holders})
+        merged = before.unionByName(added).groupBy(*self.keys, "month").agg(
+            F.sum("amount").alias("amount"), F.coalesce(F.sum("payer_count"), F.lit(0)).alias("payer_count"),
+            F.sum("n_entries").alias("n_entries"))
+        self._write(merged, "totals", attempt)
+        commit = os.path.join(self.root, "commits", f"{len(attempts) + 1:09d}-{attempt}")
+        write_marker(self.spark, commit, json.dumps(holders | dict.fromkeys(touched, attempt)))
+        return len(attempts) + 1
+
+
+def day_batches(df: DataFrame, time_col: str, days_per_batch: int = 1) -> list[DataFrame]:
     """Split rows into batches of ``days_per_batch`` consecutive UTC days of ``time_col``, in order.
 
-    Only the list of distinct days reaches the driver.
+    Rows without a time come last. Only the list of distinct days reaches the driver; each batch is a range
+    of the time column itself, which Parquet scans use to skip what lies outside.
     """
-    day = utc_date(time_col)
-    days = [r[0] for r in df.select(day.alias("d")).where(F.col("d").isNotNull()).distinct().orderBy("d").collect()]
-    if not days:
-        return []
-    first = days[0]
-    groups: dict[int, list] = {}
-    for d in days:
-        groups.setdefault((d - first).days // days_per_batch, []).append(d)
-    out = []
-    for _, ds in sorted(groups.items()):
-        lo, hi = ds[0], ds[-1]
-        out.append((f"{lo.isoformat()}..{hi.isoformat()}", df.where(day.between(F.lit(lo), F.lit(hi)))))
-    return out
-
+    days = [r["day"] for r in df.select(utc_date(time_col).alias("day")).distinct().orderBy(F.asc_nulls_last("day")).collect()]
+    known = [d for d in days if d is not None]
+    batches, time = [], F.col(time_col)
+    for number in sorted({(d - known[0]).days // days_per_batch for d in known}):
+        start = known[0] + timedelta(days=number * days_per_batch)
+        batches.append(df.where((time >= day_start(start)) & (time < day_start(start + timedelta(days=days_per_batch)))))
+    return batches + [df.where(time.isNull())] * (len(days) - len(known))

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from tessera.functions.distributions import f_sf_col
 from tessera.operators import forecasting as fc
 from tessera.operators import series as ts
+from tessera.operators.upsert import day_batches
+from tessera.session import run_folder
 from tessera.sources.io import read_table
+from tessera.streaming.rollup import branch_totals
 
 KEY = "branch"
 HORIZON = 12
@@ -355,18 +358,12 @@ def collections_month_upsert(spark: SparkSession, root: str, days_per_batch: int
 
     Batches are runs of ``days_per_batch`` consecutive booking days (UTC),
     merged in booking order; an entry counts once however many batches carry
-    a copy of it, so the totals do not depend on the batch size.  The table
-    lives in a folder that is the same for every run over the same source,
-    so a rerun skips the batches already committed.
+    a copy of it, so the totals do not depend on the batch size.  The default
+    loads years of history in a few merges; a daily run passes one day.
     """
-    from tessera.operators.upsert import MonthlyTotals, day_batches
-    from tessera.plans.intake import stable_folder
-
-    raw = read_table(spark, root, "collections")
-    totals = MonthlyTotals(spark, stable_folder(spark, "collections_upsert", root), [KEY], "entry_id",
-                           "posted_at", "amount", "payer_count")
-    for batch_id, batch in day_batches(raw, "booked_at", days_per_batch):
-        totals.merge(batch, batch_id)
+    totals = branch_totals(spark, run_folder(spark, "collections_totals"))
+    for batch in day_batches(read_table(spark, root, "collections"), "booked_at", days_per_batch):
+        totals.merge(batch)
     return totals.table()
 
 

@@ -110,13 +110,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small text file, used as a commit marker."""
+    """Create a small text file, used as a commit marker; it appears under its name only when complete."""
     p, fs = _fs_path(spark, path)
-    out = fs.create(p, True)
+    draft, _ = _fs_path(spark, os.path.join(os.path.dirname(path), f"_{os.path.basename(path)}"))
+    out = fs.create(draft, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, p):
+        raise OSError(f"{path} could not be written")
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

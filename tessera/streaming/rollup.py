@@ -1,24 +1,16 @@
 """Monthly branch totals maintained from a stream of payments.
 
-Payments arrive as files in a landing folder, in booking order.  Copies of
-an entry are dropped across micro-batches by a watermarked de-duplication
-on the booking time (copies carry the same booking time, so they meet
-inside the watermark while the de-duplication state stays bounded).  Totals
-per (branch, month of posting) are a streaming aggregation in update mode;
-each micro-batch writes its updated rows under its batch id, overwriting,
-so a replayed batch rewrites the same folder.  The current table is the
-latest row of every key.  Late postings simply update an older month.
+Payments arrive as files in a landing folder. Each micro-batch is merged into the same kind of table that
+daily batches keep (``tessera.operators.upsert``): copies of an entry count once however far apart they
+arrive, and nothing is dropped for arriving late. A micro-batch that is run again after a stop adds nothing.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.columns import utc_month
+from tessera.operators.upsert import MonthlyTotals
 
 COLLECTION_SCHEMA = T.StructType([
     T.StructField("entry_id", T.LongType()), T.StructField("branch", T.StringType()),
@@ -28,38 +20,24 @@ COLLECTION_SCHEMA = T.StructType([
 ])
 
 
+def branch_totals(spark: SparkSession, root: str) -> MonthlyTotals:
+    """The monthly totals per branch kept in the folder ``root``."""
+    return MonthlyTotals(spark, root, ["branch"], "entry_id", "posted_at", "amount", "payer_count")
+
+
 def rollup_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                  schema: T.StructType = COLLECTION_SCHEMA, files_per_batch: int = 1,
-                  copy_delay: str = "35 days") -> None:
-    """Run the rollup over every file now in ``source`` and stop (available-now trigger)."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    entries = (
-        stream.where(F.col("posted_at").isNotNull())
-        .withWatermark("booked_at", copy_delay)
-        .dropDuplicatesWithinWatermark(["entry_id"])
-    )
-    x = F.col("amount")
-    totals = entries.groupBy("branch", utc_month("posted_at").alias("month")).agg(
-        F.sum(F.when(x.isNotNull() & ~F.isnan(x), x)).alias("amount"),
-        F.sum(F.col("payer_count").cast("long")).alias("payer_count"),
-        F.count(F.lit(1)).alias("n_entries"),
-    )
+                  schema: T.StructType = COLLECTION_SCHEMA, files_per_batch: int = 1) -> None:
+    """Merge every file now in ``source`` into the totals at ``out`` and stop (available-now trigger)."""
+    totals = branch_totals(spark, out)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        totals.merge(batch)
 
-    query = (
-        totals.writeStream.outputMode("update").foreachBatch(write)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 def current_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The latest row of every (branch, month) written by :func:`rollup_stream`."""
-    rows = spark.read.parquet(out)
-    latest = rows.groupBy("branch", "month").agg(
-        F.max_by(F.struct("amount", "payer_count", "n_entries"), F.col("batch_id")).alias("t"))
-    return latest.select("branch", "month", F.col("t.amount").alias("amount"),
-                         F.col("t.payer_count").cast("long").alias("payer_count"),
-                         F.col("t.n_entries").cast("long").alias("n_entries"))
+    """The totals per branch and month written by :func:`rollup_stream`."""
+    return branch_totals(spark, out).table()

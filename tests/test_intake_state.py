@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.upsert import MonthlyTotals, day_batches
+from tessera.operators.upsert import day_batches
 from tessera.plans import cars, collections as cj, intake
+from tessera.streaming.rollup import branch_totals, current_totals, rollup_stream
 
 
 def test_request_checks_in_order(spark):
@@ -62,14 +63,62 @@ def test_schema_check_names_the_column(spark):
         intake.check_schema(bad, intake.ORDER_SCHEMA)
 
 
+def _new_totals(spark):
+    return branch_totals(spark, tempfile.mkdtemp(prefix="totals-", dir=os.environ.get("TMPDIR", "/tmp")))
+
+
 def _totals(spark, raw, days):
-    root = tempfile.mkdtemp(prefix="totals-", dir=os.environ.get("TMPDIR", "/tmp"))
-    t = MonthlyTotals(spark, root, ["branch"], "entry_id", "posted_at", "amount", "payer_count")
-    for bid, b in day_batches(raw, "booked_at", days):
-        t.merge(b, bid)
+    t = _new_totals(spark)
+    for b in day_batches(raw, "booked_at", days):
+        t.merge(b)
     return t, sorted(tuple(r) for r in t.table().collect())
 
 
+def _payments(spark, *rows):
+    """Payments made up for the test: entry, day posted, day booked, amount."""
+    df = spark.createDataFrame(list(rows), "entry_id long, posted string, booked string, amount double")
+    return df.select("entry_id", F.lit("north").alias("branch"), F.to_timestamp("posted").alias("posted_at"),
+                     F.to_timestamp("booked").alias("booked_at"), "amount", F.lit(1).alias("payer_count"),
+                     F.lit("web").alias("channel"))
+
+
+def test_new_payment_inside_a_merged_day_is_counted(spark):
+    t = _new_totals(spark)
+    first = _payments(spark, (1, "2020-01-05", "2020-01-06", 5.0), (2, "2020-01-05", "2020-01-06", 10.0))
+    t.merge(first)
+    t.merge(first.unionByName(_payments(spark, (3, "2020-01-05", "2020-01-06", 100.0))))
+    assert [(r["amount"], r["payer_count"], r["n_entries"]) for r in t.table().collect()] == [(115.0, 3, 3)]
+
+
+def test_merge_stopped_before_its_commit_loses_nothing(spark, monkeypatch):
+    t = _new_totals(spark)
+    one, two = (_payments(spark, (i, "2020-01-05", "2020-01-06", 5.0 * i)) for i in (1, 2))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr("tessera.operators.upsert.write_marker", stop)
+        with pytest.raises(KeyboardInterrupt):
+            t.merge(one)
+    assert t.table().count() == 0
+    t.merge(two)
+    t.merge(one)
+    assert [(r["amount"], r["n_entries"]) for r in t.table().collect()] == [(15.0, 2)]
+
+
+def test_stream_counts_rows_however_late(spark):
+    folder = tempfile.mkdtemp(prefix="stream-", dir=os.environ.get("TMPDIR", "/tmp"))
+    source, out, checkpoint = (os.path.join(folder, name) for name in ("landing", "totals", "checkpoint"))
+    _payments(spark, (1, "2020-05-05", "2020-05-06", 5.0)).coalesce(1).write.parquet(source)
+    rollup_stream(spark, source, out, checkpoint)
+    late = _payments(spark, (2, "2020-03-01", "2020-03-02", 7.0), (1, "2020-05-05", "2020-05-06", 5.0))
+    late.coalesce(1).write.mode("append").parquet(source)
+    rollup_stream(spark, source, out, checkpoint)
+    assert sorted((r["month"].month, r["amount"], r["n_entries"]) for r in current_totals(spark, out).collect()) == [
+        (3, 7.0, 1), (5, 5.0, 1)]
+
+
 def test_upsert_does_not_depend_on_batch_size_and_replays_add_nothing(spark, odd):
     raw = spark.read.parquet(f"{odd}/collections.parquet")
     t_small, small = _totals(spark, raw, 183)
@@ -79,10 +128,8 @@ def test_upsert_does_not_depend_on_batch_size_and_replays_add_nothing(spark, odd
         assert a[:2] == b[:2] and a[3:] == b[3:]
         assert (a[2] is None and b[2] is None) or a[2] == pytest.approx(b[2], rel=1e-9)
     before = t_small.version()
-    bid, batch = day_batches(raw, "booked_at", 183)[0]
-    t_small.merge(batch, bid)
+    t_small.merge(day_batches(raw, "booked_at", 183)[0])
     assert t_small.version() == before
-    t_small.merge(batch, "replay-under-another-name")
     assert sorted(tuple(r) for r in t_small.table().collect()) == small
 
 
