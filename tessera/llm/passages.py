@@ -2,8 +2,10 @@
 
 Where a text holds a passage of 50 words that another text holds too, both have equal suffixes to that
 depth. Suffixes are dealt to groups by a prefix: the eight consecutive words of least hash within their
-first 50. Neighbouring suffixes mostly share it and travel as one stretch of text. Two Bloom filters keep
-back all stretches whose prefix occurs in one text only. Each group's suffix tree is built by itself, as
+first 50. Neighbouring suffixes mostly share it and go together as one stretch of text. Two Bloom filters keep
+back all stretches whose prefix occurs in one text only. Of equal stretches, found by their digests, all but
+that of the least key are repeats as a whole, so copies send no text. Groups where different stretches
+meet get their words. Each group's suffix tree is built by itself, as
 sorted suffixes; its nodes at a depth of 50 words or more are the repeats. Groups too large for this are
 split by longer prefixes, at the limit the 50 words themselves, where a group is one node and only its
 least key is asked for, which Spark finds without gathering the group.
@@ -19,12 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tessera.llm.hashing import window_hashes, word_hashes
 from tessera.llm.seen_twice import seen_twice
-from tessera.llm.texts import bound_batches, groups
-from tessera.session import cut_lineage, run_folder
+from tessera.llm.texts import bound_batches, groups, write_down
+from tessera.session import cut_lineage
 
 PREFIX = 8
 #: Stretches in a group beyond which its prefixes are made longer: a tree of so many takes some 100 MB.
@@ -46,6 +48,11 @@ def stretches(words: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, n
     return runs[at[starts]], starts, np.append(starts[1:], n)
 
 
+def digest(passage: bytes) -> int:
+    """A signed 64-bit number for a stretch of text."""
+    return xxh3_64_intdigest(passage) - (1 << 63)
+
+
 def passages_of(text: bytes, depth: int) -> list[bytes]:
     """The first `depth` words of every suffix that has as many, in a text of words joined by spaces."""
     starts = [0, *accumulate(len(word) + 1 for word in text.split(b" "))]
@@ -84,18 +91,37 @@ def drop_repeated_passages(docs: DataFrame, depth: int = 50, text: str = "text",
                 prefixes, starts, ends = stretches(words, depth)
                 chosen = may_repeat(prefixes)
                 for prefix, a, b in zip(prefixes[chosen].view(np.int64).tolist(), starts[chosen].tolist(), ends[chosen].tolist(), strict=True):
-                    out.append((prefix, i, a, b" ".join(words[a : b + depth - 1])))
-            columns = zip(*out, strict=True) if out else [()] * 4
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, types, strict=True)], ["prefix", "id", "start", "words"])
-
-    # Neighbouring stretches overlap, so a compressed table is much smaller than a checkpoint.
-    path = f"{run_folder(docs.sparkSession, 'passages')}/stretches"
-    suspected = keyed.mapInArrow(suspects, "prefix long, id long, start long, words binary")
-    suspected.write.option("compression", "zstd").parquet(path)
-    found = docs.sparkSession.read.parquet(path)
-    sizes = found.groupBy(F.col("prefix").alias("of")).agg(F.count(F.lit(1)).alias("n"))
-    large = cut_lineage(sizes.where(F.col("n") > MAX_GROUP))
+                    out.append((prefix, digest(b" ".join(words[a : b + depth - 1])), i, a, b - a))
+            columns = zip(*out, strict=True) if out else [()] * 5
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["prefix", "digest", "id", "start", "n"])
+
+    found = write_down(keyed.mapInArrow(suspects, "prefix long, digest long, id long, start long, n long"))
+    firsts = found.groupBy(F.col("prefix").alias("of"), F.col("digest").alias("as")).agg(F.min("id").alias("least"))
+    found = write_down(found.join(cut_lineage(firsts), (F.col("prefix") == F.col("of")) & (F.col("digest") == F.col("as"))).drop("of", "as"))
+    copies = found.where("id > least").select("id", "start", "n")
+
+    # A group whose stretches all come from one text has nothing else to find.
+    found = found.where("id = least").drop("least")
+    sizes = found.groupBy(F.col("prefix").alias("of")).agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("a"), F.max("id").alias("b"))
+    sizes = cut_lineage(sizes.where("a < b").select("of", (F.col("size") > MAX_GROUP).alias("large")))
+    found = found.join(sizes, F.col("prefix") == F.col("of"))
+    wanted = found.groupBy(F.col("id").alias("in_id")).agg(F.collect_list(F.struct("prefix", "digest", "start", "n", "large")).alias("wanted"))
+
+    def with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for i, t, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+                words = t.as_py().split()
+                for s in wanted.as_py():
+                    passage = b" ".join(words[s["start"] : s["start"] + s["n"] + depth - 1])
+                    if digest(passage) == s["digest"]:  # not so in another text with the same key
+                        out.append((s["prefix"], i, s["start"], passage, s["large"]))
+            columns = zip(*out, strict=True) if out else [()] * 5
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, types, strict=True)], ["prefix", "id", "start", "words", "large"])
+
+    texts = keyed.join(wanted.hint("shuffle_hash"), F.col("id") == F.col("in_id")).select("id", "text", "wanted")
+    found = write_down(texts.mapInArrow(with_words, "prefix long, id long, start long, words binary, large boolean"))
 
     def in_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, 1):
@@ -117,13 +143,12 @@ def drop_repeated_passages(docs: DataFrame, depth: int = 50, text: str = "text",
                 at = np.arange(start, start + len(nodes))
                 yield pa.record_batch([pa.array(nodes[:, 0]), pa.array(nodes[:, 1]), pa.array(np.full(len(nodes), i)), pa.array(at)], ["node", "check", "id", "start"])
 
-    usual = found.join(large, F.col("prefix") == F.col("of"), "left_anti")
+    usual = found.where("NOT large").drop("large")
     in_usual = usual.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(in_trees, "id long, start long, n long")
-    nodes = found.join(large, F.col("prefix") == F.col("of"), "left_semi").select("prefix", "id", "start", "words")
-    nodes = nodes.mapInArrow(as_nodes, "node long, check long, id long, start long")
+    nodes = found.where("large").drop("large").mapInArrow(as_nodes, "node long, check long, id long, start long")
     least = cut_lineage(nodes.groupBy("node", "check").agg(F.min("id").alias("least")))
     in_large = nodes.join(least, ["node", "check"]).where("id > least").select("id", "start", F.lit(1).cast("long").alias("n"))
-    gone = in_usual.union(in_large).groupBy(F.col("id").alias("gone_id")).agg(F.collect_set(F.struct("start", "n")).alias("gone"))
+    gone = copies.union(in_usual).union(in_large).groupBy(F.col("id").alias("gone_id")).agg(F.collect_set(F.struct("start", "n")).alias("gone"))
 
     @F.arrow_udf("struct<kept_text:string,n_words:bigint,n_removed:bigint>")
     def kept(texts: pa.Array, gone: pa.Array) -> pa.Array:

@@ -7,7 +7,9 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tessera.session import run_folder
 
 SPACE = b" \t\n\v\f\r"
 BLOCK_BYTES = 4 << 20
@@ -45,6 +47,16 @@ def read_file(path: str) -> bytes:
         return file.read()
 
 
+def write_down(df: DataFrame) -> DataFrame:
+    """The same rows, cut from their lineage by a compressed table in the shared folder.
+
+    Where neighbouring rows are alike, it takes a fraction of the room of a checkpoint.
+    """
+    path = run_folder(df.sparkSession, "rows")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class Shared:
     """A model that is built once in each Python worker from a bounded, broadcast description."""
 
