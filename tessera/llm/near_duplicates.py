@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 from tessera.llm.components import connected_components
 from tessera.llm.hashing import mix, shingle_set
 from tessera.llm.seen_twice import seen_twice
-from tessera.llm.texts import bound_batches, groups
+from tessera.llm.texts import bound_batches, groups, write_down
 from tessera.session import cut_lineage
 
 COORDINATES = 64
@@ -31,7 +31,9 @@ MIN_EQUAL = 31
 #: Coordinates are posted three at a time, so that texts with no more in common than a widespread passage
 #: rarely meet. Texts that are 75% alike miss each other in all 42 lists in one of a hundred million pairs.
 POSTED = np.array([(k, (k + a) % 63, (k + b) % 63) for a, b in ((21, 42), (10, 31)) for k in range(21)])
+#: Rows in a block of texts, and in a block of signatures, which are much smaller.
 BLOCK = 256
+BRIEF_BLOCK = 1024
 _KEYS = np.random.default_rng(20).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -53,9 +55,9 @@ def postings(packed: bytes) -> np.ndarray:
 def hang_together(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link matrix, the first row it is connected with, directly or not."""
     linked = linked | np.eye(len(linked), dtype=bool)
-    first = np.arange(len(linked))
+    first = np.arange(len(linked), dtype=np.int32)
     while True:
-        lower = np.where(linked, first, len(first)).min(axis=1)
+        lower = np.where(linked, first, np.int32(len(first))).min(axis=1)
         lower = lower[lower]
         if (lower == first).all():
             return first
@@ -89,9 +91,9 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
 
 
-def _in_blocks(rows: DataFrame, group: str, member: str) -> DataFrame:
+def _in_blocks(rows: DataFrame, group: str, member: str, block: int) -> DataFrame:
     """Add `pair`: rows of a group above one block are repeated for each two blocks that meet."""
-    sizes = rows.groupBy(F.col(group).alias("of")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    sizes = rows.groupBy(F.col(group).alias("of")).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     large = cut_lineage(sizes.where("blocks > 1"))
     own = F.pmod(F.xxhash64(member), F.col("blocks")).cast("long")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: F.least(b, own) * F.col("blocks") + F.greatest(b, own))
@@ -160,10 +162,12 @@ def group_near_duplicates(
 
     lists = classes.select("class", "signature").mapInArrow(posted, "list long, class long, brief binary")
     alike = lambda table: equal_coordinates(np.frombuffer(b"".join(table.column("brief").to_pylist()), np.uint8).reshape(-1, COORDINATES)) >= MIN_EQUAL
-    clusters = cut_lineage(connected_components(_links(_in_blocks(cut_lineage(lists), "list", "class"), "list", "class", alike)))
+    # A class repeats its signature in each list, which a compressed table stores once.
+    lists = _in_blocks(write_down(lists), "list", "class", BRIEF_BLOCK)
+    clusters = cut_lineage(connected_components(_links(lists, "list", "class", alike)))
 
     members = classes.join(clusters, F.col("class") == F.col("node")).select("id", "class", F.col("component").alias("cluster"))
-    members = _in_blocks(cut_lineage(members), "cluster", "class")
+    members = _in_blocks(cut_lineage(members), "cluster", "class", BLOCK)
 
     def confirmed(table: pa.Table) -> np.ndarray:
         sets = [shingle_set(t.lower(), words) for t in table.column("text").to_pylist()]
