@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from tessera.operators.ranking import exact_quantiles, join_null_safe
 from tessera.session import collect_if_small
 
-# Levels a pivot may turn into columns; a larger set is refused rather than collected.
-MAX_PIVOT_LEVELS = 10_000
+# Levels a two-way table may have on its second side; a larger set is refused rather than collected.
+MAX_LEVELS = 10_000
 
 
 def _is_floating(df: DataFrame, c: str) -> bool:
@@ -219,17 +219,16 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
 def crosstab(df: DataFrame, a: str, b: str) -> DataFrame:
     """Long contingency table ``(a, b, n)`` with zero cells, rows with a null key left out.
 
-    Built as a pivot, so every level of ``b`` becomes a cell of every level of
-    ``a`` without a cross join.
+    Pairs are counted first; the list of levels of ``b`` then completes every level of ``a``.  Levels stay
+    values throughout, so any text may be one, also such that differ only in case.
     """
     rows = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    levels = [r[0] for r in collect_if_small(rows.select(b).distinct().orderBy(b), MAX_PIVOT_LEVELS,
-                                              f"the levels of {b}")]
-    wide = rows.groupBy(a).pivot(b, levels).count().fillna(0)
-    cells = [F.struct(F.lit(lv).alias(b), F.col(f"`{lv}`").cast("long").alias("n")) for lv in levels]
-    if not cells:
-        return rows.select(a, b, F.lit(0).cast("long").alias("n")).limit(0)
-    return wide.select(a, _rows_from_structs(cells))
+    counts = rows.groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
+    levels = [r[0] for r in collect_if_small(rows.select(b).distinct(), MAX_LEVELS, f"the levels of {b}")]
+    if not levels:
+        return counts
+    every = rows.select(a).distinct().select(a, F.explode(F.array(*map(F.lit, levels))).alias(b))
+    return every.join(counts, [a, b], "left").select(a, b, F.coalesce("n", F.lit(0)).alias("n"))
 
 
 def histogram(df: DataFrame, cols: list[str], bins: int = 20) -> DataFrame:

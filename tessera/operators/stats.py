@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import chi2_sf, f_sf
-from tessera.operators.profile import MAX_PIVOT_LEVELS
+from tessera.operators.profile import MAX_LEVELS, crosstab
 from tessera.session import collect_if_small
 
 
@@ -72,25 +72,19 @@ def chi_square_select(tests: DataFrame, k: int) -> DataFrame:
 def contingency_test(df: DataFrame, a: str, b: str, yates: bool = True) -> DataFrame:
     """Two-way table of ``a`` against ``b`` with expected counts and the chi-square test.
 
-    Every pair of levels is a row (zero cells included, via a pivot); with one
+    Every pair of levels is a row (zero cells included); with one
     degree of freedom each |O - E| is reduced by 0.5 (Yates), not below 0.
     """
     spark = df.sparkSession
-    rows = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    b_levels = [r[0] for r in collect_if_small(rows.select(b).distinct().orderBy(b), MAX_PIVOT_LEVELS,
-                                                f"the levels of {b}")]
-    wide = rows.groupBy(a).pivot(b, b_levels).count().fillna(0)
-    cells = wide.select(a, F.inline(F.array(*[F.struct(F.lit(lv).alias(b), F.col(f"`{lv}`").cast("long").alias("observed"))
-                                              for lv in b_levels])))
+    cells = crosstab(df, a, b).withColumnRenamed("n", "observed")
     cells = (
         cells.withColumn("_rt", F.sum("observed").over(Window.partitionBy(a)))
         .withColumn("_ct", F.sum("observed").over(Window.partitionBy(b)))
         .withColumn("_n", F.sum("observed").over(Window.partitionBy(F.lit(0))))
     )
     cells = cells.withColumn("expected", F.col("_rt") * F.col("_ct") / F.col("_n"))
-    local = collect_if_small(cells.select(a, b, "observed", "expected"), MAX_PIVOT_LEVELS * 100, "the cells")
-    n_a = len({r[a] for r in local})
-    dof = (n_a - 1) * (len(b_levels) - 1)
+    local = collect_if_small(cells.select(a, b, "observed", "expected"), MAX_LEVELS * 100, "the cells")
+    dof = (len({r[a] for r in local}) - 1) * (len({r[b] for r in local}) - 1)
     stat = 0.0
     for r in local:
         d = abs(r["observed"] - r["expected"])
@@ -106,14 +100,10 @@ def contingency_test(df: DataFrame, a: str, b: str, yates: bool = True) -> DataF
 def oneway_anova(df: DataFrame, value: str, factor: str) -> DataFrame:
     """One-way analysis of variance from per-group count, mean and variance (one aggregation)."""
     spark = df.sparkSession
-    groups = collect_if_small(df.groupBy(factor).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("m"),
-                                                     F.var_pop(value).alias("v")), MAX_PIVOT_LEVELS,
-                              f"the groups of {factor}")
-    n = sum(g["n"] for g in groups)
-    g = len(groups)
-    grand = sum(r["n"] * r["m"] for r in groups) / n if n else None
-    ssb = sum(r["n"] * (r["m"] - grand) ** 2 for r in groups) if n else None
-    ssw = sum(r["n"] * r["v"] for r in groups) if n else None
+    groups = df.groupBy(factor).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("m"), F.var_pop(value).alias("v"))
+    grand = df.agg(F.avg(value)).first()[0]
+    g, n, ssb, ssw = groups.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0)),
+                                F.sum(F.col("n") * (F.col("m") - F.lit(grand)) ** 2), F.sum(F.col("n") * F.col("v"))).first()
     df_b, df_w = g - 1, n - g
     msb = ssb / df_b if df_b > 0 else None
     msw = ssw / df_w if df_w > 0 else None

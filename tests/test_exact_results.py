@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from tessera.operators.profile import crosstab
+from tessera.operators.stats import contingency_test
 from tessera.operators.forecasting import arima_fit_forecast
 from tessera.operators.stats import correlation_matrix
 from tessera.plans.collections import AUTO_ORDERS, SEARCH_START
@@ -37,3 +39,14 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     df = spark.createDataFrame(rows, "id int, text string")
     path = write_csv(df, str(tmp_path / "t"), ";")
     assert sorted(map(tuple, read_csv(spark, path, ";", "id int, text string").collect())) == rows
+
+
+def test_two_way_table_keeps_levels_that_differ_only_in_case(spark):
+    rows = [("ground", "x"), ("Ground", "y"), ("ground", "x"), ("a.b`c", "x"), (None, "y")]
+    df = spark.createDataFrame(rows, "ship string, card string")
+    cells = {(r.card, r.ship): r.n for r in crosstab(df, "card", "ship").collect()}
+    assert cells == {("x", "ground"): 2, ("x", "Ground"): 0, ("x", "a.b`c"): 1,
+                     ("y", "ground"): 0, ("y", "Ground"): 1, ("y", "a.b`c"): 0}
+    tested = contingency_test(df, "card", "ship").collect()
+    assert {(r.card, r.ship): r.observed for r in tested} == cells and tested[0].dof == 2
+    assert abs(tested[0].chi_square - 4.0) < 1e-9
