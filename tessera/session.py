@@ -96,11 +96,6 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder``; empty when it does not exist."""
     p, fs = _fs_path(spark, folder)
