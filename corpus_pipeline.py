@@ -17,6 +17,7 @@ from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.near_duplicates import group_near_duplicates
 from tessera.llm.queries import documents, vocabulary
 from tessera.llm.source_mix import mixed_documents
+from tessera.llm.texts import write_down
 from tessera.session import run_folder
 
 
@@ -38,7 +39,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates, that with the least id."""
-    kept = group_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    # Written down, so that Spark knows how many there are before it decides whether to shuffle the texts.
+    kept = write_down(group_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")))
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
 

@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 from tessera.llm.components import connected_components
 from tessera.llm.hashing import mix, shingle_set
 from tessera.llm.seen_twice import seen_twice
-from tessera.llm.texts import bound_batches, groups, write_down
+from tessera.llm.texts import bound_batches, groups, written_meanwhile
 from tessera.session import cut_lineage
 
 COORDINATES = 64
@@ -163,8 +163,9 @@ def group_near_duplicates(
     lists = classes.select("class", "signature").mapInArrow(posted, "list long, class long, brief binary")
     alike = lambda table: equal_coordinates(np.frombuffer(b"".join(table.column("brief").to_pylist()), np.uint8).reshape(-1, COORDINATES)) >= MIN_EQUAL
     # A class repeats its signature in each list, which a compressed table stores once.
-    lists = _in_blocks(write_down(lists), "list", "class", BRIEF_BLOCK)
-    clusters = cut_lineage(connected_components(_links(lists, "list", "class", alike)))
+    with written_meanwhile(lists) as lists:
+        lists = _in_blocks(lists, "list", "class", BRIEF_BLOCK)
+        clusters = connected_components(_links(lists, "list", "class", alike))
 
     members = classes.join(clusters, F.col("class") == F.col("node")).select("id", "class", F.col("component").alias("cluster"))
     members = _in_blocks(cut_lineage(members), "cluster", "class", BLOCK)
@@ -176,7 +177,7 @@ def group_near_duplicates(
         return similar(sets, percent) & right & right[:, None]
 
     compared = rows.join(members, "id").select("cluster", "pair", "class", "text")
-    components = cut_lineage(connected_components(_links(compared, "cluster", "class", confirmed)))
+    components = connected_components(_links(compared, "cluster", "class", confirmed))
 
     placed = sketches.drop("signature").join(components, F.col("class") == F.col("node"), "left")
     placed = placed.withColumn("component", F.when(F.col("id").isNotNull(), F.coalesce("component", "class"))).drop("node")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -57,6 +58,18 @@ def write_down(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def written_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `write_down`, for rows that are needed within a block only: their table is removed at its end."""
+    path = run_folder(df.sparkSession, "rows")
+    df.write.option("compression", "zstd").parquet(path)
+    try:
+        yield df.sparkSession.read.parquet(path)
+    finally:
+        folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class Shared:
     """A model that is built once in each Python worker from a bounded, broadcast description."""
 
