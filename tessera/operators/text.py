@@ -2,13 +2,15 @@
 
 Texts are tokenised with a regular expression into arrays, and each token's
 score looks back at most three tokens for boosters and negators.  The
-lexicon (a few hundred words at most, checked) travels inside the plan as
-literal maps, so scoring needs no explode, join or shuffle: every text is
-scored where it is read.
+lexicon (its size is checked) travels to the tasks, which look up all tokens
+of a batch at once by hash, so scoring needs no explode, join or shuffle and
+takes no longer with a large lexicon: every text is scored where it is read.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +28,20 @@ def tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(x), F.lit(TOKEN_PATTERN), 0)
 
 
-def _literal_map(pairs: list[tuple[str, float]]) -> Column:
-    if not pairs:
-        return F.create_map().cast("map<string,double>")
-    return F.map_from_arrays(F.array(*[F.lit(k) for k, _ in pairs]),
-                             F.array(*[F.lit(float(v)) for _, v in pairs]))
+def _lookup(lexicon: dict[str, list[tuple[str, float]]]):
+    """A column function from token arrays to the tokens' weights as valence, booster and negator, null if none."""
+    kinds = ["valence", "booster", "negator"]
+    parts = [(pa.array([k for k, _ in lexicon[kind]], pa.string()), pa.array([v for _, v in lexicon[kind]], pa.float64()))
+             for kind in kinds]
+
+    @F.arrow_udf("array<struct<valence:double,booster:double,negator:double>>")
+    def weights(lists: pa.Array) -> pa.Array:
+        words = lists.flatten()
+        found = [values.take(pc.index_in(words, value_set=keys)) for keys, values in parts]
+        starts = pc.subtract(lists.offsets, lists.offsets[0])
+        return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(found, kinds))
+
+    return weights
 
 
 def load_lexicon(lexicon: DataFrame) -> dict[str, list[tuple[str, float]]]:
@@ -52,29 +63,27 @@ def sentiment_scores(texts: DataFrame, key: str, text: str, lexicon: DataFrame,
     one added to their size; other tokens count as neutral.  Compound is
     ``(s / sqrt(s^2 + 15) + 1) / 2`` of the summed score s.
     """
-    lex = load_lexicon(lexicon)
-    valence = _literal_map(lex["valence"])
-    booster = _literal_map(lex["booster"])
-    negators = F.array(*[F.lit(t) for t, _ in lex["negator"]]) if lex["negator"] else F.array().cast("array<string>")
+    weights = _lookup(load_lexicon(lexicon))
 
     def before(arr: Column, i: Column, j: int) -> Column:
         return F.when(i - j >= 0, F.get(arr, i - j))
 
     def score(arr: Column):
         def one(t: Column, i: Column) -> Column:
-            v = F.try_element_at(valence, t)
+            v = t["valence"]
             boost = F.lit(0.0)
             neg = F.lit(False)
             for j in range(1, window + 1):
                 prev = before(arr, i, j)
-                boost = boost + F.coalesce(F.try_element_at(booster, prev), F.lit(0.0))
-                neg = neg | F.coalesce(F.array_contains(negators, prev), F.lit(False))
+                boost = boost + F.coalesce(prev["booster"], F.lit(0.0))
+                neg = neg | prev["negator"].isNotNull()
             raw = F.when(v != 0, v + F.signum(v) * boost).otherwise(v)
             return F.when(neg, raw * NEGATION_SCALE).otherwise(raw)
         return F.transform(arr, one)
 
     staged = texts.select(F.col(key), F.col(text).isNull().alias("_null"), tokens(text).alias("_t"))
-    staged = staged.select(key, "_null", F.size("_t").alias("_n"), score(F.col("_t")).alias("_s"))
+    staged = staged.select(key, "_null", F.size("_t").alias("_n"), weights(F.coalesce("_t", F.array().cast("array<string>"))).alias("_w"))
+    staged = staged.select(key, "_null", "_n", score(F.col("_w")).alias("_s"))
     pos_part = F.aggregate(F.filter("_s", lambda x: x > 0), F.lit(0.0), lambda a, x: a + x + 1.0)
     neg_part = F.aggregate(F.filter("_s", lambda x: x < 0), F.lit(0.0), lambda a, x: a + F.abs(x) + 1.0)
     n_scored = F.size(F.filter("_s", lambda x: x.isNotNull() & (x != 0)))

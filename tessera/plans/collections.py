@@ -319,8 +319,8 @@ def repeated_measures_anova(spark: SparkSession, root: str) -> DataFrame:
     """Do collections differ by calendar month?  Branches are subjects measured in all 12 months.
 
     Cells are per (branch, month of year) means of the monthly totals; only
-    branches with all 12 cells count.  Branch and month means are window
-    averages over the cell table, and every sum of squares follows from one
+    branches with all 12 cells count.  Branch means are window averages over
+    the cell table, month means a table of 12 rows joined to it, and every sum of squares follows from one
     aggregation of it: with N = 12 s cells and grand mean G,
     ss_total = sum x^2 - N G^2, ss_subject = sum_cells b^2 - N G^2 and
     ss_month = sum_cells m^2 - N G^2.
@@ -328,11 +328,8 @@ def repeated_measures_anova(spark: SparkSession, root: str) -> DataFrame:
     s = _series(spark, root)
     cells = s.groupBy(KEY, F.month("month").alias("moy")).agg(F.avg("amount").alias("x"))
     cells = cells.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy(KEY))).where(F.col("_k") == 12)
-    cells = cells.select(
-        "x", KEY,
-        F.avg("x").over(Window.partitionBy(KEY)).alias("b"),
-        F.avg("x").over(Window.partitionBy("moy")).alias("m"),
-    )
+    months = cells.groupBy("moy").agg(F.avg("x").alias("m"))
+    cells = cells.withColumn("b", F.avg("x").over(Window.partitionBy(KEY))).join(F.broadcast(months), "moy")
     agg = cells.agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") ** 2).alias("sxx"),
         F.sum(F.col("b") ** 2).alias("sbb"), F.sum(F.col("m") ** 2).alias("smm"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -9,6 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import list_names, write_marker
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan the Parquet table ``name`` stored as ``<root>/<name>.parquet``."""
@@ -83,16 +86,32 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def _replacements(path: str, staging_root: str) -> str:
+    """Folder of the staging copies for the table at ``path``, with a marker for each step that is complete."""
+    return os.path.join(staging_root, f"replace-{hashlib.sha256(path.encode()).hexdigest()[:16]}")
+
+
+def finish_overwrite(spark: SparkSession, path: str, staging_root: str) -> None:
+    """Complete a replacement of the table at ``path`` that stopped during its last write, if there is one."""
+    folder = _replacements(path, staging_root)
+    names = set(list_names(spark, folder))
+    for name in sorted(names):
+        run, step = os.path.splitext(name)
+        if step == ".staged" and not run.startswith("_") and f"{run}.done" not in names:
+            spark.read.parquet(os.path.join(folder, run)).write.mode("overwrite").parquet(path)
+            write_marker(spark, os.path.join(folder, f"{run}.done"), path)
+
+
 def overwrite_dataset(df: DataFrame, path: str, staging_root: str) -> DataFrame:
     """Replace the table at ``path`` with ``df``, which may be derived from it.
 
-    ``df`` is first written in full to a fresh staging folder; only then is the
-    target overwritten from that copy.  A stop before the second write leaves
-    the old table intact, and a rerun writes a complete new one, so the target
-    is never half written from its own lineage.
+    ``df`` is first written in full to a staging copy; only then is the target overwritten from that copy. A
+    stop before the second write leaves the old table intact. After a stop during it, `finish_overwrite`
+    completes the table from the staging copy; call it before reading a table that is to be replaced.
     """
-    staging = os.path.join(staging_root, f"staging-{uuid.uuid4().hex[:12]}")
-    df.write.mode("overwrite").parquet(staging)
-    spark = df.sparkSession
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+    spark, run = df.sparkSession, uuid.uuid4().hex[:12]
+    staging = os.path.join(_replacements(path, staging_root), run)
+    df.write.parquet(staging)
+    write_marker(spark, f"{staging}.staged", path)
+    finish_overwrite(spark, path, staging_root)
     return spark.read.parquet(path)

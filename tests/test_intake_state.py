@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.upsert import day_batches
 from tessera.plans import cars, collections as cj, intake
+from tessera.sources import io as tables
 from tessera.streaming.rollup import branch_totals, current_totals, rollup_stream
 
 
@@ -198,3 +199,27 @@ def test_centroids_describe_the_segments(spark, sf001):
     for name, grp in pts.groupby("cluster"):
         assert cents[name]["size"] == len(grp)
         assert cents[name]["weight"] == pytest.approx(grp["weight"].mean())
+
+
+def test_only_whole_json_objects_are_requests(spark):
+    # Payloads made up for this test.
+    payloads = {'{"a": 1}': True, " {} ": True, "{'a': 1}": False, '{"a": 1} junk': False, '{"a": 1},{"b": 2}': False,
+                "[1]": False, "7": False, "": False, '{"a": ': False}
+    rows = spark.createDataFrame([*[(p,) for p in payloads], (None,)], "payload string")
+    found = {r[0]: r[1] for r in rows.select("payload", intake.is_json_object("payload")).collect()}
+    assert found == payloads | {None: False}
+
+
+def test_replacing_a_table_is_finished_after_a_stop(spark, tmp_path, monkeypatch):
+    path, staging = str(tmp_path / "table"), str(tmp_path / "staging")
+    spark.range(10).write.parquet(path)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(tables, "finish_overwrite", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            tables.overwrite_dataset(spark.read.parquet(path).selectExpr("id", "id * 2 AS twice"), path, staging)
+    spark.range(3).write.mode("overwrite").parquet(path)  # what a stop in the last write leaves: part of the rows
+    tables.finish_overwrite(spark, path, staging)
+    assert {tuple(r) for r in spark.read.parquet(path).collect()} == {(i, 2 * i) for i in range(10)}
+    spark.range(4).write.mode("overwrite").parquet(path)
+    tables.finish_overwrite(spark, path, staging)  # nothing left to finish
+    assert spark.read.parquet(path).count() == 4
