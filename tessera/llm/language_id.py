@@ -60,48 +60,77 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+class Transitions:
+    """Transitions of an automaton in one array, whatever the size of the alphabet.
+
+    Those of a state lie at `base[state] + code`. States share the array: each gets a base that puts its own
+    transitions on free slots, and `owner` tells whose a slot is. States of many transitions are placed first.
+    """
+
+    def __init__(self, moves: list[dict[int, int]], width: int):
+        counts = np.array(list(map(len, moves)))
+        state = np.repeat(np.arange(len(moves), dtype=np.int32), counts)
+        code, target = (np.fromiter(chain.from_iterable(part), np.int32, len(state)) for part in (moves, map(dict.values, moves)))
+        self.start = np.zeros(width, np.int32)
+        self.start[list(moves[0])] = list(moves[0].values())
+        room = 2 * len(state) + 1
+        self.base = np.zeros(len(moves), np.int32)
+        self.owner, self.next = np.full(room + width, -1, np.int32), np.zeros(room + width, np.int32)
+        rng = np.random.default_rng(1)
+        for least, most in ((256, width), (64, 255), (16, 63), (4, 15), (1, 3)):
+            left = np.flatnonzero((counts[state] >= least) & (counts[state] <= most))
+            tries = 0
+            while len(left):
+                tries += 1
+                if tries % 64 == 0:  # too full for such states
+                    self.owner, self.next = (np.append(a, np.full(room, v, np.int32)) for a, v in ((self.owner, -1), (self.next, 0)))
+                    room *= 2
+                own = state[left]
+                self.base[own] = rng.integers(0, room, len(moves), np.int32)[own]
+                slots = self.base[own] + code[left]
+                claims = np.full(len(self.owner), -1, np.int32)
+                claims[slots] = own
+                lost = np.zeros(len(moves), bool)
+                lost[own[(claims[slots] != own) | (self.owner[slots] >= 0)]] = True
+                placed = ~lost[own]
+                self.owner[slots[placed]], self.next[slots[placed]] = own[placed], target[left[placed]]
+                left = left[~placed]
+
+
 class CrossParser:
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
-        letters = sorted(set("".join(samples.values())) - {" "})[:250]
-        self.width = len(letters) + 3
-        self.codes = np.full(0x110000, _SPACE, np.uint8)
+        letters = sorted(set("".join(samples.values())) - {" "})
+        self.codes = np.full(0x110000, _SPACE, np.int32)
         self.codes[[i for i in range(0x110000) if chr(i).isalpha()]] = _OTHER
-        self.codes[[ord(c) for c in letters]] = range(3, self.width)
-        self.tables = [self._table(samples[language]) for language in self.languages]
+        self.codes[[ord(c) for c in letters]] = range(3, len(letters) + 3)
+        self.tables = [Transitions(suffix_automaton(self._encode(samples[name]).tolist()), len(letters) + 3) for name in self.languages]
 
     def _encode(self, text: str) -> np.ndarray:
         codes = self.codes[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
         gap = codes == _SPACE
         return codes[~(gap & np.concatenate(([True], gap[:-1])))]
 
-    def _table(self, sample: str) -> np.ndarray:
-        """Next state by state and code; -1 ends the phrase. What follows a text changes nothing."""
-        moves = suffix_automaton(self._encode(sample).tolist())
-        table = np.full((len(moves), self.width), -1, np.int32)
-        for state, nexts in enumerate(moves):
-            table[state, list(nexts)] = list(nexts.values())
-        table[:, _END] = np.arange(len(moves))
-        return table
-
     def phrases(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Letters of each text, and the phrases it needs in each language."""
         codes = [self._encode(t.decode("utf-8", "replace").lower()) for t in texts]
         letters = np.array([np.count_nonzero(c) for c in codes])
         rows = np.array([max(1, -(-len(c) // SEGMENT)) for c in codes])
-        padded = np.full(rows.sum() * SEGMENT, _END, np.uint8)
+        padded = np.full(rows.sum() * SEGMENT, _END, np.int32)
         starts = np.concatenate(([0], np.cumsum(rows)[:-1]))
         for start, c in zip((starts * SEGMENT).tolist(), codes, strict=True):
             padded[start : start + len(c)] = c
         columns = np.ascontiguousarray(padded.reshape(-1, SEGMENT).T)
+        # No sample holds what follows a text, so each such place ends a phrase that does not count.
+        first = 1 - np.count_nonzero(columns == _END, axis=0)
         counts = []
         for table in self.tables:
-            flat, restart = table.ravel(), np.maximum(table[0], 0)
-            state, ended = np.zeros(columns.shape[1], np.int32), np.ones(columns.shape[1], np.int32)
+            state, ended = np.zeros(columns.shape[1], np.int32), first.copy()
             for column in columns:
-                state = flat[state * self.width + column]
-                missing = np.flatnonzero(state < 0)
-                state[missing] = restart[column[missing]]
+                slots = table.base[state] + column
+                missing = np.flatnonzero(table.owner[slots] != state)
+                state = table.next[slots]
+                state[missing] = table.start[column[missing]]
                 ended[missing] += 1
             counts.append(np.add.reduceat(ended, starts))
         return letters, np.array(counts)

@@ -173,6 +173,18 @@ def test_learnt_models_and_quality(spark, docs):
     assert quality[6].n_repeat_words == 30_000 and quality[6].base_failed and quality[7].kept
 
 
+def test_languages_that_share_a_large_script(spark):
+    """Made-up languages with words of one length: one fills the low code points, two share the same high ones."""
+    high = [chr(0x4E00 + i) for i in range(600)]
+    pairs = {"aa": [chr(0x3400 + i) * 2 for i in range(300)]}
+    pairs |= {"yy": [a + b for a, b in zip(high, high[1:])], "zz": [b + a for a, b in zip(high, high[1:])]}
+    rows = [(i, " ".join(RNG.choice(pairs[lang], 300)), lang) for i, lang in enumerate(sorted(pairs) * 30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = LanguageId(table.where("doc_id < 60"))
+    found = table.where("doc_id >= 60").select("lang", model.identify(F.col("text")).alias("p")).collect()
+    assert len(found) == 30 and all(r.lang == r.p.lang_pred for r in found)
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert count_tokens(none, vocabulary("byte_bpe_50k.json")).count() == drop_repeated_lines(none).count() == 0
