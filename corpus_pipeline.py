@@ -20,14 +20,19 @@ from tessera.llm.source_mix import mixed_documents
 from tessera.llm.texts import write_down
 from tessera.session import run_folder
 
+#: Column of row numbers, from the first stage until near-duplicates are gone.
+ROW = "row_number"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be told; those that are null or have no letter go.
 
-    Languages are learnt from the documents' own labels. Without any label, all documents stay.
+    Languages are learnt from the documents' own labels. Without any label, all documents stay. Each gets a
+    row number, since ids may be null or repeated; once written down, it tells documents apart.
     """
     model = LanguageId(docs)
-    return docs.where(model.identify(F.col("text"))["lang_pred"] != UNKNOWN) if model.languages else docs
+    known = docs.where(model.identify(F.col("text"))["lang_pred"] != UNKNOWN) if model.languages else docs
+    return known.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,10 +43,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the least id."""
+    """One document of each group of near-duplicates, that with the least id; one without an id only if none has any."""
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    groups = group_near_duplicates(docs.select(place.alias("place"), "text"), key="place")
     # Written down, so that Spark knows how many there are before it decides whether to shuffle the texts.
-    kept = write_down(group_near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = write_down(groups.where("kept").select(f"place.{ROW}"))
+    return docs.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.texts import write_down
 from tessera.operators.ranking import join_null_safe
 from tessera.session import cut_lineage
 
@@ -40,6 +41,36 @@ def _targets(sources: DataFrame, weights: tuple[float, ...], budget: float, max_
     return rows.select("source", "source_size", "weight", "cut", target.alias("target"))
 
 
+def _placed(
+    docs: DataFrame, weights: tuple[float, ...], budget: float, max_epochs: int, text: str, key: str, source: str, whole: bool
+) -> DataFrame:
+    """Every document's place in the mix; with ``whole``, its row as the struct ``row`` too."""
+    size = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long")
+    # Documents without a key are shuffled by their texts, or they would all stand in one place.
+    place = F.when(F.col(key).isNull(), F.xxhash64(text, F.lit("mix"))).otherwise(F.xxhash64(key, F.lit("mix")))
+    row = [F.struct(*[docs[c] for c in docs.columns]).alias("row")] if whole else []
+    queue = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), size.alias("size"), place.alias("place"), *row)
+    queue = queue.withColumn("part", F.shiftright("place", 64 - PARTS_LOG2))
+    # Whole rows are read twice rather than written down once more.
+    queue = queue if whole else cut_lineage(queue)
+
+    parts = queue.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
+    parts = cut_lineage(parts)
+    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("before", F.coalesce(F.sum("part_size").over(earlier), F.lit(0))).drop("part_size")
+    sources = parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))
+    offsets = join_null_safe(offsets, _targets(sources, weights, budget, max_epochs), ["source"])
+    # Written down, so that Spark knows how few there are before it decides whether to shuffle the rows.
+    offsets = write_down(offsets) if whole else offsets
+
+    within = Window.partitionBy("source", "part").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    placed = join_null_safe(queue.withColumn("until", F.sum("size").over(within)), offsets, ["source", "part"])
+    middle = F.col("before") + F.col("until") - F.col("size") / 2
+    copies = [(F.col("source_size") * n + middle) / F.col("weight") for n in range(max_epochs)]
+    in_mix = F.filter(F.array(*copies), lambda time: (time <= F.col("cut")) & (F.col("size") > 0))
+    return placed.withColumn("times", in_mix)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (3, 1, 2),
@@ -55,37 +86,28 @@ def mix_sources(
     last, take ``weights`` in turn and share ``budget`` times all words; none gives more than ``max_epochs``
     times its own. ``times`` holds the virtual time of each copy of the document in the mix, and ``taken``
     its words over all copies. Whole documents are taken, so a source misses its target by half a document
-    at most. The shuffle depends on keys alone: reruns agree. Rows with equal keys are separate documents.
-    A document without words is never taken. Other columns are ignored; an empty table gives an empty result.
+    at most. The shuffle depends on keys alone, or on the text where the key is null: reruns agree. Rows with
+    equal keys are separate documents. A document without words is never taken. Other columns are ignored;
+    an empty table gives an empty result.
     """
-    size = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long")
-    sized = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), size.alias("size"))
-    shuffled = F.xxhash64("id", F.lit("mix"))
-    queue = cut_lineage(sized.withColumn("place", shuffled).withColumn("part", F.shiftright("place", 64 - PARTS_LOG2)))
-
-    parts = queue.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
-    parts = cut_lineage(parts)
-    earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.withColumn("before", F.coalesce(F.sum("part_size").over(earlier), F.lit(0))).drop("part_size")
-    sources = parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))
-    offsets = join_null_safe(offsets, _targets(sources, weights, budget, max_epochs), ["source"])
-
-    within = Window.partitionBy("source", "part").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = join_null_safe(queue.withColumn("until", F.sum("size").over(within)), offsets, ["source", "part"])
-    middle = F.col("before") + F.col("until") - F.col("size") / 2
-    copies = [(F.col("source_size") * n + middle) / F.col("weight") for n in range(max_epochs)]
-    in_mix = F.filter(F.array(*copies), lambda time: (time <= F.col("cut")) & (F.col("size") > 0))
-    placed = placed.withColumn("times", in_mix)
+    placed = _placed(docs, weights, budget, max_epochs, text, key, source, whole=False)
     taken = F.size("times") * F.col("size")
     return placed.select(F.col("id").alias(key), "size", "source_size", "target", "times", taken.cast("long").alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame,
+    weights: tuple[float, ...] = (3, 1, 2),
+    budget: float = 1.5,
+    max_epochs: int = 2,
+    text: str = "text",
+    key: str = "doc_id",
+    source: str = "source",
+) -> DataFrame:
     """The mix itself: the rows of ``docs``, repeated or left out as `mix_sources` says, in mixing order.
 
-    Keys must be unique; a row with a null key is left out.
+    Rows with null or equal keys are separate documents here too.
     """
-    mix = mix_sources(docs, key=key, **options)
-    times = mix.where(F.size("times") > 0).select(F.col(key).alias("mix_key"), F.explode("times").alias("mix_time"))
-    found = docs.join(times, docs[key] == times["mix_key"])
-    return found.repartitionByRange("mix_time", "mix_key").sortWithinPartitions("mix_time", "mix_key").select(*[found[c] for c in docs.columns])
+    placed = _placed(docs, weights, budget, max_epochs, text, key, source, whole=True)
+    mix = placed.select("row", "id", F.explode("times").alias("time"))
+    return mix.repartitionByRange("time", "id").sortWithinPartitions("time", "id").select("row.*")

@@ -3,12 +3,13 @@
 import base64
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import passages
 from tessera.llm.byte_bpe import ByteBpe, PerfectHash
 from tessera.llm.components import connected_components
@@ -19,6 +20,7 @@ from tessera.llm.near_duplicates import group_near_duplicates
 from tessera.llm.passages import drop_repeated_passages
 from tessera.llm.quality import text_quality
 from tessera.llm.source_mix import mix_sources, mixed_documents
+from tessera.llm.texts import write_down
 from tessera.llm.token_counts import SPLIT_PATTERN, count_tokens
 from tessera.llm.toxicity import Toxicity
 
@@ -150,6 +152,24 @@ def test_source_mix(docs):
     assert mixed_documents(docs).count() == mix.times.map(len).sum()
 
 
+def test_mix_and_groups_with_null_and_repeated_ids(spark):
+    """Made-up texts, some of them repeated as whole rows, some under the id of another text or none."""
+    texts = [prose(100) for _ in range(40)]
+    ids = [None if i % 4 == 0 else i // 2 for i in range(40)]
+    rows = [(i, t, "ab"[n % 2]) for n, (i, t) in enumerate(zip(ids, texts, strict=True))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixed_documents(table).collect()
+    planned = mix_sources(table).where("taken > 0").select("doc_id", F.explode("times")).groupBy("doc_id").count().collect()
+    assert Counter(r.doc_id for r in mixed) == {r.doc_id: r["count"] for r in planned}
+    assert {tuple(r) for r in mixed} <= set(rows) and abs(len(mixed) - 1.5 * 40) <= 2
+    assert max(Counter(r.text for r in mixed).values()) == 2
+
+    copies = spark.createDataFrame(rows + rows[:10] * 3 + [(None, texts[1], "a")], table.schema).repartition(3)
+    numbered = write_down(corpus_pipeline.known_language(spark, copies.withColumn("lang", F.lit("xx")), ""))
+    kept = corpus_pipeline.without_near_duplicates(spark, numbered, "").select(table.columns).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, rows))
+
+
 def test_learnt_models_and_quality(spark, docs):
     """Held-out texts of two invented languages, one of them insulted with an invented word."""
     langs = {"xx": "kalo miru tesa ponde".split(), "yy": "strug whelf brint oxly".split()}
