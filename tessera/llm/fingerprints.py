@@ -3,7 +3,7 @@
 The sum does not depend on the order of paragraphs, and a paragraph is added or removed by adding or
 subtracting its own vector, without the rest of the text. Half of a vector's meaning is identity: four
 random 64-bit lanes, added modulo 2^64. The other half is likeness: the signs that each run of three
-words gives to 128 lanes, added modulo 2^16, so close texts have close sums.
+words gives to 128 lanes, added modulo 2^32, so close texts have close sums.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ _SIGN_KEYS = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
 class Fingerprint:
-    """Sums that can be added and subtracted; `hex()` gives 576 digits."""
+    """Sums that can be added and subtracted; `hex()` gives 1,088 digits."""
 
     def __init__(self, lanes: np.ndarray, signs: np.ndarray):
         self.lanes, self.signs = lanes, signs
@@ -47,7 +47,7 @@ class Fingerprint:
         for start in range(0, len(runs), 1 << 14):
             part = mix(runs[start : start + (1 << 14), None] ^ _SIGN_KEYS)
             signs += 2 * np.unpackbits(part.view(np.uint8), axis=1).sum(axis=0, dtype=np.int64) - len(part)
-        return cls(lanes, signs.astype(np.int16))
+        return cls(lanes, signs.astype(np.int32))
 
     def __add__(self, other: Fingerprint) -> Fingerprint:
         return Fingerprint(self.lanes + other.lanes, self.signs + other.signs)
@@ -56,7 +56,7 @@ class Fingerprint:
         return Fingerprint(self.lanes - other.lanes, self.signs - other.signs)
 
     def hex(self) -> str:
-        return self.lanes.astype("<u8").tobytes().hex() + self.signs.astype("<i2").tobytes().hex()
+        return self.lanes.astype("<u8").tobytes().hex() + self.signs.astype("<i4").tobytes().hex()
 
     def likeness(self, other: Fingerprint) -> float:
         """Estimated share of common word runs, 0 to 1; 1 for equal fingerprints."""

@@ -123,6 +123,14 @@ def test_fingerprints(docs):
     assert (Fingerprint.of("a b c\nd e") - Fingerprint.of("d e")).hex() == Fingerprint.of("a b c").hex()
 
 
+def test_fingerprints_of_many_equal_lines():
+    """A made-up log: halving its equal lines halves the common runs, and taking lines away undoes adding them."""
+    line, rest = "all is well\n", "\n".join(prose(9) for _ in range(50))
+    long, half = Fingerprint.of(line * 45_000 + rest), Fingerprint.of(line * 22_500 + rest)
+    assert abs(long.likeness(half) - 0.8) < 0.01
+    assert (long - Fingerprint.of(rest)).hex() == Fingerprint.of((line * 45_000)[:-1]).hex()
+
+
 def test_near_duplicates(docs):
     def shingles(text):
         words = re.sub("[A-Z]", lambda m: m[0].lower(), text).encode().split()
