@@ -2,8 +2,8 @@
 
 Ordinary prose of a language falls apart into pieces of a usual length and variety. Link menus, symbols,
 encoded data, broken encodings and endless repetition do not: their pieces hold few letters, fall back
-to single bytes or carry little information. The band of usual piece lengths comes from all texts of the
-same language, or of the same script where no language is known; a text outside is rejected.
+to single bytes or carry little information. The band of each of these measures comes from all texts of the
+same language, or of the same script where no language is known; a text outside one is rejected.
 """
 
 from __future__ import annotations
@@ -26,7 +26,11 @@ MAX_REMEMBERED = 300_000
 
 #: How far a text's letters per token may lie from the median of its language, as factors of it.
 BAND = (0.83, 1.6)
-#: No prose, in any script, has a larger share of byte tokens or fewer bits per token.
+#: The same for bits per token. They grow with the text, so the median is that of texts of its language and length.
+ENTROPY_BAND = (0.92, 1.2)
+#: How far a text's share of byte tokens may lie above the median of its language.
+BYTE_MARGIN = 0.1
+#: No prose, in any script, has a larger share of byte tokens or fewer bits per token, whatever is usual.
 MAX_BYTE_SHARE = 0.95
 MIN_ENTROPY = 3.0
 #: First code point of each range of letters, and its script.
@@ -95,8 +99,9 @@ def text_quality(
     ``word_chars``, code points in words; ``n_symbols``; ``n_dup_lines``, lines with a word that equal an
     earlier line; ``n_repeat_words``, words in three-word runs found again in the text; ``script``;
     ``letters_per_token``, ``byte_share``, ``entropy``; ``base_failed``, fewer than 50 words or over half of
-    them repeated; ``usual``, the median letters per token of the language; ``kept``, neither failed nor
-    outside the bands. A null text has no words.
+    them repeated; ``usual`` and ``usual_byte_share``, the medians of the language; ``usual_entropy``, that of
+    its texts between the same powers of two in words, null if ``base_failed``; ``kept``, neither failed nor outside the bands. A null
+    text has no words.
     Null and repeated keys keep one result for each row; other columns are ignored.
     """
     bound_batches(docs.sparkSession)
@@ -123,12 +128,18 @@ def text_quality(
     found = cut_lineage(found.select(key, "language", "m.*").withColumn("language", F.coalesce("language", "script")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     found = found.withColumn("base_failed", failed)
-    usual = found.where(~F.col("base_failed")).groupBy(F.col("language").alias("of")).agg(
-        F.percentile_approx("letters_per_token", 0.5, 10_000).alias("usual")
-    )
+    sound = found.where(~F.col("base_failed"))
+    median = lambda measure: F.percentile_approx(measure, 0.5, 10_000)
+    length = F.floor(F.log2("n_words")).cast("int")
+    by_length = sound.groupBy("language", length.alias("length")).agg(median("entropy").alias("entropy"))
+    by_length = by_length.groupBy("language").agg(F.map_from_entries(F.collect_list(F.struct("length", "entropy"))).alias("entropies"))
+    usual = sound.groupBy("language").agg(median("letters_per_token").alias("usual"), median("byte_share").alias("usual_byte_share"))
     # Written down, so that the join can split a language that most texts share.
-    usual = cut_lineage(usual)
-    joined = found.join(usual, F.col("language") == F.col("of"), "left").drop("of")
+    usual = cut_lineage(usual.join(by_length, "language").withColumnRenamed("language", "of"))
+    joined = found.join(usual, F.col("language") == F.col("of"), "left")
+    joined = joined.withColumn("usual_entropy", F.when(~F.col("base_failed"), F.col("entropies")[length])).drop("of", "entropies")
     fits = F.col("letters_per_token").between(BAND[0] * F.col("usual"), BAND[1] * F.col("usual"))
+    fits &= F.col("entropy").between(ENTROPY_BAND[0] * F.col("usual_entropy"), ENTROPY_BAND[1] * F.col("usual_entropy"))
+    fits &= F.col("byte_share") <= F.col("usual_byte_share") + BYTE_MARGIN
     fits &= (F.col("byte_share") <= MAX_BYTE_SHARE) & (F.col("entropy") >= MIN_ENTROPY)
     return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))

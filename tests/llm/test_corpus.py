@@ -201,6 +201,17 @@ def test_learnt_models_and_quality(spark, docs):
     assert quality[6].n_repeat_words == 30_000 and quality[6].base_failed and quality[7].kept
 
 
+def test_quality_bands_of_each_language(spark):
+    """Made-up prose, a link menu of few different words, and prose strewn with signs outside the vocabulary."""
+    few, signs = WORDS[:24], "\U00013000 \U00013001 \U00013002 \U00013003 "
+    texts = [prose(100) for _ in range(40)] + [" ".join(RNG.choice(few, 100)), signs * 3 + prose(110)]
+    table = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = text_quality(table, vocabulary("piece_bpe_32k.model")).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in found)
+    assert [r.kept for r in found] == [True] * 40 + [False] * 2
+    assert all(0.83 * r.usual <= r.letters_per_token <= 1.6 * r.usual and r.entropy > 3 for r in found)
+
+
 def test_languages_that_share_a_large_script(spark):
     """Made-up languages with words of one length: one fills the low code points, two share the same high ones."""
     high = [chr(0x4E00 + i) for i in range(600)]
