@@ -13,6 +13,7 @@ from tessera.llm.language_id import LanguageId
 from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.near_duplicates import group_near_duplicates
 from tessera.llm.passages import drop_repeated_passages
+from tessera.llm.personal_data import PATTERNS, find_personal_data
 from tessera.llm.quality import text_quality
 from tessera.llm.source_mix import mix_sources
 from tessera.llm.token_counts import count_tokens
@@ -96,3 +97,18 @@ def document_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document before and after removing passages of 50 words that earlier documents hold."""
     found = drop_repeated_passages(documents(spark, root))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Places of personal data in each document: identifiers by kind, then the words that disclose one."""
+    found = find_personal_data(documents(spark, root))
+    place = lambda i: F.concat_ws(":", i["kind"], i["start"], i["end"])
+    words = F.transform("words", lambda w: F.struct(w["start"], F.lit(9).alias("rank"), w["end"], F.lit("word").alias("kind")))
+    ranks = F.create_map(*[F.lit(x) for pair in zip(PATTERNS, range(len(PATTERNS))) for x in pair])
+    base = F.transform("identifiers", lambda i: F.struct(i["start"], ranks[i["kind"]].alias("rank"), i["end"], i["kind"]))
+    counts = [F.size(F.filter("identifiers", lambda i: i["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select(
+        "doc_id", *counts,
+        F.sha2(F.array_join(F.transform("identifiers", place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform(F.array_sort(F.concat(base, words)), place), ",").alias("spans"),
+    )
