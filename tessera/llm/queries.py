@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.byte_bpe import ByteBpe
+from tessera.llm.fill_in_middle import fill_in_middle, restore
 from tessera.llm.fingerprints import compare_with_next
 from tessera.llm.language_id import LanguageId
 from tessera.llm.line_dedup import drop_repeated_lines
@@ -112,3 +113,13 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.transform("identifiers", place), ","), 256).alias("base_sha256"),
         F.array_join(F.transform(F.array_sort(F.concat(base, words)), place), ",").alias("spans"),
     )
+
+
+def document_fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Each document cut at two line ends and rearranged for fill-in-the-middle training, and restored again."""
+    cut = documents(spark, root).select("doc_id", fill_in_middle(spark, F.col("doc_id"), F.col("text")).alias("of")).select("doc_id", "of.*")
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
