@@ -150,13 +150,21 @@ def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return rows.where(F.getbit(longs[place], bit) == 1)
 
 
+def _held(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Every occurrence of the given words, with their other columns: (doc_id, text_hash, word, ...)."""
+    held = texts.select("doc_id", "text_hash", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    likely = _likely(held.withColumn("hash", F.xxhash64("word")), "hash", words.select(F.xxhash64("word").alias("hash")))
+    return likely.drop("hash").join(words, "word")
+
+
 def _disclosing(texts: DataFrame, companions: DataFrame) -> DataFrame:
-    """Words that leave little doubt about an identifier, with each text that holds them: (doc_id, text_hash, word, bits)."""
-    words = texts.select("doc_id", "text_hash", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
-    likely = _likely(words.withColumn("hash", F.xxhash64("word")), "hash", companions.select(F.xxhash64("word").alias("hash")))
-    held = write_down(likely.join(companions, "word").groupBy("doc_id", "text_hash", "word", "n_near").agg(F.count(F.lit(1)).alias("n")))
-    doubt = held.groupBy("word").agg(F.greatest(F.log2(F.sum("n") / F.first("n_near")), F.lit(0.0)).alias("bits"))
-    return held.join(doubt.where(F.col("bits") <= GENERALISE_BITS), "word").select("doc_id", "text_hash", "word", "bits")
+    """Words that leave little doubt about an identifier, with each text that holds them: (doc_id, text_hash, word, bits).
+
+    Most companions are common words. They are only counted, so texts are looked up for the few others.
+    """
+    doubt = _held(texts, companions).groupBy("word").agg(
+        F.greatest(F.log2(F.count(F.lit(1)) / F.first("n_near")), F.lit(0.0)).alias("bits"))
+    return _held(texts, write_down(doubt.where(F.col("bits") <= GENERALISE_BITS))).distinct()
 
 
 def _places(texts: DataFrame, disclosing: DataFrame) -> DataFrame:
