@@ -78,7 +78,9 @@ def safe_ratio(num: Column, den: Column, zero: float | None = 0.0) -> Column:
 # --- relationship transforms, double precision, null where undefined -------------
 
 def _finite_input(x: Column) -> Column:
-    return F.when(~F.isnan(x.cast("double")), x.cast("double"))
+    """The value as a double: true and false count as 1 and 0, text that is no number as null."""
+    value = x.try_cast("double")
+    return F.when(~F.isnan(value), value)
 
 
 def transform_log10(c: str | Column) -> Column:

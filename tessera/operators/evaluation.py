@@ -9,7 +9,7 @@ distributed running sums rather than a single-task window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import normal_quantile, safe_ratio, significance_code
@@ -26,7 +26,7 @@ def coefficient_table(fit: ModelFit, inference: bool = True) -> DataFrame:
     come from the normal-equation solver's training summary; a penalised L1
     fit has none, so ``inference=False`` returns coefficients only.
     """
-    spark = SparkSession.getActiveSession()
+    spark = fit.prepared.vectors.sparkSession
     model = fit.model
     names = fit.names
     coefs = [float(c) for c in model.coefficients.toArray()]
@@ -85,8 +85,9 @@ def residuals_vs_fitted(scored: DataFrame, label: str, prediction: str = "predic
     return scored.select(F.col(prediction).alias("fitted"), (F.col(label) - F.col(prediction)).alias("residual"))
 
 
-def scale_location(scored: DataFrame, label: str, key: str, prediction: str = "prediction") -> DataFrame:
-    """Rows ``(key, prediction, root_std_residual, label_scaled)``.
+def scale_location(scored: DataFrame, label: str, key: str, prediction: str = "prediction",
+                   keep: list[str] | tuple = ()) -> DataFrame:
+    """Rows ``(key, prediction, root_std_residual, label_scaled)``, and the columns to ``keep``.
 
     ``root_std_residual = sqrt(|e / sd(e)|)`` (sample deviation); the
     label-scaled mode is ``e / sqrt(|label|)``, null where the label is 0.
@@ -97,7 +98,19 @@ def scale_location(scored: DataFrame, label: str, key: str, prediction: str = "p
     root = F.sqrt(F.abs(e / F.lit(sd))) if sd else F.lit(None).cast("double")
     scaled = F.when(F.col(label) != 0, e / F.sqrt(F.abs(F.col(label))))
     return scored.select(key, F.col(prediction).alias("prediction"), root.alias("root_std_residual"),
-                         scaled.alias("label_scaled"))
+                         scaled.alias("label_scaled"), *keep)
+
+
+def residual_scalings(scored: DataFrame, label: str, key: str, prediction: str = "prediction") -> DataFrame:
+    """The scale-location chart in all its scalings of the residual ``e``, null where one is undefined.
+
+    Rows ``(key, prediction, by_label, root_by_label, root_std_residual, root_residual)``: ``e / sqrt(|label|)``,
+    the root of its absolute value, ``sqrt(|e / sd(e)|)`` and ``sqrt(|e|)``.
+    """
+    e = F.col(label) - F.col(prediction)
+    scaled = scale_location(scored.withColumn("root_residual", F.sqrt(F.abs(e))), label, key, prediction, ["root_residual"])
+    return scaled.select(key, "prediction", F.col("label_scaled").alias("by_label"),
+                         F.sqrt(F.abs("label_scaled")).alias("root_by_label"), "root_std_residual", "root_residual")
 
 
 def normal_qq(scored: DataFrame, label: str, prediction: str = "prediction", key: str | None = None) -> DataFrame:
@@ -163,7 +176,7 @@ def ensemble_trees(fit: ModelFit) -> list[dict]:
 
 
 def ensemble_summary(fit: ModelFit) -> DataFrame:
-    spark = SparkSession.getActiveSession()
+    spark = fit.prepared.vectors.sparkSession
     trees = ensemble_trees(fit)
     total = sum(t["n_nodes"] for t in trees)
     rows = [(t["tree"], t["weight"], t["n_nodes"], t["depth"], total) for t in trees]
@@ -172,7 +185,7 @@ def ensemble_summary(fit: ModelFit) -> DataFrame:
 
 def training_trace(fit: ModelFit) -> DataFrame:
     """Rows ``(iteration, objective, total_iterations, residual_min, residual_max)``."""
-    spark = SparkSession.getActiveSession()
+    spark = fit.prepared.vectors.sparkSession
     s = fit.model.summary
     hist = list(s.objectiveHistory)
     res = s.residuals.agg(F.min("residuals"), F.max("residuals")).collect()[0]
@@ -355,7 +368,7 @@ def fit_summary(fit: ModelFit) -> DataFrame:
     MLlib reports it).  The numbers come from the training summary, which
     MLlib computes in one pass over the training predictions.
     """
-    spark = SparkSession.getActiveSession()
+    spark = fit.prepared.vectors.sparkSession
     s = fit.model.summary
     n = int(s.numInstances)
     p = len(fit.names)
@@ -389,7 +402,7 @@ def equation_text(coefficients: DataFrame, label: str, by: list[str] | tuple = (
 
 def importance_table(fit: ModelFit) -> DataFrame:
     """Rows ``(slot, feature, source_column, importance)`` of a tree ensemble, paired by slot."""
-    spark = SparkSession.getActiveSession()
+    spark = fit.prepared.vectors.sparkSession
     vals = fit.model.featureImportances.toArray()
     rows = [(slot, name, source, float(vals[slot])) for slot, name, source in fit.prepared.names]
     return spark.createDataFrame(rows, "slot int, feature string, source_column string, importance double")
@@ -397,13 +410,13 @@ def importance_table(fit: ModelFit) -> DataFrame:
 
 def rule_table(fit: ModelFit) -> DataFrame:
     """Rows ``(tree, rules)``: the split rules of every tree of an ensemble as text."""
-    spark = SparkSession.getActiveSession()
+    spark = fit.prepared.vectors.sparkSession
     return spark.createDataFrame([(t["tree"], t["rules"]) for t in ensemble_trees(fit)], "tree int, rules string")
 
 
 def logistic_terms(fit: ModelFit) -> DataFrame:
     """Rows ``(term, value)``: each named coefficient, the intercept and the threshold the model applies."""
-    spark = SparkSession.getActiveSession()
+    spark = fit.prepared.vectors.sparkSession
     m = fit.model
     rows = [(name, float(c)) for name, c in zip(fit.names, m.coefficients.toArray())]
     rows += [("intercept", float(m.intercept)), ("threshold", float(m.getThreshold()))]

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import keyword_only
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, RFormula, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,6 +168,27 @@ def transform_columns(df: DataFrame, spec: dict[str, list[str]], in_place: bool
     return df.select(*out, *[e.alias(n) for n, e in added])
 
 
+class ColumnTransforms(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage that applies relationship transforms in place, and is saved with the model behind it.
+
+    Columns that a table lacks are passed over, as rows to be scored have no label yet.
+    """
+
+    spec = Param(Params._dummy(), "spec", "transforms as {kind: [columns]}, applied in this order")
+
+    @keyword_only
+    def __init__(self, spec: dict[str, list[str]] | None = None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def applied(self, df: DataFrame) -> dict[str, list[str]]:
+        """The transforms of the columns that ``df`` has."""
+        return {kind: [c for c in cols if c in df.columns] for kind, cols in self.getOrDefault(self.spec).items()}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return transform_columns(dataset, self.applied(dataset))
+
+
 def formula_frame(df: DataFrame, formula: str, key: str) -> DataFrame:
     """Label and feature array from an additive formula such as ``y ~ a + b``.
 

@@ -29,7 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import is_valid_number
-from tessera.operators.features import FeatureSpec, fit_encoders, slot_names, training_levels
+from tessera.operators.features import (
+    ColumnTransforms,
+    FeatureSpec,
+    drop_invalid,
+    fit_encoders,
+    slot_names,
+    training_levels,
+)
 from tessera.session import checkpoint_dir
 
 DEFAULT_SEED = 40
@@ -97,6 +104,7 @@ class PreparedRows:
     encoders: PipelineModel
     vectors: DataFrame  # key, label, split, features (training levels only)
     frame: DataFrame  # the valid model rows before encoding
+    transforms: ColumnTransforms | None = None  # applied to the columns before they are encoded
 
     @property
     def names(self) -> list[tuple[int, str, str]]:
@@ -114,22 +122,27 @@ class PreparedRows:
         self.vectors.unpersist()
 
 
-def prepare_rows(frame: DataFrame, spec: FeatureSpec, persist: bool = True) -> PreparedRows:
+def prepare_rows(frame: DataFrame, spec: FeatureSpec, persist: bool = True,
+                 transforms: dict[str, list[str]] | None = None) -> PreparedRows:
     """Fit encoders on the training part of ``frame`` and encode every row once.
 
-    ``frame`` holds valid model rows and a ``split`` column.  Rows whose
-    levels were not seen in training drop out of the encoded frame (they can
-    have no prediction).  The encoded frame is persisted because every fit
-    and every metric reads it again; it holds only key, label, split and the
-    feature vector.
+    ``frame`` holds valid model rows and a ``split`` column.  With
+    ``transforms`` their columns are changed in place first, and rows left
+    without a value drop out.  Rows whose levels were not seen in training
+    drop out of the encoded frame (they can have no prediction).  The encoded
+    frame is persisted because every fit and every metric reads it again; it
+    holds only key, label, split and the feature vector.
     """
+    stage = ColumnTransforms(spec=transforms) if transforms else None
+    if stage is not None:
+        frame = drop_invalid(stage.transform(frame), [spec.label] + spec.predictors)
     train = frame.where(F.col("split") == "train")
     encoders = fit_encoders(train, spec)
     keep = [c for c in [spec.key, spec.label, "split"] if c]
     vectors = encoders.transform(frame).select(*keep, "features")
     if persist:
         vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    return PreparedRows(spec=spec, encoders=encoders, vectors=vectors, frame=frame)
+    return PreparedRows(spec=spec, encoders=encoders, vectors=vectors, frame=frame, transforms=stage)
 
 
 @dataclass
@@ -146,7 +159,8 @@ class ModelFit:
 
     @property
     def pipeline(self) -> PipelineModel:
-        return PipelineModel(stages=list(self.prepared.encoders.stages) + [self.model])
+        before = [self.prepared.transforms] if self.prepared.transforms is not None else []
+        return PipelineModel(stages=before + list(self.prepared.encoders.stages) + [self.model])
 
     @property
     def names(self) -> list[str]:
@@ -174,38 +188,45 @@ def fit_classification(prepared: PreparedRows, kind: str, **params) -> ModelFit:
 
 
 def score_table(df: DataFrame, pipeline: PipelineModel, spec: FeatureSpec, name: str) -> DataFrame:
-    """Add or replace ``prediction_<name>`` on ``df``, keeping every row.
-
-    Rows with a null or NaN predictor, or a categorical level the model never
-    saw, get a null prediction.  They are scored with a stand-in level and
-    their prediction is then blanked, so the whole table is one projection
-    with no join back to the input and no refitting of any encoder.
+    """Add or replace ``prediction_<name>`` on ``df``, keeping every row and every other column as it is.
+
+    Transforms saved in the pipeline are applied to the predictors once.
+    Rows with a predictor that is null or NaN, before or after its transform,
+    or with a categorical level the model never saw, get a null prediction.
+    They are scored with a stand-in level and their prediction is then
+    blanked, so the whole table is one projection with no join back to the
+    input and no refitting of any encoder.
     """
-    out_col = f"prediction_{name}"
-    base = df.drop(out_col) if out_col in df.columns else df
+    return _scored(df, pipeline, spec, {f"prediction_{name}": F.col(pipeline.stages[-1].getPredictionCol())})
+
+
+def score_classes(df: DataFrame, pipeline: PipelineModel, spec: FeatureSpec) -> DataFrame:
+    """Like :func:`score_table`, for a saved two-class model: adds ``probability`` of class 1 and ``prediction``."""
+    model = pipeline.stages[-1]
+    return _scored(df, pipeline, spec, {"probability": vector_to_array(F.col(model.getProbabilityCol()))[1],
+                                        "prediction": F.col(model.getPredictionCol())})
+
+
+def _scored(df: DataFrame, pipeline: PipelineModel, spec: FeatureSpec, outputs: dict) -> DataFrame:
+    base = df.drop(*outputs)
+    changes = [s for s in pipeline.stages if isinstance(s, ColumnTransforms)]
+    rest = PipelineModel(stages=[s for s in pipeline.stages if not isinstance(s, ColumnTransforms)])
     levels = training_levels(pipeline, spec)
-    floating = {f.name for f in base.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    # The model's columns are worked out beside the caller's, which keep their names and values in a struct.
+    staged = base.select(F.struct(*[F.col(f"`{c}`") for c in base.columns]).alias("_row"), *spec.predictors)
+    for change in changes:
+        staged = change.transform(staged)
+    numeric = {f.name for f in staged.schema.fields if isinstance(f.dataType, T.NumericType)}
     valid = F.lit(True)
     for c in spec.numeric:
-        valid = valid & (is_valid_number(c) if c in floating else F.col(c).isNotNull())
+        valid = valid & (is_valid_number(c) if c in numeric else F.col(c).isNotNull())
     for c in spec.categorical:
         valid = valid & F.col(c).cast("string").isin(levels[c])
-    staged = base.withColumn("_valid", valid)
-    for c in spec.numeric:
-        staged = staged.withColumn(f"_in_{c}", F.when(F.col("_valid"), F.col(c)).otherwise(F.lit(0)).cast("double"))
-    for c in spec.categorical:
-        staged = staged.withColumn(
-            f"_in_{c}", F.when(F.col("_valid"), F.col(c).cast("string")).otherwise(F.lit(levels[c][0]))
-        )
-    renamed = staged
-    for c in spec.predictors:
-        renamed = renamed.withColumnRenamed(c, f"_orig_{c}").withColumnRenamed(f"_in_{c}", c)
-    scored = pipeline.transform(renamed)
-    keep = []
-    for c in base.columns:
-        keep.append(F.col(f"_orig_{c}").alias(c) if c in spec.predictors else F.col(c))
-    pred = F.when(F.col("_valid"), F.col(pipeline.stages[-1].getPredictionCol())).alias(out_col)
-    return scored.select(*keep, pred)
+    valid = F.coalesce(valid, F.lit(False))
+    inputs = [F.when(valid, F.col(c)).otherwise(F.lit(0)).cast("double").alias(c) for c in spec.numeric]
+    inputs += [F.when(valid, F.col(c).cast("string")).otherwise(F.lit(levels[c][0])).alias(c) for c in spec.categorical]
+    scored = rest.transform(staged.select("_row", valid.alias("_valid"), *inputs))
+    return scored.select("_row.*", *[F.when(F.col("_valid"), value).alias(name) for name, value in outputs.items()])
 
 
 def importances(fit: ModelFit) -> list[tuple[str, float]]:

@@ -80,20 +80,22 @@ def _write_diagnostics(fit: ModelFit, scored: DataFrame, folder: str, run_id: st
     out["pred_actual"] = write_artifact(both, folder, run_id, "_pred_actual")[0]
     out["residuals"] = write_artifact(ev.residuals_vs_fitted(train, label), folder, run_id, "_residuals")[0]
     if linear:
-        out["scale_location"] = write_artifact(ev.scale_location(train, label, fit.spec.key), folder, run_id,
+        out["scale_location"] = write_artifact(ev.residual_scalings(train, label, fit.spec.key), folder, run_id,
                                                "_scale_location")[0]
         out["qq"] = write_artifact(ev.normal_qq(train, label, key=fit.spec.key), folder, run_id, "_qq")[0]
     return out
 
 
-def profit_report(spark: SparkSession, root: str, kind: str, write: bool = True, **params) -> ProfitReport:
+def profit_report(spark: SparkSession, root: str, kind: str, write: bool = True,
+                  transforms: dict[str, list[str]] | None = None, **params) -> ProfitReport:
     """Fit one profit model, report it, write its chart tables and save it.
 
     Chart tables are named ``UPPER(model id + table name).parquet`` in a new
     run folder under the shared checkpoint folder; the saved model is a
-    single pipeline holding the encoders and the estimator.
+    single pipeline holding the transforms, if any, the encoders and the
+    estimator.
     """
-    prepared = prepared_profit_rows(spark, root)
+    prepared = prepare_rows(profit_rows(spark, root), PROFIT_SPEC, transforms=transforms)
     fit = fit_regression(prepared, kind, **params)
     scored = fit.score()
     metrics = ev.regression_metrics(scored, PROFIT_SPEC.label)
@@ -503,6 +505,21 @@ def saved_model_scoring(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("order_id", "prediction_sheet1")
 
 
+def nonlinear_order_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Profit of pending orders by a linear model on the logarithm of sales and other transformed columns.
+
+    The transforms are saved with the model.  Pending orders are scored as
+    they are stored, and the loaded model transforms them itself.
+    """
+    from tessera.operators.scoring import score_with_saved
+
+    transforms = {"log_list": ["sales"], "sqrt_list": ["freight"], "square_list": ["quantity"]}
+    report = profit_report(spark, root, "linear", transforms=transforms)
+    pending = read_table(spark, root, "pending_orders").select("order_id", *PROFIT_SPEC.predictors)
+    scored = score_with_saved(pending, report.model_path, "nonlinear")
+    return scored.select("order_id", F.col("prediction_nonlinear").alias("prediction"))
+
+
 def linear_fit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Training summary of the least-squares profit model: accuracy, adjusted R², degrees of freedom."""
     prepared = prepared_profit_rows(spark, root)
