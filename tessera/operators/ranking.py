@@ -103,6 +103,43 @@ def running_sums(
     return out.drop("_pid", *[f"_o_{c}" for c in sum_cols])
 
 
+def value_ranks(df: DataFrame, value_col: str, group_cols: list[str] | tuple = ()) -> DataFrame:
+    """Where each distinct value stands in its group: ``(group_cols..., value_col, n, before, total)``.
+
+    ``n`` rows hold the value, ``before`` rows a smaller one, ``total`` rows are in the group.  Values are
+    counted first and only then ordered, with their counts as weights, so a value that most rows share is one
+    row like any other and never fills a task.
+    """
+    group_cols = list(group_cols)
+    keys = [*group_cols, value_col]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    ranged = cut_lineage(counts.repartitionByRange(_partitions(df), *keys).withColumn("_pid", F.spark_partition_id()))
+    blocks = ranged.groupBy("_pid", *group_cols).agg(F.sum("n").alias("_n"))
+    whole = Window.partitionBy(*group_cols)
+    earlier = whole.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_pid", *group_cols, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+                           F.sum("_n").over(whole).alias("total"))
+    smaller = Window.partitionBy("_pid", *group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum("n").over(smaller), F.lit(0)))
+    placed = join_null_safe(local, blocks, ["_pid", *group_cols])
+    return placed.select(*keys, "n", (F.col("_local") + F.col("_offset")).alias("before"), "total")
+
+
+def average_ranks(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Each column's values replaced by their 1-based rank in it; equal values share their average rank.
+
+    Nulls must be removed by the caller.  Ranks are looked up by value, where adaptive execution splits a
+    value that very many rows hold.
+    """
+    out = df.select(*[F.col(c).cast("double").alias(f"_v{i}") for i, c in enumerate(cols)])
+    values = out
+    for i, c in enumerate(cols):
+        ranks = value_ranks(values.select(f"_v{i}"), f"_v{i}")
+        ranks = ranks.select(F.col(f"_v{i}").alias("_value"), (F.col("before") + (F.col("n") + 1) / 2).alias(f"_r{i}"))
+        out = out.join(ranks, out[f"_v{i}"] == ranks["_value"]).drop("_value")
+    return out.select(*[F.col(f"_r{i}").alias(c) for i, c in enumerate(cols)])
+
+
 def exact_quantiles(
     df: DataFrame,
     value_col: str,
@@ -112,28 +149,26 @@ def exact_quantiles(
     """Quantiles by linear interpolation between order statistics, per group.
 
     Position ``p * (n - 1)`` (0-based) in ascending order, as in most
-    statistics packages' default.  Only the two order statistics around each
-    position are kept after ranking, so no group is ever collected.
+    statistics packages' default.  Distinct values with their counts give the
+    order statistics on either side of each position, in one aggregation.
     Returns ``group_cols..., p, value``; nulls in ``value_col`` must be removed
     by the caller.
     """
     group_cols = list(group_cols)
     vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-    ranked = rank_within(vals, ["_v"], group_cols, "_r")
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    grid = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
-    wanted = counts.select(*group_cols, "_n", grid)
-    wanted = wanted.withColumn("_pos", F.col("p") * (F.col("_n") - 1))
-    wanted = wanted.withColumn("_lo", F.floor("_pos").cast("long") + 1).withColumn(
-        "_hi", F.ceil("_pos").cast("long") + 1
-    )
-    needed = wanted.select(*group_cols, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r"))
-    needed = needed.dropDuplicates()
-    picked = join_null_safe(ranked, needed, group_cols + ["_r"]).select(*group_cols, "_r", "_v")
-    lo = picked.withColumnRenamed("_r", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picked.withColumnRenamed("_r", "_hi").withColumnRenamed("_v", "_vhi")
-    out = join_null_safe(wanted, lo, group_cols + ["_lo"], "left")
-    out = join_null_safe(out, hi, group_cols + ["_hi"], "left")
-    frac = F.col("_pos") - F.floor("_pos")
-    value = F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))
-    return out.select(*group_cols, "p", F.when(F.col("_n") > 0, value).alias("value"))
+    ranks = value_ranks(vals, "_v", group_cols)
+
+    def statistic(place: Column) -> Column:
+        held = (F.col("before") <= place) & (place < F.col("before") + F.col("n"))
+        return F.max(F.when(held, F.col("_v")))
+
+    aggs = []
+    for i, p in enumerate(probs):
+        at = F.lit(float(p)) * (F.col("total") - 1)
+        aggs += [statistic(F.floor(at)).alias(f"_lo{i}"), statistic(F.ceil(at)).alias(f"_hi{i}"),
+                 F.max(at - F.floor(at)).alias(f"_f{i}")]
+    wide = ranks.groupBy(*group_cols).agg(*aggs)
+    rows = [F.struct(F.lit(float(p)).alias("p"),
+                     (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias("value"))
+            for i, p in enumerate(probs)]
+    return wide.select(*group_cols, F.inline(F.array(*rows)))

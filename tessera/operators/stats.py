@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.distributions import chi2_sf, f_sf
 from tessera.operators.profile import MAX_LEVELS, crosstab
+from tessera.operators.ranking import average_ranks
 from tessera.session import collect_if_small
 
 
@@ -116,16 +118,20 @@ def oneway_anova(df: DataFrame, value: str, factor: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str], method: str = "pearson") -> DataFrame:
     """Long matrix ``(col_a, col_b, r)`` over the given rows; null where a column is constant.
 
-    Uses MLlib's distributed correlation (Spearman ranks ties by their
-    average rank).
+    Spearman's is Pearson's correlation of the columns' ranks, where ties
+    share their average rank.
     """
     spark = df.sparkSession
+    if method == "spearman":
+        df = average_ranks(df, cols).persist(StorageLevel.MEMORY_AND_DISK)
     vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(df.select(*[F.col(c).cast("double") for c in cols]))
-    m = Correlation.corr(vec, "_v", method).collect()[0][0].toArray()
+    m = Correlation.corr(vec, "_v", "pearson").collect()[0][0].toArray()
     ends = vec.agg(*[F.min(F.col(c)).alias(f"a{i}") for i, c in enumerate(cols)], *[F.max(F.col(c)).alias(f"b{i}") for i, c in enumerate(cols)]).first()
     for i in range(len(cols)):
         if ends[f"a{i}"] == ends[f"b{i}"]:
             m[i, :] = m[:, i] = math.nan
+    if method == "spearman":
+        df.unpersist()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
