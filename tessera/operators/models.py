@@ -201,10 +201,14 @@ def score_table(df: DataFrame, pipeline: PipelineModel, spec: FeatureSpec, name:
 
 
 def score_classes(df: DataFrame, pipeline: PipelineModel, spec: FeatureSpec) -> DataFrame:
-    """Like :func:`score_table`, for a saved two-class model: adds ``probability`` of class 1 and ``prediction``."""
+    """Like :func:`score_table`, for a saved two-class model: adds ``probability`` of class 1 and ``prediction``.
+
+    A row is predicted as class 1 from the model's own threshold on.
+    """
     model = pipeline.stages[-1]
-    return _scored(df, pipeline, spec, {"probability": vector_to_array(F.col(model.getProbabilityCol()))[1],
-                                        "prediction": F.col(model.getPredictionCol())})
+    probability = probability_of_one(model.getProbabilityCol())
+    return _scored(df, pipeline, spec, {"probability": probability,
+                                        "prediction": (probability >= F.lit(model.getThreshold())).cast("double")})
 
 
 def _scored(df: DataFrame, pipeline: PipelineModel, spec: FeatureSpec, outputs: dict) -> DataFrame:

@@ -67,3 +67,21 @@ def association_rules(b: DataFrame, support: float = 0.1, confidence: float = 0.
         F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
         F.col("confidence").cast("double"), F.col("lift").cast("double"), F.col("support").cast("double"),
     )
+
+
+def suggested_items(b: DataFrame, basket: str, support: float = 0.1, confidence: float = 0.9) -> DataFrame:
+    """Items that the rules expect in a basket and that it lacks: ``(basket, item, confidence, n_rules)``.
+
+    A rule applies to a basket that holds its whole antecedent but not its consequent; ``confidence`` is the
+    highest among the ``n_rules`` that suggest the item.  Rules are looked up by the antecedent's rarest item,
+    so a basket meets only rules of which it holds that one.
+    """
+    counts = b.select(F.explode("items").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    rules = association_rules(b, support, confidence).select("antecedent", "consequent", "confidence")
+    keyed = rules.select("*", F.explode("antecedent").alias("key")).join(counts, "key")
+    index = keyed.groupBy("antecedent", "consequent", "confidence").agg(F.min_by("key", F.struct("n", "key")).alias("key"))
+    met = b.select(basket, "items", F.explode("items").alias("key")).join(index, "key")
+    holds = F.size(F.array_intersect("antecedent", "items")) == F.size("antecedent")
+    applying = met.where(holds & ~F.array_contains("items", F.col("consequent")))
+    return applying.groupBy(basket, F.col("consequent").alias("item")).agg(
+        F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("n_rules"))

@@ -113,20 +113,23 @@ def to_monthly_series(
     return to_series(df, keys, time_col, value_col, count_col, value_name, count_name, "month", "month")
 
 
+def periods_ahead(period: str, h: Column, grain: str) -> Column:
+    """The period ``h`` periods after another one."""
+    return {
+        "year": F.add_months(period, h * 12),
+        "quarter": F.add_months(period, h * 3),
+        "month": F.add_months(period, h),
+        "week": F.date_add(period, h * 7),
+        "day": F.date_add(period, h),
+    }[grain]
+
+
 def future_periods(s: DataFrame, keys: list[str], period: str = "month", horizon: int = 12,
                    grain: str = "month") -> DataFrame:
     """Rows ``(keys..., step, period)``: the next ``horizon`` periods after each key's last one."""
     last = s.groupBy(*keys).agg(F.max(period).alias("_last"))
     steps = last.select(*keys, "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    h = F.col("step")
-    ahead = {
-        "year": F.add_months("_last", h * 12),
-        "quarter": F.add_months("_last", h * 3),
-        "month": F.add_months("_last", h),
-        "week": F.date_add("_last", h * 7),
-        "day": F.date_add("_last", h),
-    }[grain]
-    return steps.select(*keys, h.cast("int").alias("step"), ahead.alias("period"))
+    return steps.select(*keys, F.col("step").cast("int").alias("step"), periods_ahead("_last", F.col("step"), grain).alias("period"))
 
 
 def rolling_stats(s: DataFrame, keys: list[str], value: str, period: str = "month", n: int = 12) -> DataFrame:
@@ -228,7 +231,7 @@ def seasonal_decompose(
         *keys, period, value,
         F.when(F.count(x).over(wc) == 2 * half + 1, trend).alias("trend"),
         F.count(F.lit(1)).over(w_all).alias("_len"),
-        F.month(period).alias("_pos"),
+        ((F.row_number().over(_w(keys, period)) - 1) % m).alias("_pos"),
     ).where(F.col("_len") >= min_length)
     raw = staged.groupBy(*keys, "_pos").agg(F.avg(F.col(value) - F.col("trend")).alias("_raw"))
     idx = raw.select(*keys, "_pos", (F.col("_raw") - F.avg("_raw").over(Window.partitionBy(*keys))).alias("seasonal"))
@@ -252,7 +255,8 @@ def acf(s: DataFrame, keys: list[str], value: str, period: str = "month", lags:
     staged = staged.select(*keys, "_d", *leads)
     agg = staged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("_d") * F.col("_d")).alias("_den"),
+        # Rounding leaves a constant series with tiny deviations, so its ends are compared, not their sum.
+        F.when(F.min("_d") < F.max("_d"), F.sum(F.col("_d") * F.col("_d"))).alias("_den"),
         *[F.sum(F.col("_d") * F.col(f"_l{k}")).alias(f"_s{k}") for k in range(1, lags + 1)],
     )
     cells = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"_s{k}").alias("_num")) for k in range(1, lags + 1)])
@@ -282,7 +286,7 @@ def ar1_fit(s: DataFrame, keys: list[str], value: str, period: str = "month") ->
         F.max(period).alias("last_period"),
         F.regr_slope("_y", "_x").alias("_phi"),
         F.regr_intercept("_y", "_x").alias("_c"),
-        F.regr_sxx("_y", "_x").alias("_sxx"),
+        F.when(F.min("_x") < F.max("_x"), F.regr_sxx("_y", "_x")).otherwise(0.0).alias("_sxx"),
         F.regr_syy("_y", "_x").alias("_syy"),
         F.regr_sxy("_y", "_x").alias("_sxy"),
     )

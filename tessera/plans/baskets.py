@@ -24,6 +24,11 @@ def association_rules(spark: SparkSession, root: str) -> DataFrame:
     return patterns.association_rules(order_baskets(spark, root), support=0.1, confidence=0.9)
 
 
+def basket_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Items that the rules of confidence 0.9 or more expect in an order's basket and that it lacks."""
+    return patterns.suggested_items(order_baskets(spark, root), "order_id", support=0.1, confidence=0.9)
+
+
 def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Negative, neutral and positive shares and the 0..1 compound score of every review."""
     reviews = read_table(spark, root, "reviews").select("review_id", "text")
@@ -94,3 +99,13 @@ SELECT review_id,
   CASE WHEN is_null THEN NULL ELSE (ss / sqrt(ss * ss + 15) + 1) / 2 END AS compound
 FROM p
 """
+
+
+BASKET_SUGGESTIONS_SQL = f"""
+WITH baskets AS (SELECT order_id, list(DISTINCT lower(regexp_replace(item, '^\\s+|\\s+$', '', 'g'))) AS items
+                 FROM basket_lines WHERE item IS NOT NULL GROUP BY order_id)
+SELECT order_id, consequent AS item, max(confidence) AS confidence, count(*) AS n_rules
+FROM baskets, ({ASSOCIATION_RULES_SQL}) rules
+WHERE list_has_all(items, antecedent) AND NOT list_contains(items, consequent)
+GROUP BY order_id, consequent
+"""

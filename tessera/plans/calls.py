@@ -15,9 +15,10 @@ from tessera.functions.columns import all_valid, split_label
 from tessera.operators import evaluation as ev
 from tessera.operators import profile, stats
 from tessera.operators.features import FeatureSpec, formula_frame, infer_spec, training_levels
-from tessera.operators.models import fit_classification, importances, prepare_rows, probability_of_one
+from tessera.operators.models import fit_classification, importances, prepare_rows, probability_of_one, score_classes
+from tessera.operators.scoring import spec_from_pipeline
 from tessera.session import run_folder
-from tessera.sources.io import read_table, save_model, write_artifact
+from tessera.sources.io import load_model, read_table, save_model, write_artifact
 
 CALL_PREDICTORS = ["age", "job", "marital", "education", "balance", "housing", "loan", "contact", "month",
                    "duration", "campaign", "poutcome"]
@@ -116,6 +117,27 @@ def logistic_subscription_report(spark: SparkSession, root: str) -> DataFrame:
     return ev.binary_summary(scored, "label", "p1", "predicted")
 
 
+def subscription_call_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Every bank call classified at the threshold that gives the logistic model its best F1 on training calls.
+
+    The threshold is set on the fitted model and saved with it.  Calls without an answer are scored too; one
+    with a missing or unseen client attribute has no probability.  Confusion counts of the test calls are
+    written to the run folder.
+    """
+    _, fit, scored = _classification_job(spark, root, "logistic", iters=5, reg=0.1, l1=1.0)
+    threshold = ev.apply_best_threshold(fit.model, scored.where("split = 'train'"), "p1")
+    folder = run_folder(spark, "subscription_scoring")
+    model = load_model(save_model(fit.pipeline, os.path.join(folder, "model")))
+    calls = distinct_calls(spark, root, ["y", *CALL_PREDICTORS])
+    label = F.when(F.col("y").isNotNull(), (F.col("y") == "yes").cast("double"))
+    every = score_classes(calls, model, spec_from_pipeline(model)).select(
+        "contact_id", split_label("contact_id", 40, 0.8).alias("split"), label.alias("label"), "probability",
+        F.lit(threshold).alias("threshold"), "prediction")
+    test = every.where("split = 'test' and label is not null and prediction is not null")
+    write_artifact(ev.confusion_counts(test), folder, "logistic", "_test_confusion")
+    return every
+
+
 def forest_subscription(spark: SparkSession, root: str) -> DataFrame:
     """10-tree random forest classifier of subscription: AUC and accuracy by split."""
     _, fit, scored = _classification_job(spark, root, "forest", trees=10)

@@ -9,20 +9,27 @@ taken from ``posted_at``.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.distributions import f_sf_col
 from tessera.operators import forecasting as fc
 from tessera.operators import series as ts
+from tessera.operators import smoothing as sm
 from tessera.operators.upsert import day_batches
-from tessera.session import run_folder
-from tessera.sources.io import read_table
+from tessera.session import cut_lineage, run_folder
+from tessera.sources.io import read_table, write_artifact
 from tessera.streaming.rollup import branch_totals
 
 KEY = "branch"
 HORIZON = 12
 SEASON = 12
+SMOOTHING_WEIGHTS = (0.3, 0.1, 0.2)  # of level, trend and season
+TREND_DAMPING = 0.9
+SEASON_OF_GRAIN = {"year": 1, "quarter": 4, "week": 52, "day": 365}
 
 
 def distinct_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -167,20 +174,51 @@ def unit_root_tests(spark: SparkSession, root: str) -> DataFrame:
 def series_forecast(spark: SparkSession, root: str) -> DataFrame:
     """12-month forecasts by automatic exponential smoothing (level, additive yearly season).
 
-    The chosen alpha and gamma come with every row of
-    ``forecasting.smoothing_forecasts``; this job returns the forecasts.
+    The alpha and gamma chosen for each branch are written to the run folder.
     """
-    out = fc.smoothing_forecasts(_series(spark, root), KEY, "amount", "month", HORIZON, SEASON)
-    return out.select(KEY, "period", "forecast", "status")
+    series = _series(spark, root)
+    write_artifact(sm.smoothing_parameters(series, [KEY], m=SEASON), run_folder(spark, "series_forecast"), "smoothing", "_weights")
+    return sm.smoothing_forecasts(series, [KEY], horizon=HORIZON, m=SEASON).select(KEY, "period", "forecast", "status")
 
 
 def smoothing_forecast(spark: SparkSession, root: str) -> DataFrame:
     """12-month forecasts with given weights: additive trend and yearly season."""
-    out = fc.smoothing_forecasts(_series(spark, root), KEY, "amount", "month", HORIZON, SEASON,
-                                 alpha=0.3, beta=0.1, gamma=0.2)
+    out = sm.smoothing_forecasts(_series(spark, root), [KEY], horizon=HORIZON, m=SEASON, design=sm.Design(trend=sm.ADDITIVE),
+                                 weights=SMOOTHING_WEIGHTS)
     return out.select(KEY, "period", "forecast", "status")
 
 
+def custom_smoothing_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """12-month forecasts with given weights under every design of trend and season.
+
+    A trend is damped where the design has no season.  Branches with a month of 0 or less have no forecast
+    under a multiplicative design.
+    """
+    series = cut_lineage(_series(spark, root))
+    parts = []
+    for trend, season in product((sm.NONE, sm.ADDITIVE, sm.MULTIPLICATIVE), repeat=2):
+        design = sm.Design(trend, season, TREND_DAMPING if trend != sm.NONE and season == sm.NONE else 1.0)
+        out = sm.smoothing_forecasts(series, [KEY], horizon=HORIZON, m=SEASON, design=design, weights=SMOOTHING_WEIGHTS)
+        parts.append(out.select(KEY, F.lit(trend).alias("trend"), F.lit(season).alias("season"), "period", "forecast", "status"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def grain_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The next 12 years, quarters, weeks and days of each branch by automatic exponential smoothing.
+
+    Payments are added up by day once; the coarser series come from the days.  Years have no season.
+    """
+    days = ts.to_series(distinct_entries(spark, root), [KEY], "posted_at", "amount", grain="day", period_name="day")
+    days = cut_lineage(days.select(KEY, F.timestamp_seconds(F.unix_date("day") * 86_400).alias("at"), "amount"))
+    parts = []
+    for grain, m in SEASON_OF_GRAIN.items():
+        series = ts.to_series(days, [KEY], "at", "amount", grain=grain, period_name="period")
+        design = sm.Design(season=sm.NONE if m == 1 else sm.ADDITIVE)
+        out = sm.smoothing_forecasts(series, [KEY], period="period", horizon=HORIZON, m=m, design=design, grain=grain)
+        parts.append(out.select(KEY, F.lit(grain).alias("grain"), "period", "forecast", "status"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _ar1(spark: SparkSession, root: str) -> DataFrame:
     return ts.ar1_fit(_series(spark, root), [KEY], "amount", "month")
 
@@ -188,10 +226,12 @@ def _ar1(spark: SparkSession, root: str) -> DataFrame:
 def ar1_forecast(spark: SparkSession, root: str) -> DataFrame:
     """ARIMA(1,0,0) with a constant per branch, by conditional least squares; 12 months ahead.
 
-    Every row carries the order used, ``(1,0,0)``, through ``phi`` and
-    ``const``; a branch that cannot be fitted gives one ``cannot_fit`` row.
+    A branch that cannot be fitted gives one ``cannot_fit`` row.  The order
+    used for each branch is written to the run folder.
     """
-    fit = _ar1(spark, root)
+    fit = cut_lineage(_ar1(spark, root))
+    orders = fit.select(KEY, F.when(F.col("ok"), "(1,0,0)").alias("arima_order"))
+    write_artifact(orders, run_folder(spark, "ar1_forecast"), "ar1", "_orders")
     ok = fit.where("ok").select(KEY, "last_period", "last_value", "phi", "const",
                                 F.explode(F.sequence(F.lit(1), F.lit(HORIZON))).alias("h"))
     ok = ok.select(
@@ -374,7 +414,7 @@ FROM (SELECT DISTINCT * FROM collections) WHERE posted_at IS NOT NULL GROUP BY 1
 
 def smoothing_parameters(spark: SparkSession, root: str) -> DataFrame:
     """The alpha and gamma chosen per branch by the automatic smoothing search, with their one-step SSE."""
-    return fc.smoothing_parameters(_series(spark, root), KEY, "amount", "month", SEASON)
+    return sm.smoothing_parameters(_series(spark, root), [KEY], m=SEASON)
 
 
 def weekly_collection_series(spark: SparkSession, root: str) -> DataFrame:
@@ -440,7 +480,7 @@ def forecast_holdout_accuracy(spark: SparkSession, root: str, holdout: int = HOR
     history = marked.where(F.col("_back") > holdout).drop("_back")
     actual = marked.where(F.col("_back") <= holdout).select(KEY, F.col("month").alias("period"),
                                                            F.col("amount").alias("actual"))
-    smooth = fc.smoothing_forecasts(history, KEY, "amount", "month", holdout, SEASON).where("status = 'ok'")
+    smooth = sm.smoothing_forecasts(history, [KEY], horizon=holdout, m=SEASON).where("status = 'ok'")
     smooth = smooth.select(KEY, "period", "forecast", F.lit("smoothing").alias("method"))
     fit = ts.ar1_fit(history, [KEY], "amount", "month").where("ok")
     ar = fit.select(KEY, "last_period", "last_value", "phi", "const",

@@ -60,3 +60,15 @@ def test_call_screening_laws(spark, sf001):
     assert sum(r["importance"] for r in rows.values()) == pytest.approx(1.0)
     top2 = sorted(rows.values(), key=lambda r: -r["importance"])[:2]
     assert "duration" in {r["feature"] for r in top2}
+
+
+def test_threshold_of_best_training_f1_is_on_the_saved_model(spark, sf0001):
+    rows = calls.subscription_call_scoring(spark, sf0001).toPandas()
+    assert len(rows) == rows["contact_id"].nunique() == calls.distinct_calls(spark, sf0001).count()
+    known = rows[(rows["split"] == "train") & rows["label"].notna() & rows["probability"].notna()]
+    best = max(((2 * (at & (known["label"] == 1)).sum() / (at.sum() + known["label"].sum()), t)
+                for t in known["probability"].unique() for at in [known["probability"] >= t]))
+    assert set(rows["threshold"]) == {best[1]}
+    scored = rows[rows["probability"].notna()]
+    assert ((scored["probability"] >= best[1]) == (scored["prediction"] == 1)).all()
+    assert rows.loc[rows["probability"].isna(), "prediction"].isna().all()

@@ -42,6 +42,7 @@ CASES = [
     (collections.forecast_intervals, collections.FORECAST_INTERVALS_SQL),
     (baskets.frequent_item_sets, baskets.FREQUENT_ITEM_SETS_SQL),
     (baskets.association_rules, baskets.ASSOCIATION_RULES_SQL),
+    (baskets.basket_suggestions, baskets.BASKET_SUGGESTIONS_SQL),
     (baskets.review_sentiment, baskets.REVIEW_SENTIMENT_SQL),
 ]
 
