@@ -4,8 +4,10 @@ A text is the set of its five-word shingles. Texts with equal sets are one class
 cost nothing further. A class is posted under coordinates of its signature and their values; classes in
 the same list are compared by whole signatures, and those with enough equal coordinates are connected.
 Each cluster so connected is then compared on full shingle sets, and only links confirmed there count.
-Long lists and large clusters are cut into blocks, and every two blocks meet in a task of their own, so no
-task holds more than two blocks. Tasks report which members hang together, never all pairs.
+Long lists are cut into blocks, and every two blocks meet in a task of their own, so no task holds more than
+two blocks. In a large cluster, each block of texts first meets some representatives of the whole cluster.
+Texts that hang together by then need no further comparison with each other; only the rest meets every block.
+Tasks report which members hang together, never all pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ POSTED = np.array([(k, (k + a) % 63, (k + b) % 63) for a, b in ((21, 42), (10, 3
 #: Rows in a block of texts, and in a block of signatures, which are much smaller.
 BLOCK = 256
 BRIEF_BLOCK = 1024
+#: Members of a large cluster that all others are compared with first, on average.
+REPRESENTATIVES = 64
 _KEYS = np.random.default_rng(20).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -101,6 +105,42 @@ def _in_blocks(rows: DataFrame, group: str, member: str, block: int) -> DataFram
     return rows.join(large, rows[group] == large["of"], "left").select(group, pair, *[c for c in rows.columns if c != group])
 
 
+def _with_representatives(members: DataFrame) -> DataFrame:
+    """Add `pair`, the block of each member; in clusters above one block, some members are in all of them."""
+    sizes = members.groupBy(F.col("cluster").alias("of")).agg(F.count(F.lit(1)).alias("n"))
+    large = cut_lineage(sizes.where(F.col("n") > BLOCK).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))
+    joined = members.join(large, F.col("cluster") == F.col("of"), "left")
+    h = F.xxhash64("class")
+    own = F.array(F.coalesce(F.pmod(h, F.col("blocks")), F.lit(0)).cast("long"))
+    stands = F.pmod(F.shiftright(h, 20), F.ceil(F.col("n") / REPRESENTATIVES)) == 0
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
+    return joined.select("cluster", F.explode(F.when(stands, every).otherwise(own)).alias("pair"), "id", "class")
+
+
+def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The comparisons left in clusters above one block: members by two blocks that meet, `pair`.
+
+    Most members of a cluster hang together with its representatives, in one main part. Two blocks of that part
+    need not meet.
+    """
+    sizes = members.groupBy(F.col("cluster").alias("of")).agg(F.count(F.lit(1)).alias("n"))
+    large = members.join(cut_lineage(sizes.where(F.col("n") > BLOCK)), F.col("cluster") == F.col("of")).select("cluster", "id", "class")
+    parts = connected_components(links)
+    placed = cut_lineage(large.join(parts, F.col("class") == F.col("node"), "left").select(
+        "cluster", "id", "class", F.coalesce("component", "class").alias("part")))
+    counts = placed.groupBy("cluster", "part").agg(F.count(F.lit(1)).alias("n"))
+    main = counts.groupBy(F.col("cluster").alias("of")).agg(
+        F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("n_main"), (F.sum("n") - F.max("n")).alias("n_rest"))
+    main = cut_lineage(main.where("n_rest > 0"))
+    first, rest = F.ceil(F.col("n_main") / BLOCK), F.ceil(F.col("n_rest") / BLOCK)
+    h, in_main = F.xxhash64("class"), F.col("part") == F.col("main")
+    own = F.when(in_main, F.pmod(h, first)).otherwise(first + F.pmod(h, rest)).cast("long")
+    others = F.sequence(F.when(in_main, first).otherwise(F.lit(0)).cast("long"), (first + rest - 1).cast("long"))
+    numbered = placed.join(main, F.col("cluster") == F.col("of")).select("cluster", "id", "class", own.alias("own"), others.alias("others"), (first + rest).alias("blocks"))
+    pair = F.transform("others", lambda b: (F.least(b, F.col("own")) * F.col("blocks") + F.greatest(b, F.col("own"))).cast("long"))
+    return numbered.select("cluster", F.explode(pair).alias("pair"), "id", "class")
+
+
 def _links(rows: DataFrame, group: str, member: str, linked) -> DataFrame:
     """Links `u, v` that connect what `linked` connects among the rows of each group and pair of blocks."""
 
@@ -113,7 +153,9 @@ def _links(rows: DataFrame, group: str, member: str, linked) -> DataFrame:
                 if len(hanging):
                     yield pa.record_batch([pa.array(members[hanging]), pa.array(members[first[hanging]])], ["u", "v"])
 
-    dealt = rows.repartition(group, "pair").sortWithinPartitions(group, "pair")
+    # A stated number of tasks: the work is in comparing, so few bytes must not mean few tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.repartition(tasks, group, "pair").sortWithinPartitions(group, "pair")
     return dealt.mapInArrow(found, "u long, v long").distinct()
 
 
@@ -167,8 +209,7 @@ def group_near_duplicates(
         lists = _in_blocks(lists, "list", "class", BRIEF_BLOCK)
         clusters = connected_components(_links(lists, "list", "class", alike))
 
-    members = classes.join(clusters, F.col("class") == F.col("node")).select("id", "class", F.col("component").alias("cluster"))
-    members = _in_blocks(cut_lineage(members), "cluster", "class", BLOCK)
+    members = cut_lineage(classes.join(clusters, F.col("class") == F.col("node")).select("id", "class", F.col("component").alias("cluster")))
 
     def confirmed(table: pa.Table) -> np.ndarray:
         sets = [shingle_set(t.lower(), words) for t in table.column("text").to_pylist()]
@@ -176,8 +217,10 @@ def group_near_duplicates(
         right = np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64) == table.column("class").to_numpy()
         return similar(sets, percent) & right & right[:, None]
 
-    compared = rows.join(members, "id").select("cluster", "pair", "class", "text")
-    components = connected_components(_links(compared, "cluster", "class", confirmed))
+    compare = lambda dealt: _links(rows.join(dealt, "id").select("cluster", "pair", "class", "text"), "cluster", "class", confirmed)
+    links = cut_lineage(compare(_with_representatives(members)))
+    links = links.union(compare(_unsettled(members, links)))
+    components = connected_components(links)
 
     placed = sketches.drop("signature").join(components, F.col("class") == F.col("node"), "left")
     placed = placed.withColumn("component", F.when(F.col("id").isNotNull(), F.coalesce("component", "class"))).drop("node")
