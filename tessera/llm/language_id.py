@@ -100,6 +100,7 @@ class Transitions:
 class CrossParser:
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
+        self.bits = np.log2([max(2, len(samples[name])) for name in self.languages])  # of a place in each sample
         letters = sorted(set("".join(samples.values())) - {" "})
         self.codes = np.full(0x110000, _SPACE, np.int32)
         self.codes[[i for i in range(0x110000) if chr(i).isalpha()]] = _OTHER
@@ -136,31 +137,43 @@ class CrossParser:
         return letters, np.array(counts)
 
     def identify(self, texts: list[bytes]) -> list[tuple[str, float]]:
-        """Language of fewest phrases (the first by name in a tie), and its weight against the others."""
+        """Language of fewest bits in phrases (the first by name in a tie), and its weight against the others."""
         letters, counts = self.phrases(texts)
+        counts = counts * self.bits[:, None]
         best = counts.argmin(axis=0)
-        weights = 1 / np.exp2(counts.min(axis=0) - counts.astype(float)).sum(axis=0)
+        weights = 1 / np.exp2(counts.min(axis=0) - counts).sum(axis=0)
         return [(self.languages[b], w) if n else (UNKNOWN, 0.0) for n, b, w in zip(letters, best, weights.tolist(), strict=True)]
 
 
+def equal_shares(texts: list[str], size: int) -> str:
+    """The starts of all texts, joined to `size` characters or fewer. Each has the same share, or all of a shorter text."""
+    left, shares = size, {}
+    for place, at in enumerate(sorted(range(len(texts)), key=lambda i: len(texts[i]))):
+        shares[at] = min(len(texts[at]), left // (len(texts) - place))
+        left -= shares[at]
+    return " ".join(texts[at][: shares[at]] for at in range(len(texts)))[:size]
+
+
 class LanguageId:
     """Learns from labelled texts and names the language of any text.
 
-    Rows with a null text, label or key teach nothing. The sample takes at most 64 documents of each label,
-    chosen by the hash of the key, and their first 20,000 characters together. Without a labelled row
-    every text is `und`.
+    Rows with a null text, label or key teach nothing. The sample takes up to 64 documents of each label, those
+    whose key has the lowest hash, and 20,000 characters of them, in equal shares. Without a labelled row every
+    text is `und`. Repeated rows count as often as they occur. Other columns, whatever their names, are ignored.
     """
 
     def __init__(self, labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id"):
         bound_batches(labelled.sparkSession)
-        usable = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-        keys = sampled_keys(usable, SAMPLE_DOCS, key, [label])
-        rows = usable.join(F.broadcast(keys), F.col(key) == F.col("sampled")).select(label, text, key)
-        samples: dict[str, str] = {}
-        for name, sample, _ in sorted(rows.collect(), key=lambda row: (row[0], row[2], row[1])):
-            if len(so_far := samples.get(name, "")) < SAMPLE_CHARS:
-                samples[name] = (so_far + " " + normalised(sample[:SAMPLE_CHARS]))[:SAMPLE_CHARS]
-        samples = {name: sample for name, sample in samples.items() if sample.strip()}
+        usable = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(
+            F.col(label).alias("label"), F.col(key).alias("key"), F.col(text).alias("text"))
+        keys = sampled_keys(usable, SAMPLE_DOCS, "key", "label")
+        # Texts are cut where they lie. Each may fill in for others that are short.
+        cut = F.substring("text", F.lit(1), F.ceil(4 * SAMPLE_CHARS / F.col("n")).cast("int")).alias("text")
+        rows = usable.join(F.broadcast(keys), F.col("key") == F.col("sampled")).select("label", "key", cut)
+        texts: dict[str, list[str]] = {}
+        for name, _, sample in sorted(rows.collect()):
+            texts.setdefault(name, []).append(normalised(sample))
+        samples = {name: sample for name, own in texts.items() if (sample := equal_shares(own, SAMPLE_CHARS)).strip()}
         self.languages = sorted(samples)
         self._parser = Shared(labelled.sparkSession, CrossParser, samples)
 

@@ -218,12 +218,12 @@ def sanitise(documents: DataFrame) -> DataFrame:
     found = find_personal_data(documents).dropDuplicates(["doc_id", "text_hash"]).select(
         F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.col("words").alias("disclosing"))
     rows = documents.select(F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row"))
-    joined = rows.join(found, _same_text("row.doc_id", F.xxhash64("row.text")), "left")
-    text = F.col("row.text")
+    joined = rows.join(found, _same_text("row.doc_id", F.xxhash64("row.text")), "left").select("row", "disclosing", F.col("row.text").alias("text"))
+    text = F.col("text")
     for kind in PATTERNS:
-        text = _masked(text, kind)
+        joined = joined.withColumn("text", _masked(text, kind))
     for mask, holds in (("", lambda w: w["bits"] <= REMOVE_BITS), ("<word>", lambda w: w["bits"] > REMOVE_BITS)):
         words = F.array_distinct(F.transform(F.filter("disclosing", holds), lambda w: w["word"]))
         pattern = F.concat(F.lit(f"(?<!<){WORD_START}(?:"), F.concat_ws("|", words), F.lit(f"){WORD_END}"))
-        text = F.when(F.size(words) > 0, F.regexp_replace(text, pattern, F.lit(mask))).otherwise(text)
+        joined = joined.withColumn("text", F.when(F.size(words) > 0, F.regexp_replace(text, pattern, F.lit(mask))).otherwise(text))
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sampled_keys(labelled: DataFrame, size: int, key: str, by: list[str]) -> DataFrame:
-    """At most ``size`` keys of each group of ``by``: of ``size`` hash buckets, the lowest hash of each.
+def sampled_keys(labelled: DataFrame, size: int, key: str, by: str | None = None) -> DataFrame:
+    """The ``size`` keys of lowest hash, of each value of ``by`` if given; all of them where there are no more.
 
-    Every row takes part, the choice depends on keys alone, and no group passes through one task. Null keys
-    are left out. The column is named ``sampled``.
+    The choice depends on keys alone, and tasks pass on no more than the lowest hashes of their own rows. Null
+    keys are left out. Columns: ``sampled``, and ``n``, how many keys were chosen beside it.
     """
-    rows = labelled.where(F.col(key).isNotNull()).select(*by, F.col(key).alias("sampled"), F.xxhash64(key, F.lit("sample")).alias("h"))
-    lowest = rows.groupBy(*by, F.pmod("h", F.lit(size)).alias("bucket")).agg(F.min_by("sampled", "h").alias("sampled"))
-    return lowest.select("sampled")
+    rows = labelled.where(F.col(key).isNotNull()).select(
+        (F.col(by) if by else F.lit(0)).alias("by"), F.col(key).alias("sampled"), F.xxhash64(key, F.lit("sample")).alias("h"))
+    if by is None:
+        lowest = rows.orderBy("h", "sampled").limit(size)
+    else:
+        lowest = rows.withColumn("place", F.row_number().over(Window.partitionBy("by").orderBy("h", "sampled"))).where(F.col("place") <= size)
+    return lowest.select("sampled", F.count(F.lit(1)).over(Window.partitionBy("by")).alias("n")).distinct()

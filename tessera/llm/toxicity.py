@@ -35,7 +35,9 @@ IDENTITY_TERMS = (
 )
 _SWAP = {term: line[(i + 1) % len(line)] for line in IDENTITY_TERMS for i, term in enumerate(line)}
 
+#: Bounds of the sample that the model is fitted to.
 SAMPLE_DOCS = 8192
+SAMPLE_CHARS = 20_000
 MIN_DOCS = 5
 #: Words enter the model if their share differs between the labels by so many standard errors.
 MIN_EVIDENCE = 4.0
@@ -102,16 +104,17 @@ class WordModel:
 class Toxicity:
     """Learns from ``labels`` (key and 0/1 label) of ``docs``, and scores any text.
 
-    At most 8,192 labelled documents, chosen by the hash of the key, are used. Labels that are null or have
-    no text teach nothing; with labels of one kind only, every text gets that label's score.
+    Up to 8,192 labelled documents are used, those whose key has the lowest hash, and of each its first 20,000
+    characters. Labels that are null or have no text teach nothing; with labels of one kind only, every text
+    gets that label's score. Repeated labels and documents count as often as they occur. Other columns, whatever
+    their names, are ignored.
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id"):
         bound_batches(docs.sparkSession)
-        known = labels.where(F.col(label).isNotNull())
-        keys = sampled_keys(known, SAMPLE_DOCS, key, [])
-        chosen = known.join(F.broadcast(keys), F.col(key) == F.col("sampled")).select("sampled", F.col(label).alias("label"))
-        texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull())
+        known = labels.where(F.col(label).isNotNull()).select(F.col(key).alias("key"), F.col(label).alias("label"))
+        chosen = known.join(F.broadcast(sampled_keys(known, SAMPLE_DOCS, "key")), F.col("key") == F.col("sampled")).select("sampled", "label")
+        texts = docs.select(F.col(key).alias("id"), F.substring(text, 1, SAMPLE_CHARS).alias("text")).where(F.col("text").isNotNull())
         rows = sorted(texts.join(F.broadcast(chosen), F.col("id") == F.col("sampled")).select("id", "text", "label").collect())
         self.weights, self.bias = fit_weights([r.text for r in rows], [int(r.label) for r in rows])
         self._model = Shared(docs.sparkSession, WordModel, self.weights, self.bias)
