@@ -20,10 +20,17 @@ from tessera.llm.source_mix import mixed_documents
 from tessera.llm.texts import write_down
 from tessera.session import run_folder
 
-#: Column of row numbers, from the first stage until near-duplicates are gone.
+#: Name of the column of row numbers, from the first stage until near-duplicates are gone. If documents have
+#: such a column, the name is longer by underscores.
 ROW = "row_number"
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    while name in taken:
+        name += "_"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be told; those that are null or have no letter go.
 
@@ -32,23 +39,27 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """
     model = LanguageId(docs)
     known = docs.where(model.identify(F.col("text"))["lang_pred"] != UNKNOWN) if model.languages else docs
-    return known.withColumn(ROW, F.monotonically_increasing_id())
+    return known.withColumn(free_name(ROW, docs.columns), F.monotonically_increasing_id())
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the long lines that five or more of them hold, but for the last that does."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    lines = drop_repeated_lines(docs, carry=others).withColumnRenamed("kept_text", "text")
-    return lines.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    # Other columns travel in one, so that none clashes with those that the lines bring.
+    rows = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = rows.withColumn("row", F.col("row").dropFields("_", "text"))
+    lines = drop_repeated_lines(rows, carry=["row"])
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return lines.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates, that with the least id; one without an id only if none has any."""
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    row = max((c for c in docs.columns if c.rstrip("_") == ROW), key=len)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row)
     groups = group_near_duplicates(docs.select(place.alias("place"), "text"), key="place")
     # Written down, so that Spark knows how many there are before it decides whether to shuffle the texts.
-    kept = write_down(groups.where("kept").select(f"place.{ROW}"))
-    return docs.join(kept, ROW, "left_semi").drop(ROW)
+    kept = write_down(groups.where("kept").select(f"place.{row}"))
+    return docs.join(kept, row, "left_semi").drop(row)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -75,7 +86,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents below ``root``; their tables are written to the shared work folder."""
+    """Apply all stages to the documents below ``root``; their tables are written to the shared work folder.
+
+    Further columns, whatever their names, stay until the last stage. Repeated rows are near-duplicates of each
+    other, so one of them stays. Rows with a null id are kept apart like any others.
+    """
     docs, folder = documents(spark, root), run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
