@@ -2,13 +2,13 @@
 
 Cross-validation and penalty sweeps fit the same linear model on many row
 subsets and penalties.  Every such fit depends on the rows only through
-their count, sums, Gram matrix ``X'X``, ``X'y`` and ``y'y``.  One pass
-computes those statistics per group (a fold, a split): each partition sums
-its own rows in ``mapInPandas`` and the partial sums are added per group in
-``applyInPandas``, so what reaches the driver is a few matrices of
-feature-count size per group, whatever the row count.  The fits themselves
-then solve feature-sized problems on the driver: ridge in closed form, lasso
-by coordinate descent on the Gram matrix.
+their count, means and centred cross-products.  One pass computes those per
+group (a fold, a split): each partition sums up its own rows, and the partial
+results are merged in a tree, a few matrices at a time.  What reaches the
+driver is one matrix of feature-count size per group, whatever the row count.
+The fits themselves then solve feature-sized problems on the driver: ridge in
+closed form, lasso by coordinate descent.  Since products are centred before
+they are added up, columns far from zero lose no digits.
 
 Objectives (n rows, population standard deviations ``s_j`` of the features
 and ``s_y`` of the label over the fitting rows, intercept not penalised):
@@ -21,113 +21,114 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import collect_if_small, ship_library
+from tessera.session import collect_if_small, cut_lineage, ship_library
+
+
+#: Partial results that one task merges at once, for each group.
+MERGED_AT_ONCE = 16
 
 
 @dataclass
 class Moments:
-    """Sufficient statistics of a set of rows for least squares with an intercept."""
+    """Count, means and centred cross-products of a set of rows, for least squares with an intercept."""
 
     n: float
-    sx: np.ndarray
-    sy: float
+    mx: np.ndarray
+    my: float
+    sxx: np.ndarray
+    sxy: np.ndarray
     syy: float
-    xtx: np.ndarray
-    xty: np.ndarray
 
     def __add__(self, o: "Moments") -> "Moments":
-        return Moments(self.n + o.n, self.sx + o.sx, self.sy + o.sy, self.syy + o.syy, self.xtx + o.xtx,
-                       self.xty + o.xty)
-
-    def __sub__(self, o: "Moments") -> "Moments":
-        return Moments(self.n - o.n, self.sx - o.sx, self.sy - o.sy, self.syy - o.syy, self.xtx - o.xtx,
-                       self.xty - o.xty)
+        n = self.n + o.n
+        if not n:
+            return self
+        dx, dy, share = o.mx - self.mx, o.my - self.my, self.n * o.n / n
+        return Moments(n, self.mx + dx * (o.n / n), self.my + dy * (o.n / n), self.sxx + o.sxx + share * np.outer(dx, dx),
+                       self.sxy + o.sxy + share * dy * dx, self.syy + o.syy + share * dy * dy)
 
     @staticmethod
     def zero(d: int) -> "Moments":
-        return Moments(0.0, np.zeros(d), 0.0, 0.0, np.zeros((d, d)), np.zeros(d))
+        return Moments(0.0, np.zeros(d), 0.0, np.zeros((d, d)), np.zeros(d), 0.0)
+
+    @staticmethod
+    def of(x: np.ndarray, y: np.ndarray) -> "Moments":
+        mx, my = x.mean(axis=0), float(y.mean())
+        cx, cy = x - mx, y - my
+        return Moments(float(len(y)), mx, my, cx.T @ cx, cx.T @ cy, float(cy @ cy))
+
+    def row(self) -> dict:
+        return {"n": self.n, "my": self.my, "syy": self.syy, "mx": self.mx.tolist(), "sxy": self.sxy.tolist(),
+                "sxx": self.sxx.ravel().tolist()}
+
+    @staticmethod
+    def from_row(r) -> "Moments":
+        d = len(r["mx"])
+        return Moments(float(r["n"]), np.array(r["mx"]), float(r["my"]), np.array(r["sxx"]).reshape(d, d), np.array(r["sxy"]), float(r["syy"]))
 
     def sse(self, w: np.ndarray, b: float) -> float:
         """Sum of squared residuals of ``y - x w - b`` over these rows."""
-        return float(self.syy - 2 * b * self.sy - 2 * w @ self.xty + 2 * b * w @ self.sx + w @ self.xtx @ w
-                     + self.n * b * b)
+        off = self.my - float(w @ self.mx) - b
+        return float(self.syy - 2 * w @ self.sxy + w @ self.sxx @ w + self.n * off * off)
 
     def r2(self, w: np.ndarray, b: float) -> float | None:
         """R² about these rows' own mean; None when the label is constant or there are no rows."""
-        if self.n <= 0:
-            return None
-        ss = self.syy - self.sy * self.sy / self.n
-        return None if ss <= 0 else 1.0 - self.sse(w, b) / ss
+        return None if self.n <= 0 or self.syy <= 0 else 1.0 - self.sse(w, b) / self.syy
 
 
 def moments_by_group(df: DataFrame, label: str, group_cols: list[str], features: str = "features",
                      max_groups: int = 10_000) -> dict[tuple, Moments]:
-    """Per group of ``group_cols``: count, sums, ``X'X``, ``X'y`` and ``y'y`` of the rows."""
+    """The :class:`Moments` of the rows of each group of ``group_cols``."""
     spark = df.sparkSession
     ship_library(spark)
     rows = df.select(*group_cols, F.col(label).cast("double").alias("_y"), vector_to_array(features).alias("_x"))
-    schema = ", ".join([f"{c} {t}" for c, t in rows.select(*group_cols).dtypes] + [
-        "n double", "sy double", "syy double", "sx array<double>", "xty array<double>", "xtx array<double>"])
+    parts = ["n", "my", "syy", "mx", "sxy", "sxx"]
+    schema = ", ".join([*[f"{c} {t}" for c, t in rows.select(*group_cols).dtypes], "_slot long", "n double", "my double", "syy double",
+                        "mx array<double>", "sxy array<double>", "sxx array<double>"])
+    columns = [*group_cols, "_slot", *parts]
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[tuple, list] = {}
+        found: dict[tuple, Moments] = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
             for key, g in pdf.groupby(group_cols, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                x = np.stack(g["_x"].to_numpy())
-                y = g["_y"].to_numpy(dtype=float)
-                part = [len(y), y.sum(), y @ y, x.sum(axis=0), x.T @ y, x.T @ x]
-                if key in acc:
-                    acc[key] = [a + p for a, p in zip(acc[key], part)]
-                else:
-                    acc[key] = part
-        out = []
-        for key, (n, sy, syy, sx, xty, xtx) in acc.items():
-            out.append({**dict(zip(group_cols, key)), "n": float(n), "sy": float(sy), "syy": float(syy),
-                        "sx": sx.tolist(), "xty": xty.tolist(), "xtx": xtx.ravel().tolist()})
-        yield pd.DataFrame(out, columns=group_cols + ["n", "sy", "syy", "sx", "xty", "xtx"])
-
-    def total(pdf: pd.DataFrame) -> pd.DataFrame:
+                own = Moments.of(np.stack(g["_x"].to_numpy()), g["_y"].to_numpy(dtype=float))
+                found[key] = found[key] + own if key in found else own
+        slot = TaskContext.get().partitionId()
+        yield pd.DataFrame([{**dict(zip(group_cols, key)), "_slot": slot, **m.row()} for key, m in found.items()], columns=columns)
+
+    def merged(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
-        out = {c: first[c] for c in group_cols}
-        out.update(n=float(pdf["n"].sum()), sy=float(pdf["sy"].sum()), syy=float(pdf["syy"].sum()))
-        for c in ("sx", "xty", "xtx"):
-            out[c] = np.sum(np.stack(pdf[c].to_numpy()), axis=0).tolist()
-        return pd.DataFrame([out])
-
-    partials = rows.mapInPandas(partial, schema)
-    summed = partials.groupBy(*group_cols).applyInPandas(total, schema)
-    result = {}
-    for r in collect_if_small(summed, max_groups, "the groups of the Gram statistics"):
-        d = len(r["sx"])
-        key = tuple(r[c] for c in group_cols)
-        result[key] = Moments(r["n"], np.array(r["sx"]), r["sy"], r["syy"], np.array(r["xtx"]).reshape(d, d),
-                              np.array(r["xty"]))
-    return result
+        total = reduce(Moments.__add__, (Moments.from_row(r) for _, r in pdf.iterrows()))
+        return pd.DataFrame([{**{c: first[c] for c in group_cols}, "_slot": first["_slot"] // MERGED_AT_ONCE, **total.row()}], columns=columns)
+
+    result = cut_lineage(rows.mapInPandas(partial, schema))
+    left = 1 + (result.agg(F.max("_slot")).first()[0] or 0)
+    while left > 1:
+        slot = F.floor(F.col("_slot") / MERGED_AT_ONCE).alias("_to")
+        result = result.groupBy(*group_cols, slot).applyInPandas(merged, schema)
+        left = -(-left // MERGED_AT_ONCE)
+    return {tuple(r[c] for c in group_cols): Moments.from_row(r)
+            for r in collect_if_small(result, max_groups, "the groups of the Gram statistics")}
 
 
 def _centred(m: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, np.ndarray]:
-    mx = m.sx / m.n
-    my = m.sy / m.n
-    cxx = m.xtx / m.n - np.outer(mx, mx)
-    cxy = m.xty / m.n - mx * my
-    sd = np.sqrt(np.maximum(np.diag(cxx), 0.0))
-    return mx, cxx, cxy, my, sd
+    cxx = m.sxx / m.n
+    return m.mx, cxx, m.sxy / m.n, m.my, np.sqrt(np.maximum(np.diag(cxx), 0.0))
 
 
 def ridge(m: Moments, penalty: float) -> tuple[np.ndarray, float]:
     """Coefficients and intercept minimising the ridge objective; constant features get 0."""
     mx, cxx, cxy, my, sd = _centred(m)
-    sy = np.sqrt(max(m.syy / m.n - my * my, 0.0))
+    sy = np.sqrt(m.syy / m.n)
     live = sd > 0
     w = np.zeros(len(mx))
     if live.any():
@@ -154,7 +155,7 @@ def lasso(m: Moments, penalty: float, tol: float = 1e-12, max_sweeps: int = 100_
             new = np.sign(rho) * max(abs(rho) - penalty * sd[j], 0.0) / cxx[j, j]
             biggest = max(biggest, abs(new - w[j]) * np.sqrt(cxx[j, j]))
             w[j] = new
-        if biggest <= tol * max(1.0, np.sqrt(max(m.syy / m.n - my * my, 0.0))):
+        if biggest <= tol * max(1.0, np.sqrt(m.syy / m.n)):
             break
     return w, float(my - mx @ w)
 

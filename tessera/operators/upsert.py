@@ -1,29 +1,26 @@
-"""Monthly totals kept current by merging batches of booked payments, exactly once.
+"""Monthly totals kept current by merging batches of booked payments, without counting any twice.
 
-The table lives in a folder, written by one job at a time. Every merge is an attempt with an id of its own:
+The table lives in a folder, written by one job at a time:
 
-- ``entries/month=<m>/attempt=<a>``: the entries that the attempt counted;
-- ``totals/month=<m>/attempt=<a>``: the totals of the months it touched;
-- ``commits/<n>-<a>``: written last; says which attempt holds the current totals of each month.
+- ``entries/month=<m>``: every entry of every batch, added as it came;
+- ``totals/month=<m>``: the totals of a month, worked out from its distinct entries.
 
-A batch is merged by leaving out the entries already counted in its months, and adding the others to the
-totals of these months; other months are neither read nor written. Only attempts with a commit count, so
-what a stopped merge left behind is never read. Nothing is skipped by name or date: a payment that arrives
-late, even for a day merged long ago, is counted, and a replay finds all its entries counted and adds nothing.
+A merge adds the batch to the entries and then replaces the totals of the months it touches; other months are
+neither read nor written.  A copy of an entry, a late payment or a whole batch that is merged again changes no
+more than it should, since totals never build on earlier totals.  If a merge stops halfway, merging its batch
+again completes it.
 """
 
 from __future__ import annotations
 
-import json
 import os
-import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import day_start, utc_date, utc_month
-from tessera.session import list_names, read_marker, write_marker
+from tessera.session import list_names
 
 
 class MonthlyTotals:
@@ -32,76 +29,39 @@ class MonthlyTotals:
     def __init__(self, spark: SparkSession, root: str, keys: list[str], entry: str, time_col: str,
                  value: str, count: str):
         self.spark = spark
-        self.root = root
+        self.entries, self.totals = os.path.join(root, "entries"), os.path.join(root, "totals")
         self.keys = keys
         self.entry = entry
         self.time_col = time_col
         self.value = value
         self.count = count
 
-    def _committed(self) -> tuple[list[str], dict[str, str]]:
-        """Attempts in order of their commits, and the attempt that holds each month's totals."""
-        folder = os.path.join(self.root, "commits")
-        names = [name for name in list_names(self.spark, folder) if name[0].isdigit()]
-        holders = json.loads(read_marker(self.spark, os.path.join(folder, names[-1]))) if names else {}
-        return [name.partition("-")[2] for name in names], holders
-
-    def _read(self, part: str, columns: str, months: list[str]) -> DataFrame:
-        """What all attempts wrote for the given months; only their folders are listed."""
-        folder, schema = os.path.join(self.root, part), f"{columns}, month date, attempt string"
-        there = set(list_names(self.spark, folder))
-        paths = [os.path.join(folder, f"month={m}") for m in months if f"month={m}" in there]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
-
-    def _write(self, rows: DataFrame, part: str, attempt: str) -> None:
-        marked = rows.withColumn("attempt", F.lit(attempt))
-        marked.write.mode("append").partitionBy("month", "attempt").parquet(os.path.join(self.root, part))
-
-    def _totals(self, holders: dict[str, str]) -> DataFrame:
-        columns = ", ".join([f"{k} string" for k in self.keys] + ["amount double, payer_count long, n_entries long"])
-        current = F.concat_ws("/", F.col("month").cast("string"), "attempt").isin([f"{m}/{a}" for m, a in holders.items()])
-        rows = self._read("totals", columns, sorted(holders)).where(current)
-        return rows.select(*self.keys, "month", "amount", "payer_count", "n_entries")
-
-    def version(self) -> int:
-        """How many merges have been committed."""
-        return len(self._committed()[0])
-
     def table(self) -> DataFrame:
-        """The totals as of the last commit."""
-        return self._totals(self._committed()[1])
-
-    def merge(self, batch: DataFrame) -> int:
-        """Count the entries of ``batch`` that have not been counted yet; returns the version now in force."""
-        attempts, holders = self._committed()
-        attempt, x = f"a{uuid.uuid4().hex}", F.col(self.value)
-        rows = batch.where(F.col(self.time_col).isNotNull()).withColumn("month", utc_month(self.time_col))
-        months = sorted(r["month"].isoformat() for r in rows.select("month").distinct().collect())
-        entries = rows.select(
-            self.entry, *self.keys, "month",
-            F.when(~F.isnan(x), x.cast("double")).alias("value"), F.col(self.count).cast("long").alias("count"),
-        ).dropDuplicates([self.entry])
-        columns = ", ".join([f"{self.entry} long", *[f"{k} string" for k in self.keys], "value double, count long"])
-        counted = self._read("entries", columns, months).where(F.col("attempt").isin(attempts))
-        self._write(entries.join(counted, ["month", self.entry], "left_anti"), "entries", attempt)
-
-        # Totals come from the written entries, so both agree even if an executor was lost in between.
-        new = self._read("entries", columns, months).where(F.col("attempt") == attempt)
-        added = new.groupBy(*self.keys, "month").agg(
-            F.sum("value").alias("amount"), F.sum("count").alias("payer_count"), F.count(F.lit(1)).alias("n_entries"))
-        touched = [r["month"].isoformat() for r in new.select("month").distinct().collect()]
-        if not touched:
-            return len(attempts)
-        before = self._totals({m: holders[m] for m in touched if m in holders})
-        merged = before.unionByName(added).groupBy(*self.keys, "month").agg(
-            F.sum("amount").alias("amount"), F.coalesce(F.sum("payer_count"), F.lit(0)).alias("payer_count"),
-            F.sum("n_entries").alias("n_entries"))
-        self._write(merged, "totals", attempt)
-        commit = os.path.join(self.root, "commits", f"{len(attempts) + 1:09d}-{attempt}")
-        write_marker(self.spark, commit, json.dumps(holders | dict.fromkeys(touched, attempt)))
-        return len(attempts) + 1
+        """The totals of all months so far."""
+        schema = ", ".join([f"{k} string" for k in self.keys] + ["month date, amount double, payer_count long, n_entries long"])
+        if not list_names(self.spark, self.totals):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.totals).select(*self.keys, "month", "amount", "payer_count", "n_entries")
+
+    def merge(self, batch: DataFrame) -> None:
+        """Add a batch of entries; those without a time are left out."""
+        x = F.col(self.value)
+        rows = batch.where(F.col(self.time_col).isNotNull()).select(
+            self.entry, *self.keys, utc_month(self.time_col).alias("month"),
+            F.when(~F.isnan(x), x.cast("double")).alias("value"), F.col(self.count).cast("long").alias("count"))
+        months = [r["month"].isoformat() for r in rows.select("month").distinct().collect()]
+        if months:
+            rows.write.mode("append").partitionBy("month").parquet(self.entries)
+            self._renew(months)
+
+    def _renew(self, months: list[str]) -> None:
+        """Replace the totals of the given months; only their folders are listed and read."""
+        paths = [os.path.join(self.entries, f"month={m}") for m in months]
+        columns = ", ".join([f"{self.entry} long", *[f"{k} string" for k in self.keys], "value double, count long, month date"])
+        entries = self.spark.read.schema(columns).option("basePath", self.entries).parquet(*paths).dropDuplicates([self.entry])
+        totals = entries.groupBy(*self.keys, "month").agg(
+            F.sum("value").alias("amount"), F.coalesce(F.sum("count"), F.lit(0)).alias("payer_count"), F.count(F.lit(1)).alias("n_entries"))
+        totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(self.totals)
 
 
 def day_batches(df: DataFrame, time_col: str, days_per_batch: int = 1) -> list[DataFrame]:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -359,12 +360,11 @@ def cross_validated_penalty(spark: SparkSession, root: str) -> DataFrame:
     A held-out row is scored only when each of its levels occurs in the
     fitting folds.  One pass gathers sufficient statistics per (fold,
     held-out-eligible) group for both fold counts at once; every fold's fit
-    is the total minus its own fold, so the 52 fits need no further pass.
+    adds up the others, so the 52 fits need no further pass.
     The chosen penalty is refitted with MLlib on all training rows.
     """
     from tessera.functions.columns import split_hash
     from tessera.operators import gram
-    from tessera.session import collect_if_small
 
     prepared = prepared_profit_rows(spark, root)
     frame = prepared.frame.where(F.col("split") == "train")
@@ -373,24 +373,17 @@ def cross_validated_penalty(spark: SparkSession, root: str) -> DataFrame:
     for kind, folds in fold_counts.items():
         frame = frame.withColumn(f"fold_{kind}", F.floor(h * folds / F.lit(TRAIN_SHARE * 4294967296.0)).cast("int"))
     frame = frame.persist()
-    # Levels that occur in exactly one fold: their rows cannot be scored when that fold is held out.
-    ok = {}
+    # A level that occurs in one fold only: its rows cannot be scored when that fold is held out.
+    staged = frame
     for kind in fold_counts:
-        tallies = None
+        fold, ok = F.col(f"fold_{kind}"), F.lit(True)
         for c in PROFIT_SPEC.categorical:
-            t = frame.groupBy(F.lit(c).alias("column_name"), F.col(c).alias("level")).agg(
-                F.count_distinct(f"fold_{kind}").alias("_k"), F.min(f"fold_{kind}").alias("_only"))
-            tallies = t if tallies is None else tallies.unionByName(t)
-        lonely = collect_if_small(tallies.where("_k = 1"), 1_000_000, "the fold tallies of the levels")
-        cond = F.lit(True)
-        for c in PROFIT_SPEC.categorical:
-            pairs = [(r["level"], r["_only"]) for r in lonely if r["column_name"] == c]
-            if pairs:
-                only = F.create_map(*[x for lv, f in pairs for x in (F.lit(lv), F.lit(f))])
-                cond = cond & ~F.coalesce(F.try_element_at(only, F.col(c)) == F.col(f"fold_{kind}"), F.lit(False))
-        ok[kind] = cond
+            tally = frame.groupBy(F.col(c).alias("_level")).agg(F.count_distinct(fold).alias("_k"), F.min(fold).alias(f"_only_{c}"))
+            lonely = tally.where("_k = 1").drop("_k")
+            staged = staged.join(lonely, F.col(c) == F.col("_level"), "left").drop("_level")
+            ok = ok & F.col(f"_only_{c}").isNull()
+        staged = staged.withColumn(f"ok_{kind}", ok).drop(*[f"_only_{c}" for c in PROFIT_SPEC.categorical])
     groups = [f"fold_{k}" for k in fold_counts] + [f"ok_{k}" for k in fold_counts]
-    staged = frame.select("*", *[ok[k].alias(f"ok_{k}") for k in fold_counts])
     vec = prepared.encoders.transform(staged).select(PROFIT_SPEC.label, *groups, "features")
     cells = gram.moments_by_group(vec, PROFIT_SPEC.label, groups)
     frame.unpersist()
@@ -405,14 +398,12 @@ def cross_validated_penalty(spark: SparkSession, root: str) -> DataFrame:
             by_fold[key[i_fold]] = by_fold[key[i_fold]] + m
             if key[i_ok]:
                 held[key[i_fold]] = held[key[i_fold]] + m
-        total = gram.Moments.zero(d)
-        for m in by_fold.values():
-            total = total + m
+        fitting = {f: reduce(gram.Moments.__add__, (m for g, m in by_fold.items() if g != f)) for f in by_fold}
         means = {}
         for reg in CV_PENALTIES:
             scores = []
             for f in range(folds):
-                w, b = gram.solve(kind, total - by_fold[f], reg)
+                w, b = gram.solve(kind, fitting[f], reg)
                 r2 = held[f].r2(w, b)
                 if r2 is not None:
                     scores.append(r2)

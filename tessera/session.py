@@ -115,19 +115,3 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
     if not fs.rename(draft, p):
         raise OSError(f"{path} could not be written")
-
-
-def read_marker(spark: SparkSession, path: str) -> str:
-    p, fs = _fs_path(spark, path)
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()

@@ -91,7 +91,7 @@ def test_new_payment_inside_a_merged_day_is_counted(spark):
     assert [(r["amount"], r["payer_count"], r["n_entries"]) for r in t.table().collect()] == [(115.0, 3, 3)]
 
 
-def test_merge_stopped_before_its_commit_loses_nothing(spark, monkeypatch):
+def test_merge_stopped_before_its_totals_loses_nothing(spark, monkeypatch):
     t = _new_totals(spark)
     one, two = (_payments(spark, (i, "2020-01-05", "2020-01-06", 5.0 * i)) for i in (1, 2))
 
@@ -99,7 +99,7 @@ def test_merge_stopped_before_its_commit_loses_nothing(spark, monkeypatch):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as m:
-        m.setattr("tessera.operators.upsert.write_marker", stop)
+        m.setattr("tessera.operators.upsert.MonthlyTotals._renew", stop)
         with pytest.raises(KeyboardInterrupt):
             t.merge(one)
     assert t.table().count() == 0
@@ -108,6 +108,16 @@ def test_merge_stopped_before_its_commit_loses_nothing(spark, monkeypatch):
     assert [(r["amount"], r["n_entries"]) for r in t.table().collect()] == [(15.0, 2)]
 
 
+def test_single_booking_days_as_batches(spark):
+    payments = _payments(spark, *[(i, f"2020-0{1 + i % 3}-07", f"2020-04-{1 + i:02d}", 1.0) for i in range(9)], (3, "2020-01-07", "2020-04-20", 1.0))
+    batches = day_batches(payments, "booked_at")
+    assert len(batches) == 10
+    t = _new_totals(spark)
+    for batch in batches:
+        t.merge(batch)
+    assert sorted((r["month"].month, r["amount"], r["n_entries"]) for r in t.table().collect()) == [(1, 3.0, 3), (2, 3.0, 3), (3, 3.0, 3)]
+
+
 def test_stream_counts_rows_however_late(spark):
     folder = tempfile.mkdtemp(prefix="stream-", dir=os.environ.get("TMPDIR", "/tmp"))
     source, out, checkpoint = (os.path.join(folder, name) for name in ("landing", "totals", "checkpoint"))
@@ -128,9 +138,7 @@ def test_upsert_does_not_depend_on_batch_size_and_replays_add_nothing(spark, odd
     for a, b in zip(small, big):
         assert a[:2] == b[:2] and a[3:] == b[3:]
         assert (a[2] is None and b[2] is None) or a[2] == pytest.approx(b[2], rel=1e-9)
-    before = t_small.version()
     t_small.merge(day_batches(raw, "booked_at", 183)[0])
-    assert t_small.version() == before
     assert sorted(tuple(r) for r in t_small.table().collect()) == small
 
 
