@@ -3,30 +3,31 @@
 Kursa and Rudnicki (2010): every candidate gets a shadow copy whose values
 are permuted, which keeps its distribution but breaks any link with the
 label.  A candidate scores a hit in a round when its importance beats the
-best shadow.  A binomial test on the hit count decides, per candidate,
-whether it is reliably better (confirmed), reliably worse (rejected) or
-undecided (tentative).
+best shadow.  After all rounds one binomial test on the hit count, corrected
+for the number of candidates, decides whether a candidate is reliably better
+(confirmed), reliably worse (rejected) or undecided (tentative).
 
-The permutation runs inside each partition of a randomly repartitioned
-frame (``mapInPandas``), so a round costs one narrow pass over the rows and
-one MLlib forest fit; no round shuffles or collects the table.
+Rows are numbered once in a random but fixed order.  In each round a row
+takes its shadow values from the row that a permutation of these numbers
+names, anywhere in the table.  Tasks hold fixed shares of the numbers, so the
+decisions are the same on any cluster.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tessera.session import ship_library
+from tessera.operators.ranking import rank_within
+
+#: Rows that one task of a forest fit takes.
+ROWS_PER_TASK = 250_000
 
 
 def binomial_tail(hits: int, n: int, upper: bool) -> float:
@@ -35,77 +36,58 @@ def binomial_tail(hits: int, n: int, upper: bool) -> float:
     return sum(math.comb(n, k) for k in ks) / 2.0 ** n
 
 
-def decide(hits: int, rounds: int, alpha: float = 0.05) -> str:
-    """Two-sided binomial test of the hit rate against 1/2."""
-    p = min(1.0, 2.0 * min(binomial_tail(hits, rounds, True), binomial_tail(hits, rounds, False)))
+def decide(hits: int, rounds: int, candidates: int = 1, alpha: float = 0.05) -> str:
+    """Two-sided binomial test of the hit rate against 1/2, corrected for testing several candidates."""
+    p = 2.0 * candidates * min(binomial_tail(hits, rounds, True), binomial_tail(hits, rounds, False))
     if p < alpha:
         return "confirmed" if hits * 2 > rounds else "rejected"
     return "tentative"
 
 
-def _permute_within(columns: list[str], seed: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for i, pdf in enumerate(batches):
-            pid = int(pdf["_pid"].iloc[0]) if len(pdf) else 0
-            rng = np.random.default_rng([seed, pid, i])
-            out = pdf.drop(columns=["_pid"])
-            for c in columns:
-                out[f"shadow_{c}"] = rng.permutation(pdf[c].to_numpy())
-            yield out
-    return run
+def permuted(number: Column, n: int, rng: np.random.Generator) -> Column:
+    """A permutation of the numbers from 0 to ``n - 1``: a random multiple, plus a random shift, modulo ``n``."""
+    most = max(2, min(n, (1 << 62) // max(n, 1)))
+    factor = int(rng.integers(1, most))
+    while math.gcd(factor, n) != 1:
+        factor = int(rng.integers(1, most))
+    return (number * F.lit(factor) + F.lit(int(rng.integers(0, n)))) % F.lit(n)
 
 
-def boruta(df: DataFrame, label: str, categorical: list[str], numeric: list[str], max_rounds: int = 100,
-           trees: int = 20, max_depth: int = 4, alpha: float = 0.05, seed: int = 40,
-           partitions: int | None = None) -> list[dict]:
+def boruta(df: DataFrame, label: str, categorical: list[str], numeric: list[str], rounds: int = 20,
+           trees: int = 20, max_depth: int = 4, alpha: float = 0.05, seed: int = 40) -> list[dict]:
     """Boruta decisions for every candidate: feature, decision, hits, rounds, mean importance, rank.
 
     Categorical candidates enter the forest as their frequency-ordered level
-    index.  Rounds stop early once no candidate is tentative.
+    index.  The rows must have no null or NaN in label and candidates.
     """
-    spark = df.sparkSession
-    ship_library(spark)
     candidates = categorical + numeric
     work = df.select(label, *candidates)
     if categorical:
-        idx = StringIndexer(inputCols=[c for c in categorical], outputCols=[f"{c}__i" for c in categorical],
-                            stringOrderType="frequencyDesc")
-        work = idx.fit(work).transform(work)
-        work = work.select(label, *[F.col(f"{c}__i").alias(c) for c in categorical],
-                           *[F.col(c).cast("double") for c in numeric])
-    else:
-        work = work.select(label, *[F.col(c).cast("double") for c in numeric])
-    n_parts = partitions or max(1, spark.sparkContext.defaultParallelism)
-    base = work.repartition(n_parts, F.rand(seed)).withColumn("_pid", F.spark_partition_id())
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    fields = [T.StructField(f.name, f.dataType) for f in base.schema.fields if f.name != "_pid"]
-    fields += [T.StructField(f"shadow_{c}", T.DoubleType()) for c in candidates]
-    schema = T.StructType(fields)
-    shadows = [f"shadow_{c}" for c in candidates]
-    assembler = VectorAssembler(inputCols=candidates + shadows, outputCol="_features")
-    hits = {c: 0 for c in candidates}
-    imp_sum = {c: 0.0 for c in candidates}
-    state = {c: "tentative" for c in candidates}
-    rounds = 0
-    for r in range(1, max_rounds + 1):
-        shuffled = base.mapInPandas(_permute_within(candidates, seed * 1000 + r), schema)
-        model = RandomForestRegressor(numTrees=trees, maxDepth=max_depth, seed=seed + r, labelCol=label,
-                                      featuresCol="_features").fit(assembler.transform(shuffled))
+        idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}__i" for c in categorical], stringOrderType="frequencyDesc")
+        work = idx.fit(work).transform(work).withColumns({c: F.col(f"{c}__i") for c in categorical})
+    vectors = VectorAssembler(inputCols=candidates, outputCol="_own").transform(
+        work.select(F.col(label).cast("double").alias("_label"), *[F.col(c).cast("double") for c in candidates]))
+    order = F.xxhash64(F.lit(seed), "_label", *candidates)
+    base = rank_within(vectors.withColumn("_order", order), ["_order", "_label", *candidates], [], "_at")
+    base = base.select((F.col("_at") - 1).alias("_at"), "_label", "_own").persist(StorageLevel.MEMORY_AND_DISK)
+    n = base.count()
+    tasks = max(1, -(-n // ROWS_PER_TASK))
+    both = VectorAssembler(inputCols=["_own", "_shadow"], outputCol="_features")
+    hits, importance = dict.fromkeys(candidates, 0), dict.fromkeys(candidates, 0.0)
+    for r in range(1, rounds + 1 if n else 1):
+        to = permuted(F.col("_at"), n, np.random.default_rng([seed, r]))
+        shadows = base.select(to.alias("_to"), F.col("_own").alias("_shadow"))
+        dealt = base.join(shadows, F.col("_at") == F.col("_to")).repartition(tasks, "_at").sortWithinPartitions("_at")
+        model = RandomForestRegressor(numTrees=trees, maxDepth=max_depth, seed=seed + r, labelCol="_label",
+                                      featuresCol="_features").fit(both.transform(dealt))
         imp = model.featureImportances.toArray()
-        best_shadow = float(max(imp[len(candidates):])) if len(imp) > len(candidates) else 0.0
+        best_shadow = float(max(imp[len(candidates):]))
         for i, c in enumerate(candidates):
-            imp_sum[c] += float(imp[i])
-            if imp[i] > best_shadow:
-                hits[c] += 1
-        rounds = r
-        for c in candidates:
-            if state[c] == "tentative":
-                state[c] = decide(hits[c], r, alpha)
-        if all(s != "tentative" for s in state.values()):
-            break
+            importance[c] += float(imp[i])
+            hits[c] += int(imp[i] > best_shadow)
     base.unpersist()
-    rows = [dict(feature=c, decision=state[c], hits=hits[c], rounds=rounds, mean_importance=imp_sum[c] / rounds)
-            for c in candidates]
+    rows = [dict(feature=c, decision=decide(hits[c], rounds, len(candidates), alpha) if n else "tentative", hits=hits[c], rounds=rounds,
+                 mean_importance=importance[c] / rounds) for c in candidates]
     rejected = sorted([x for x in rows if x["decision"] == "rejected"],
                       key=lambda x: (-x["hits"], -x["mean_importance"], x["feature"]))
     for x in rows:

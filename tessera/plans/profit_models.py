@@ -465,7 +465,7 @@ def boruta_selection(spark: SparkSession, root: str) -> DataFrame:
     cols = BORUTA_CATEGORICAL + BORUTA_NUMERIC
     df = distinct_orders(spark, root, ["profit"] + cols, all_valid(["profit"] + cols, set(BORUTA_NUMERIC) | {"profit"}))
     df = df.withColumn("online_order_flag", F.col("online_order_flag").cast("string"))
-    rows = boruta(df, "profit", BORUTA_CATEGORICAL, BORUTA_NUMERIC, max_rounds=100, max_depth=4)
+    rows = boruta(df, "profit", BORUTA_CATEGORICAL, BORUTA_NUMERIC, max_depth=4)
     return spark.createDataFrame([(r["feature"], r["decision"], r["rank"]) for r in rows],
                                  "feature string, decision string, rank int")
 
