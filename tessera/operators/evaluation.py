@@ -9,10 +9,14 @@ distributed running sums rather than a single-task window.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import normal_quantile, safe_ratio, significance_code
+from tessera.operators.gram import moments_by_group
 from tessera.operators.models import ModelFit
 from tessera.operators.ranking import rank_within, running_sums
 
@@ -113,6 +117,34 @@ def residual_scalings(scored: DataFrame, label: str, key: str, prediction: str =
                          F.sqrt(F.abs("label_scaled")).alias("root_by_label"), "root_std_residual", "root_residual")
 
 
+def leverage_points(fit: ModelFit) -> DataFrame:
+    """Rows ``(key, leverage, std_residual, cooks_distance)`` of a least-squares fit's training rows.
+
+    Leverages come from the centred cross-products of the features, gathered in one pass.  A row that its
+    coefficients always fit exactly has leverage 1 and no standardised residual.
+    """
+    label, key = fit.spec.label, fit.spec.key
+    scored = fit.score(fit.prepared.training)
+    moments = moments_by_group(fit.prepared.training, label, ["split"]).get(("train",))
+    if moments is None:
+        return scored.select(key, *[F.lit(None).cast("double").alias(c) for c in ("leverage", "std_residual", "cooks_distance")])
+    values, vectors = np.linalg.eigh(moments.sxx / np.outer(s := np.sqrt(np.maximum(np.diag(moments.sxx), 1e-300)), s))
+    live = values > 1e-10
+    root = (vectors[:, live] / np.sqrt(values[live])) / s[:, None]
+    n, k, mean = moments.n, 1 + int(live.sum()), moments.mx
+
+    @F.pandas_udf("double")
+    def leverage(x: pd.Series) -> pd.Series:
+        return pd.Series(1 / n + (((np.stack(x) - mean) @ root) ** 2).sum(axis=1)) if len(x) else pd.Series([], dtype=float)
+
+    e = F.col(label) - F.col("prediction")
+    s2 = (scored.agg(F.sum(e * e)).first()[0] or 0.0) / (n - k) if n > k else None
+    rows = scored.select(key, e.alias("_e"), leverage(vector_to_array("features")).alias("leverage"))
+    free = F.when(F.abs(1 - F.col("leverage")) > 1e-9, 1 - F.col("leverage"))
+    std = F.try_divide(F.col("_e"), F.sqrt(F.lit(s2).cast("double") * free))
+    return rows.select(key, "leverage", std.alias("std_residual"), (std * std * F.col("leverage") / (k * free)).alias("cooks_distance"))
+
+
 def normal_qq(scored: DataFrame, label: str, prediction: str = "prediction", key: str | None = None) -> DataFrame:
     """Rows ``(i, theory_q, practical_q)``: sorted standardised residuals against normal quantiles.
 

@@ -17,6 +17,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
@@ -211,6 +212,25 @@ def score_classes(df: DataFrame, pipeline: PipelineModel, spec: FeatureSpec) ->
                                         "prediction": (probability >= F.lit(model.getThreshold())).cast("double")})
 
 
+def prediction_effects(df: DataFrame, pipeline: PipelineModel, spec: FeatureSpec, means: list[float]) -> DataFrame:
+    """How much each predictor moves a saved linear model's prediction away from that of the average row.
+
+    Rows ``(key, predictor, effect)`` for every row that the model can score.  ``means`` are the means of the
+    feature slots over the training rows.  A categorical predictor's effect adds up its indicators, so it does
+    not matter which level has none.
+    """
+    names = slot_names(pipeline, spec)
+    spans = {source: [slot for slot, _, own in names if own == source] for source in spec.predictors}
+    features = next(s for s in pipeline.stages if isinstance(s, VectorAssembler)).getOutputCol()
+    scored = _scored(df.select(spec.key, *spec.predictors), pipeline, spec, {"_x": vector_to_array(F.col(features))}).where(F.col("_x").isNotNull())
+    weighed = F.zip_with(F.zip_with("_x", F.array(*map(F.lit, means)), lambda x, m: x - m),
+                         F.array(*[F.lit(float(c)) for c in pipeline.stages[-1].coefficients]), lambda d, c: d * c)
+    rows = scored.select(spec.key, weighed.alias("_w"))
+    total = lambda slots: F.aggregate(F.slice("_w", slots[0] + 1, len(slots)), F.lit(0.0), lambda a, b: a + b) if slots else F.lit(0.0)
+    effects = [F.struct(F.lit(source).alias("predictor"), total(slots).alias("effect")) for source, slots in spans.items()]
+    return rows.select(spec.key, F.inline(F.array(*effects)))
+
+
 def _scored(df: DataFrame, pipeline: PipelineModel, spec: FeatureSpec, outputs: dict) -> DataFrame:
     base = df.drop(*outputs)
     changes = [s for s in pipeline.stages if isinstance(s, ColumnTransforms)]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.ranking import exact_quantiles, join_null_safe
+from tessera.operators.ranking import exact_quantiles, join_null_safe, value_ranks
 from tessera.session import collect_if_small
 
 # Levels a two-way table may have on its second side; a larger set is refused rather than collected.
@@ -319,3 +319,41 @@ def standardize(df: DataFrame, cols: list[str], key: str, suffix: str = "_std",
         x = F.col(c).cast("double") - (F.lit(means[c]) if center else F.lit(0.0))
         out.append((x / F.lit(sd) if sd else F.lit(0.0)).alias(c + suffix))
     return df.select(key, *out)
+
+
+def population_drift(before: DataFrame, after: DataFrame, categorical: list[str], numeric: list[str]) -> DataFrame:
+    """How far each column's distribution has moved: ``(predictor, n_bins, psi, n_missing, n_unseen)``.
+
+    The population stability index adds up ``(q - p) * ln(q / p)`` over bins, ``p`` and ``q`` being their
+    shares before and after, with half a row added to each.  Bins are the levels of a text column and the
+    tenths of a number's earlier values; nulls and NaN have a bin of their own.  ``n_missing`` and ``n_unseen``
+    count later rows without a value and with a level that did not occur before.
+    """
+    ranks = value_ranks(long_values(before, numeric), "value", ["column_name"])
+    tenths = [F.max(F.when((F.col("before") < F.ceil(F.col("total") * k / 10)) & (F.ceil(F.col("total") * k / 10) <= F.col("before") + F.col("n")),
+                           F.col("value"))) for k in range(1, 10)]
+    found = {r[0]: sorted(r[1]) for r in ranks.groupBy("column_name").agg(F.array_distinct(F.array(*tenths))).collect()}
+    cuts = {c: found.get(c, []) for c in numeric}
+
+    def binned(df: DataFrame, own: str, other: str) -> DataFrame:
+        cells = [F.struct(F.lit(c).alias("predictor"), F.col(c).cast("string").alias("bin")) for c in categorical]
+        for c in numeric:
+            value = valid_value(df, c)
+            below = sum((F.when(value > cut, 1).otherwise(0) for cut in cuts[c]), F.lit(0))
+            cells.append(F.struct(F.lit(c).alias("predictor"), F.when(value.isNotNull(), below).cast("string").alias("bin")))
+        counts = df.select(_rows_from_structs(cells)).groupBy("predictor", "bin").agg(F.count(F.lit(1)).alias(own))
+        return counts.withColumn(other, F.lit(0).cast("long"))
+
+    every = [(c, None) for c in categorical + numeric] + [(c, str(i)) for c in numeric for i in range(len(cuts[c]) + 1)]
+    every = before.sparkSession.createDataFrame(every, "predictor string, bin string").withColumns({"p": F.lit(0).cast("long"), "q": F.lit(0).cast("long")})
+    bins = every.unionByName(binned(before, "p", "q")).unionByName(binned(after, "q", "p")).groupBy("predictor", "bin").agg(
+        F.sum("p").alias("p"), F.sum("q").alias("q"))
+    totals = bins.groupBy(F.col("predictor").alias("of")).agg(F.sum("p").alias("all_p"), F.sum("q").alias("all_q"), F.count(F.lit(1)).alias("n_bins"))
+    joined = bins.join(totals, F.col("predictor") == F.col("of"))
+    share = lambda n, rows: (F.col(n) + 0.5) / (F.col(rows) + 0.5 * F.col("n_bins"))
+    p, q = share("p", "all_p"), share("q", "all_q")
+    unseen = F.sum(F.when(F.col("bin").isNotNull() & (F.col("p") == 0), F.col("q")).otherwise(0))
+    return joined.groupBy("predictor").agg(
+        F.first("n_bins").alias("n_bins"), F.sum((q - p) * F.log(q / p)).alias("psi"),
+        F.sum(F.when(F.col("bin").isNull(), F.col("q")).otherwise(0)).alias("n_missing"),
+        F.when(F.col("predictor").isin(categorical), unseen).alias("n_unseen"))

@@ -19,6 +19,7 @@ from tessera.functions.distributions import f_sf_col
 from tessera.operators import forecasting as fc
 from tessera.operators import series as ts
 from tessera.operators import smoothing as sm
+from tessera.operators.ranking import exact_quantiles
 from tessera.operators.upsert import day_batches
 from tessera.session import cut_lineage, run_folder
 from tessera.sources.io import read_table, write_artifact
@@ -494,3 +495,17 @@ def forecast_holdout_accuracy(spark: SparkSession, root: str, holdout: int = HOR
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(err).alias("bias"),
     )
+
+
+def unusual_collection_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks in which a branch collected far more or less than its trend and yearly season explain.
+
+    The trend is a centred mean over 52 weeks; a week is unusual if its residual lies outside the branch's
+    quartiles by more than 1.5 times their distance.  Branches with under three years are left out.
+    """
+    weeks = weekly_collection_series(spark, root).select(KEY, F.col("week_ending").alias("week"), "amount")
+    parts = cut_lineage(ts.seasonal_decompose(weeks, [KEY], "amount", "week", 52, 156).where(F.col("resid").isNotNull()))
+    q = exact_quantiles(parts, "resid", [0.25, 0.75], [KEY]).groupBy(KEY).agg(F.min("value").alias("q1"), F.max("value").alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1")) + 0.01
+    unusual = parts.join(q, KEY).where((F.col("resid") < F.col("q1") - reach) | (F.col("resid") > F.col("q3") + reach))
+    return unusual.select(KEY, "week", "amount", (F.col("trend") + F.col("seasonal")).alias("expected"), "resid")

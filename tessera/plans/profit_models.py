@@ -25,11 +25,13 @@ from tessera.operators.models import (
     PreparedRows,
     fit_regression,
     importances,
+    prediction_effects,
     prepare_rows,
 )
+from tessera.operators.profile import population_drift
 from tessera.plans.order_profiles import distinct_orders
 from tessera.session import run_folder
-from tessera.sources.io import read_table, save_model, write_artifact
+from tessera.sources.io import load_model, read_table, save_model, write_artifact
 
 PROFIT_SPEC = FeatureSpec(
     label="profit",
@@ -564,3 +566,30 @@ def scoring_coverage(spark: SparkSession, root: str) -> DataFrame:
     _, model_path = fit_and_save(spark, root, "linear")
     pending = read_table(spark, root, "pending_orders")
     return coverage(pending, load_model(model_path), "order_id")
+
+
+def prediction_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """How much each predictor moves a pending order's predicted profit away from the average order's."""
+    from pyspark.ml.stat import Summarizer
+
+    fit, path = fit_and_save(spark, root, "linear")
+    means = fit.prepared.training.select(Summarizer.mean(F.col("features"))).first()[0]
+    pending = read_table(spark, root, "pending_orders")
+    return prediction_effects(pending, load_model(path), PROFIT_SPEC, [float(m) for m in means])
+
+
+def residual_leverage_points(spark: SparkSession, root: str) -> DataFrame:
+    """Leverage, standardised residual and Cook's distance of the linear profit model's training orders.
+
+    The table is also written beside the other chart tables of the model's report.
+    """
+    report = profit_report(spark, root, "linear")
+    folder = os.path.dirname(report.model_path)
+    path, _ = write_artifact(ev.leverage_points(report.fit), folder, f"linear_{os.path.basename(folder)}", "_leverage")
+    return spark.read.parquet(path)
+
+
+def pending_order_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far pending orders differ from training orders, per predictor of the profit models."""
+    orders = distinct_orders(spark, root, PROFIT_SPEC.predictors).where(split_label("order_id", SPLIT_SEED, TRAIN_SHARE) == "train")
+    return population_drift(orders, read_table(spark, root, "pending_orders"), PROFIT_SPEC.categorical, PROFIT_SPEC.numeric)
