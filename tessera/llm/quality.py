@@ -28,6 +28,9 @@ MAX_REMEMBERED = 300_000
 BAND = (0.83, 1.6)
 #: The same for bits per token. They grow with the text, so the median is that of texts of its language and length.
 ENTROPY_BAND = (0.92, 1.2)
+#: Texts of one language and length that make a median. Where there are fewer, the nearest shorter texts give the
+#: least entropy, and the nearest longer ones the most, so that no text is measured by itself.
+MIN_CLASS = 20
 #: How far a text's share of byte tokens may lie above the median of its language.
 BYTE_MARGIN = 0.1
 #: No prose, in any script, has a larger share of byte tokens or fewer bits per token, whatever is usual.
@@ -100,7 +103,8 @@ def text_quality(
     earlier line; ``n_repeat_words``, words in three-word runs found again in the text; ``script``;
     ``letters_per_token``, ``byte_share``, ``entropy``; ``base_failed``, fewer than 50 words or over half of
     them repeated; ``usual`` and ``usual_byte_share``, the medians of the language; ``usual_entropy``, that of
-    its texts between the same powers of two in words, null if ``base_failed``; ``kept``, neither failed nor outside the bands. A null
+    its texts between the same powers of two in words, or of the nearest shorter ones that are enough for a median,
+    null if there are none or ``base_failed``; ``kept``, neither failed nor outside the bands. A null
     text has no words.
     Null and repeated keys keep one result for each row; other columns are ignored.
     """
@@ -131,15 +135,20 @@ def text_quality(
     sound = found.where(~F.col("base_failed"))
     median = lambda measure: F.percentile_approx(measure, 0.5, 10_000)
     length = F.floor(F.log2("n_words")).cast("int")
-    by_length = sound.groupBy("language", length.alias("length")).agg(median("entropy").alias("entropy"))
-    by_length = by_length.groupBy("language").agg(F.map_from_entries(F.collect_list(F.struct("length", "entropy"))).alias("entropies"))
+    by_length = sound.groupBy("language", length.alias("length")).agg(
+        median("entropy").alias("entropy"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_CLASS)
+    by_length = by_length.groupBy("language").agg(F.collect_list(F.struct("length", "entropy")).alias("entropies"))
     usual = sound.groupBy("language").agg(median("letters_per_token").alias("usual"), median("byte_share").alias("usual_byte_share"))
     # Written down, so that the join can split a language that most texts share.
-    usual = cut_lineage(usual.join(by_length, "language").withColumnRenamed("language", "of"))
+    usual = cut_lineage(usual.join(by_length, "language", "left").withColumnRenamed("language", "of"))
     joined = found.join(usual, F.col("language") == F.col("of"), "left")
-    joined = joined.withColumn("usual_entropy", F.when(~F.col("base_failed"), F.col("entropies")[length])).drop("of", "entropies")
+    shorter = F.array_max(F.filter("entropies", lambda e: e["length"] <= length))["entropy"]
+    longer = F.array_min(F.filter("entropies", lambda e: e["length"] >= length))["entropy"]
+    joined = joined.withColumns({"usual_entropy": F.when(~F.col("base_failed"), shorter), "longer_entropy": F.when(~F.col("base_failed"), longer)})
     fits = F.col("letters_per_token").between(BAND[0] * F.col("usual"), BAND[1] * F.col("usual"))
-    fits &= F.col("entropy").between(ENTROPY_BAND[0] * F.col("usual_entropy"), ENTROPY_BAND[1] * F.col("usual_entropy"))
+    fits &= F.coalesce(F.col("entropy") >= ENTROPY_BAND[0] * F.col("usual_entropy"), F.lit(True))
+    fits &= F.coalesce(F.col("entropy") <= ENTROPY_BAND[1] * F.col("longer_entropy"), F.lit(True))
     fits &= F.col("byte_share") <= F.col("usual_byte_share") + BYTE_MARGIN
     fits &= (F.col("byte_share") <= MAX_BYTE_SHARE) & (F.col("entropy") >= MIN_ENTROPY)
-    return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
+    joined = joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(fits, F.lit(False)))
+    return joined.drop("of", "entropies", "longer_entropy")
