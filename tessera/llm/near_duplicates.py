@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 from tessera.llm.components import connected_components
 from tessera.llm.hashing import mix, shingle_set
 from tessera.llm.seen_twice import seen_twice
-from tessera.llm.texts import bound_batches, groups, written_meanwhile
+from tessera.llm.texts import bound_batches, groups, write_down, written_meanwhile
 from tessera.session import cut_lineage
 
 COORDINATES = 64
@@ -217,9 +217,15 @@ def group_near_duplicates(
         right = np.array([xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64) == table.column("class").to_numpy()
         return similar(sets, percent) & right & right[:, None]
 
-    compare = lambda dealt: _links(rows.join(dealt, "id").select("cluster", "pair", "class", "text"), "cluster", "class", confirmed)
-    links = cut_lineage(compare(_with_representatives(members)))
-    links = links.union(compare(_unsettled(members, links)))
+    def compare(dealt: DataFrame) -> DataFrame:
+        # Written down, so that Spark knows how few there are before it decides whether to shuffle all texts.
+        dealt = write_down(dealt)
+        return cut_lineage(_links(rows.join(dealt, "id").select("cluster", "pair", "class", "text"), "cluster", "class", confirmed))
+
+    links = compare(_with_representatives(members))
+    unsettled = cut_lineage(_unsettled(members, links))
+    if not unsettled.isEmpty():
+        links = links.union(compare(unsettled))
     components = connected_components(links)
 
     placed = sketches.drop("signature").join(components, F.col("class") == F.col("node"), "left")
