@@ -1,9 +1,11 @@
 """Series jobs against plain loops and least squares written out in NumPy."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import forecasting as fc
 from tessera.plans import collections as cj
@@ -223,3 +225,13 @@ def test_order_choice_matches_the_forecasts(spark, sf001):
     used = {r["branch"]: r["arima_order"] for r in cj.auto_arima_forecast(spark, sf001).collect()
             if r["status"] == "ok"}
     assert chosen == used
+
+
+def test_orders_are_fitted_by_many_tasks(spark):
+    """A short series is few bytes, but its fits are work enough to be spread."""
+    rows = [("b", date(2020 + i // 12, i % 12 + 1, 1), float(i % 5 + i)) for i in range(40)]
+    series = spark.createDataFrame(rows, "branch string, month date, amount double")
+    orders = [(p, 1, 0, sp) for p in range(4) for sp in (0, 1)]
+    fits = fc.arima_candidates(series, "branch", orders, horizon=1).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["p"], r["d"], r["q"], r["seasonal_p"]) for r in fits) == sorted(orders)
+    assert len({r["task"] for r in fits}) > 1 and {r["period"] for r in fits} == {date(2023, 5, 1)}
