@@ -235,3 +235,20 @@ def test_orders_are_fitted_by_many_tasks(spark):
     fits = fc.arima_candidates(series, "branch", orders, horizon=1).withColumn("task", F.spark_partition_id()).collect()
     assert sorted((r["p"], r["d"], r["q"], r["seasonal_p"]) for r in fits) == sorted(orders)
     assert len({r["task"] for r in fits}) > 1 and {r["period"] for r in fits} == {date(2023, 5, 1)}
+
+
+@pytest.mark.parametrize("weights", [[0.5], [0.4, -0.2], [0.3, 0.2, -0.1], [0.3, 0.2, -0.1, 0.05, 0.02]])
+def test_innovations_without_their_moving_average(weights):
+    """Every order of moving average follows the same recursion as its definition."""
+    x = np.random.default_rng(8).normal(size=60)
+    want = np.zeros(60)
+    for t in range(60):
+        want[t] = x[t] - sum(b * want[t - j] for j, b in enumerate(weights, 1) if t >= j)
+    assert fc.without_moving_average(x, np.array(weights)) == pytest.approx(want.tolist())
+
+
+def test_order_choice_fits_candidates_once(spark, sf0001, capsys):
+    """Branches take their best order from the fits themselves, with no second run of them and no join."""
+    cj.arima_order_choice(spark, sf0001).explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("InPandas") == 1 and "InMemoryTableScan" not in plan
