@@ -100,6 +100,7 @@ def moments_by_group(df: DataFrame, label: str, group_cols: list[str], features:
         found: dict[tuple, Moments] = {}
         for pdf in batches:
             for key, g in pdf.groupby(group_cols, dropna=False, sort=False):
+                key = tuple(None if pd.isna(k) else k for k in key)  # a missing value does not equal itself
                 own = Moments.of(np.stack(g["_x"].to_numpy()), g["_y"].to_numpy(dtype=float))
                 found[key] = found[key] + own if key in found else own
         slot = TaskContext.get().partitionId()

@@ -23,3 +23,15 @@ def test_slope_of_a_column_far_from_zero(spark, partitions):
         w, b = gram.solve("ridge", m, 0.0)
         assert w == pytest.approx([3, -2], abs=1e-5) and m.r2(w, b) == pytest.approx(1)
     assert total.mx == pytest.approx([x.mean(), z.mean()]) and total.syy == pytest.approx(((y - y.mean()) ** 2).sum())
+
+
+def test_a_null_key_is_one_group_over_many_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 100)
+    try:
+        df = spark.range(0, 900, 1, 1).selectExpr("IF(id % 3 = 0, NULL, 'a') AS g", "id * 2.0D AS y", "array(id * 1.0D) AS x")
+        found = gram.moments_by_group(df.select("g", "y", array_to_vector("x").alias("features")), "y", ["g"])
+    finally:
+        spark.conf.set(setting, before)
+    assert {k: m.n for k, m in found.items()} == {("a",): 600, (None,): 300}
