@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from tessera.llm.components import connected_components
 from tessera.llm.hashing import mix, shingle_set
-from tessera.llm.seen_twice import seen_twice
+from tessera.llm.seen_twice import only_among, seen_twice
 from tessera.llm.texts import bound_batches, groups, write_down, written_meanwhile
 from tessera.session import cut_lineage
 
@@ -220,7 +220,7 @@ def group_near_duplicates(
     def compare(dealt: DataFrame) -> DataFrame:
         # Written down, so that Spark knows how few there are before it decides whether to shuffle all texts.
         dealt = write_down(dealt)
-        return cut_lineage(_links(rows.join(dealt, "id").select("cluster", "pair", "class", "text"), "cluster", "class", confirmed))
+        return cut_lineage(_links(only_among(rows, dealt, "id").join(dealt, "id").select("cluster", "pair", "class", "text"), "cluster", "class", confirmed))
 
     links = compare(_with_representatives(members))
     unsettled = cut_lineage(_unsettled(members, links))

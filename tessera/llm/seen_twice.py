@@ -12,8 +12,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.llm.texts import Shared
 
@@ -21,6 +23,8 @@ SLICE_BITS = 16  # positions in a slice fit two bytes
 PROBES = 3
 #: 2^12 slices of 2^16 bits: 32 MB, at its best up to some 70 million distinct hashes.
 DEFAULT_SLICES = 1 << 12
+#: 8 MB for keys to be looked up, at its best up to some 17 million.
+KEY_SLICES = 1 << 10
 
 
 #: Tasks that put the filters together; each holds its share of the slices in memory.
@@ -81,3 +85,19 @@ def seen_twice(
     for at, part in sent.repartition(MERGE_TASKS, "slice").mapInArrow(merged, "slice int, bits binary").collect():
         bits[at * width : (at + 1) * width] = part
     return Shared(texts.sparkSession, Repeats, slices, bytes(bits))
+
+
+def only_among(rows: DataFrame, keys: DataFrame, key: str, slices: int = KEY_SLICES) -> DataFrame:
+    """The rows whose `key` may be in `keys`: all that are, and few others.
+
+    Ahead of a join with few keys, it spares the shuffle of all other rows.
+    """
+    hashed = F.xxhash64(key)
+    # Each hash counts twice, so the filter of what was seen again holds every key.
+    held = seen_twice(keys.select(hashed.cast("string").cast("binary")), lambda h: np.full(2, int(h), np.int64).view(np.uint64), slices)
+
+    @F.pandas_udf("boolean")
+    def may_be_held(hashes: pd.Series) -> pd.Series:
+        return pd.Series(held.get().may_repeat(hashes.to_numpy().view(np.uint64)))
+
+    return rows.where(may_be_held(hashed))

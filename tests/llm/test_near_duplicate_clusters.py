@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import near_duplicates
 from tessera.llm.near_duplicates import group_near_duplicates
+from tessera.llm.seen_twice import only_among
 
 RNG = np.random.default_rng(11)
 
@@ -68,3 +69,12 @@ def test_texts_of_a_large_cluster_move_a_bounded_number_of_times(spark, small_bl
     assert left.count() < 4000 + 3 * 502
     everything = members.where("id > 0").select(F.col("id").alias("u"), F.lit(0).cast("long").alias("v"))
     assert near_duplicates._unsettled(members, everything).isEmpty()
+
+
+def test_texts_without_a_cluster_are_left_out(spark):
+    """All rows whose key is asked for stay, with nulls inside the key too, and hardly any other."""
+    place = F.struct(F.when(F.col("id") % 5 > 0, F.col("id")).alias("a"), F.col("id").alias("b")).alias("place")
+    rows = spark.range(20_000).select("id", place)
+    keys = rows.where("id % 100 = 0 OR id = 7").select("place")
+    found = {r["id"] for r in only_among(rows, keys, "place").select("id").collect()}
+    assert {7, *range(0, 20_000, 100)} <= found and len(found) < 250
