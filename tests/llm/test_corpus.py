@@ -160,6 +160,18 @@ def test_source_mix(docs):
     assert mixed_documents(docs).count() == mix.times.map(len).sum()
 
 
+def test_mixed_documents_keep_the_order_and_move_once(docs, capsys):
+    def shuffles(df):
+        capsys.readouterr()
+        df.explain()
+        return capsys.readouterr().out.count(" Exchange ")
+
+    mixed = mixed_documents(docs)
+    assert shuffles(mixed) == shuffles(docs) + 1
+    planned = mix_sources(docs).select("doc_id", F.explode("times").alias("time")).orderBy("time", "doc_id").collect()
+    assert [r.doc_id for r in mixed.collect()] == [r.doc_id for r in planned]
+
+
 def test_mix_and_groups_with_null_and_repeated_ids(spark):
     """Made-up texts, some of them repeated as whole rows, some under the id of another text or none."""
     texts = [prose(100) for _ in range(40)]
