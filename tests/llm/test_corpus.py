@@ -167,7 +167,7 @@ def test_mixed_documents_keep_the_order_and_move_once(docs, capsys):
         return capsys.readouterr().out.count(" Exchange ")
 
     mixed = mixed_documents(docs)
-    assert shuffles(mixed) == shuffles(docs) + 1
+    assert shuffles(mixed) == shuffles(docs.select("*")) + 1
     planned = mix_sources(docs).select("doc_id", F.explode("times").alias("time")).orderBy("time", "doc_id").collect()
     assert [r.doc_id for r in mixed.collect()] == [r.doc_id for r in planned]
 
